@@ -16,10 +16,13 @@ from ludex.functions.money import cents, price_change_pct, truncated_units
 from ludex.operators.catalog import copies_per_game, genre_lists
 from ludex.sources.store import Store
 
-EMPTY_TAGS = F.array().cast("array<string>")
 REVIEW_ENTRY = "array<struct<comment:string,rating:bigint>>"
 
 
+def _empty_tags():
+    return F.array().cast("array<string>")
+
+
 def _review_stats(reviews: DataFrame) -> DataFrame:
     return reviews.groupBy("game_id").agg(
         F.avg(F.col("rating").cast("double")).alias("avg_rating"),
@@ -47,7 +50,7 @@ def game_detail(s: Store) -> DataFrame:
             "game_id", "name", "price", "discount", "publish_date",
             F.coalesce("copies", F.lit(0)).alias("copies"),
             "avg_rating",
-            F.coalesce("genres", EMPTY_TAGS).alias("genres"),
+            F.coalesce("genres", _empty_tags()).alias("genres"),
             F.coalesce("reviews", F.array().cast(REVIEW_ENTRY)).alias("reviews"),
         )
     )
@@ -105,7 +108,7 @@ def developer_dashboard(s: Store, compat: bool = False) -> DataFrame:
         "developer_id", "game_id", "name", "publish_date", "avg_rating", "copies",
         truncated_units(F.col("copies") * cents(F.col("price"), F.col("discount"))).alias("income"),
         price_change_pct(F.col("discount")).alias("price_change_pct"),
-        F.coalesce("genres", EMPTY_TAGS).alias("genres"),
+        F.coalesce("genres", _empty_tags()).alias("genres"),
     )
 
 
