@@ -64,8 +64,9 @@ def number_carts(events: DataFrame, bucket_seconds: int = DEFAULT_BUCKET_SECONDS
 class Carts:
     """The cart structure of a click log: numbered items and closing events."""
 
-    def __init__(self, events: DataFrame, bucket_seconds: int = DEFAULT_BUCKET_SECONDS):
-        numbered = number_carts(clean_events(events), bucket_seconds)
+    def __init__(self, events: DataFrame, bucket_seconds: int = DEFAULT_BUCKET_SECONDS, clean: bool = True):
+        """`events` is the raw click log; pass clean=False when it is already clean."""
+        numbered = number_carts(clean_events(events) if clean else events, bucket_seconds)
         self.items = numbered.where(F.col("kind") == "add").select("user_id", "cart_no", "game_id").distinct()
         self.closings = numbered.where(F.col("kind").isin(*CLOSING_KINDS)).select(
             "user_id", "cart_no", "event_id", "kind", "ts"

@@ -1 +1,167 @@
-"""Structured Streaming jobs over the cart click log."""
+"""Cart state and checkout settlement over the click log read as a stream.
+
+Events may arrive out of order, late and twice, but carts must apply them per user in
+(ts, event_id) order. The sink therefore keeps, per committed step:
+
+  pending   events not yet applied: those within `lateness` of the newest event time seen
+  open      each user's open cart as of the applied events
+  progress  the newest event time seen
+  bought    purchases settled by this step (append-only output)
+  totals    every open cart's item count and amount, counting pending events too
+  late      events that arrived after their turn had passed (older than the horizon)
+
+Each micro-batch adds its new events to `pending` (copies of pending events are dropped),
+then applies the ones older than the horizon on top of the open carts with the batch cart
+operators (carried carts enter as adds that precede everything), settles the checkouts
+against the store's purchases and everything bought so far, and commits. On a bounded log,
+`finish` applies whatever is still pending, so the final rows equal the batch jobs' rows.
+A replayed batch whose step is committed is skipped, so every purchase is written once.
+"""
+
+from __future__ import annotations
+
+import datetime as dt
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from ludex.operators import carts
+from ludex.plans.common import open_store, store_warehouse
+from ludex.sources import schemas
+from ludex.sources.feeds import stream_table
+from ludex.sources.snapshots import write_snapshot
+from ludex.streaming.state import StateStore
+
+DEFAULT_LATENESS = dt.timedelta(days=3)
+
+OPEN = T.StructType([T.StructField("user_id", T.LongType()), T.StructField("game_id", T.LongType())])
+PROGRESS = T.StructType([T.StructField("max_ts", T.TimestampType())])
+TOTALS = T.StructType(
+    [T.StructField("user_id", T.LongType()), T.StructField("items", T.LongType()), T.StructField("total", T.LongType())]
+)
+EVENT_COLUMNS = schemas.CART_EVENTS.fieldNames()
+
+
+class CartStreamProcessor:
+    """foreachBatch sink keeping cart state in committed tables under `state_root`."""
+
+    def __init__(self, spark: SparkSession, root: str, state_root: str, lateness: dt.timedelta = DEFAULT_LATENESS):
+        self.spark = spark
+        self.root = root
+        self.store = StateStore(spark, state_root)
+        self.lateness = lateness
+
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        if self.store.consumed(batch_id):
+            return
+        self._step(batch, f"b{batch_id}", finish=False)
+
+    def finish(self) -> None:
+        """The log is complete: apply every pending event and commit."""
+        last = self.store.last()
+        if last is not None and last.batch == "final" and self.store.read("pending", schemas.CART_EVENTS).isEmpty():
+            return
+        self._step(None, "final", finish=True)
+
+    def _step(self, batch: DataFrame | None, label: str, finish: bool) -> None:
+        spark, store = self.spark, self.store
+        last = store.last()
+        pending = store.read("pending", schemas.CART_EVENTS, last)
+        open_carts = store.read("open", OPEN, last)
+        seen = store.read("progress", PROGRESS, last).first()
+        seen_max = seen["max_ts"] if seen else None
+        horizon_before = seen_max - self.lateness if seen_max else None
+
+        if batch is None:
+            arrived = spark.createDataFrame([], schemas.CART_EVENTS)
+        else:
+            arrived = carts.clean_events(batch.select(*EVENT_COLUMNS)).join(
+                pending.select("event_id"), "event_id", "left_anti"
+            )
+        number, token = store.begin()
+        store.write(arrived, "arrived", number, token)
+        arrived = store.read_uncommitted("arrived", schemas.CART_EVENTS, number, token)
+
+        newest = arrived.agg(F.max("ts")).first()[0]
+        seen_now = max(t for t in (seen_max, newest) if t is not None) if (seen_max or newest) else None
+        if horizon_before is not None:
+            late = arrived.where(F.col("ts") < F.lit(horizon_before))
+            arrived = arrived.where(F.col("ts") >= F.lit(horizon_before))
+        else:
+            late = arrived.limit(0)
+        pool = pending.unionByName(arrived)
+        if finish or seen_now is None:
+            ready, keep = pool, pool.limit(0)
+        else:
+            horizon = F.lit(seen_now - self.lateness)
+            ready, keep = pool.where(F.col("ts") < horizon), pool.where(F.col("ts") >= horizon)
+
+        carried = open_carts.select(
+            F.lit(-1).cast("long").alias("event_id"), F.lit(dt.datetime(1970, 1, 1)).cast("timestamp").alias("ts"),
+            "user_id", F.lit("add").alias("kind"), "game_id",
+        )
+        applied = carts.Carts(carried.unionByName(ready), clean=False)
+        s = open_store(spark, self.root)
+        owned = s.purchases.unionByName(store.read_all("bought", schemas.PURCHASES))
+        bought, rejected = carts.settle(applied.checkout_items(), s.games, owned)
+
+        tentative = carts.Carts(carried.unionByName(pool), clean=False)
+        totals = carts.cart_totals(carts.cart_lines(tentative.open_items(), s.games))
+
+        store.write(bought, "bought", number, token)
+        store.write(rejected, "rejected", number, token)
+        store.write(applied.open_items(), "open", number, token)
+        store.write(keep, "pending", number, token)
+        store.write(late, "late", number, token)
+        store.write(totals, "totals", number, token)
+        store.write(spark.createDataFrame([(seen_now,)], PROGRESS), "progress", number, token)
+        store.commit(number, label, token)
+
+    def bought(self) -> DataFrame:
+        return self.store.read_all("bought", schemas.PURCHASES)
+
+    def totals(self) -> DataFrame:
+        return self.store.read("totals", TOTALS)
+
+
+def run_cart_stream(
+    spark: SparkSession, root: str, state_root: str, checkpoint: str,
+    max_files_per_trigger: int | None = None, finish: bool = True, lateness: dt.timedelta = DEFAULT_LATENESS,
+) -> CartStreamProcessor:
+    """Read the click log under `root` as a stream until it is exhausted, then (by default)
+    flush the pending events. Rerunning with the same state and checkpoint resumes."""
+    processor = CartStreamProcessor(spark, root, state_root, lateness)
+    events = stream_table(spark, root, "cart_events", schemas.CART_EVENTS, max_files_per_trigger)
+    query = (
+        events.writeStream.foreachBatch(processor)
+        .option("checkpointLocation", checkpoint)
+        .trigger(availableNow=True)
+        .start()
+    )
+    query.awaitTermination()
+    if finish:
+        processor.finish()
+    return processor
+
+
+def _paths(spark: SparkSession, root: str, name: str) -> tuple[str, str]:
+    base = f"{store_warehouse(spark, root)}/{name}"
+    return f"{base}/state", f"{base}/checkpoint"
+
+
+def stream_checkouts(spark: SparkSession, root: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Settle checkouts from the click log read as a stream; publishes purchases plus the
+    bought rows as a snapshot and returns the bought rows."""
+    state, checkpoint = _paths(spark, root, "stream-checkouts")
+    processor = run_cart_stream(spark, root, state, checkpoint, max_files_per_trigger)
+    bought = processor.bought()
+    s = open_store(spark, root)
+    write_snapshot(s.purchases.unionByName(bought), store_warehouse(spark, root), "purchases")
+    return bought
+
+
+def stream_cart_totals(spark: SparkSession, root: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Every open cart's size and amount, maintained as the click log streams in."""
+    state, checkpoint = _paths(spark, root, "stream-cart-totals")
+    return run_cart_stream(spark, root, state, checkpoint, max_files_per_trigger).totals()

@@ -41,7 +41,7 @@ def test_every_sql_file_has_a_job():
     assert {p.stem for p in SQL_DIR.glob("*.sql")} <= set(JOBS)
 
 
-@pytest.mark.parametrize("scale", ["sf0.001", "sf0.01"])
+@pytest.mark.parametrize("scale", ["sf0.001", "sf0.01", "odd"])
 @pytest.mark.parametrize("name", sorted(p.stem for p in SQL_DIR.glob("*.sql")))
 def test_job_matches_sql(spark, name, scale):
     root = store_root(scale)
