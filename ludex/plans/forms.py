@@ -105,6 +105,19 @@ def sales_report_after_discount_updates(
     return reports.sales_report(s.replace(games=updated), start, end, "income")
 
 
+def apply_route(table: DataFrame, posts: DataFrame, route: str) -> tuple[DataFrame, DataFrame]:
+    """Apply one route's posts to the table it changes: (next table, per-post results)."""
+    if route == "update_discount":
+        changes, next_table = ingest.update_discounts(table, posts)
+        return next_table, _discount_results(ingest.route_batch(posts, route), changes)
+    applied = ROUTE_TABLES[route][1](table, posts)
+    return applied.table, applied.results.select("seq", "status", "reason")
+
+
+def route_table(route: str) -> str:
+    return "games" if route == "update_discount" else ROUTE_TABLES[route][0]
+
+
 def ingest_form_posts(spark: SparkSession, root: str, run: str = "log") -> DataFrame:
     """Apply the whole form log to the store, route by route in ROUTE_ORDER.
 
@@ -118,18 +131,11 @@ def ingest_form_posts(spark: SparkSession, root: str, run: str = "log") -> DataF
     s = open_store(spark, root)
     outputs = []
     for route in ROUTE_ORDER:
-        table = "games" if route == "update_discount" else ROUTE_TABLES[route][0]
-        done = current_version(spark, run_dir, f"{route}_results")
-        if done is None:
-            current = _run_table(spark, run_dir, s, table)
-            if route == "update_discount":
-                changes, next_table = ingest.update_discounts(current, s.form_posts)
-                results = _discount_results(ingest.route_batch(s.form_posts, route), changes)
-            else:
-                applied = ROUTE_TABLES[route][1](current, s.form_posts)
-                results, next_table = applied.results, applied.table
+        table = route_table(route)
+        if current_version(spark, run_dir, f"{route}_results") is None:
+            next_table, results = apply_route(_run_table(spark, run_dir, s, table), s.form_posts, route)
             write_snapshot(next_table, run_dir, table)
-            results = write_and_reload(results.select("seq", "status", "reason"), run_dir, f"{route}_results")
+            results = write_and_reload(results, run_dir, f"{route}_results")
             write_snapshot(quarantine(s.form_posts, results), run_dir, f"{route}_quarantine")
         outputs.append(read_current(spark, run_dir, f"{route}_results").withColumn("route", F.lit(route)))
     for table in schemas.STORE_TABLES:

@@ -1 +1,105 @@
-"""Structured Streaming ingestion of the web form log."""
+"""The web form log applied to the store as it streams in.
+
+Each micro-batch's posts (copies of already applied posts dropped) go through the same
+route operators as the batch ingestion, in the same route order, against the tables as the
+previous committed step left them (the store's tables before the first step). The next
+version of every changed table, the per-post results and the quarantined posts are written
+under the step's folders and made visible by one atomic commit marker; a replayed batch whose
+step is committed is skipped, so each post is applied exactly once, and a restarted query
+continues from the last commit.
+"""
+
+from __future__ import annotations
+
+from functools import reduce
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from ludex.plans.common import open_store, store_warehouse
+from ludex.plans.forms import ROUTE_ORDER, apply_route, quarantine, route_table
+from ludex.sources import schemas
+from ludex.sources.feeds import stream_table
+from ludex.streaming.state import StateStore
+
+RESULTS = T.StructType(
+    [
+        T.StructField("seq", T.LongType()),
+        T.StructField("route", T.StringType()),
+        T.StructField("status", T.StringType()),
+        T.StructField("reason", T.StringType()),
+    ]
+)
+
+
+class FormStreamProcessor:
+    """foreachBatch sink applying form posts to store tables kept under `state_root`."""
+
+    def __init__(self, spark: SparkSession, root: str, state_root: str):
+        self.spark = spark
+        self.root = root
+        self.store = StateStore(spark, state_root)
+
+    def _table(self, name: str) -> DataFrame:
+        """The table as the last committed step left it, or as given."""
+        for step in reversed(self.store.steps()):
+            folder = self.store.folder(name, step.number, step.token)
+            if _exists(self.spark, folder):
+                return self.spark.read.schema(schemas.STORE_TABLES[name]).parquet(folder)
+        return open_store(self.spark, self.root).table(name)
+
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        if self.store.consumed(batch_id):
+            return
+        store = self.store
+        number, token = store.begin()
+        applied = self.results().select("seq")
+        posts = batch.dropDuplicates(["seq"]).join(applied, "seq", "left_anti")
+        store.write(posts, "arrived", number, token)
+        posts = store.read_uncommitted("arrived", schemas.FORM_POSTS, number, token)
+        tables: dict[str, DataFrame] = {}
+        outputs = []
+        for route in ROUTE_ORDER:
+            name = route_table(route)
+            current = tables.get(name) or self._table(name)
+            tables[name], results = apply_route(current, posts, route)
+            outputs.append(results.withColumn("route", F.lit(route)))
+        results = reduce(DataFrame.unionByName, outputs).select(*RESULTS.fieldNames())
+        store.write(results, "results", number, token)
+        results = store.read_uncommitted("results", RESULTS, number, token)
+        store.write(quarantine(posts, results), "quarantine", number, token)
+        for name, table in tables.items():
+            store.write(table, name, number, token)
+        store.commit(number, f"b{batch_id}", token)
+
+    def results(self) -> DataFrame:
+        return self.store.read_all("results", RESULTS)
+
+
+def _exists(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
+
+
+def run_form_stream(
+    spark: SparkSession, root: str, state_root: str, checkpoint: str, max_files_per_trigger: int | None = None
+) -> FormStreamProcessor:
+    processor = FormStreamProcessor(spark, root, state_root)
+    posts = stream_table(spark, root, "form_posts", schemas.FORM_POSTS, max_files_per_trigger)
+    query = (
+        posts.writeStream.foreachBatch(processor)
+        .option("checkpointLocation", checkpoint)
+        .trigger(availableNow=True)
+        .start()
+    )
+    query.awaitTermination()
+    return processor
+
+
+def stream_form_ingest(spark: SparkSession, root: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Apply the form log as a stream; returns every post's route, status and reason."""
+    base = f"{store_warehouse(spark, root)}/stream-forms"
+    processor = run_form_stream(spark, root, f"{base}/state", f"{base}/checkpoint", max_files_per_trigger)
+    return processor.results()
