@@ -30,12 +30,17 @@ DEFAULT_BUCKET_SECONDS = 3600
 
 
 def clean_events(events: DataFrame) -> DataFrame:
-    """The events that drive carts: one row per event_id (redelivered copies are identical),
-    kinds exactly add/checkout/logout, adds with a game, closings with no game."""
+    """The events that drive carts: redelivered copies (identical rows) once, kinds exactly
+    add/checkout/logout, adds with a game, closings with no game.
+
+    Copies are collapsed with a hash aggregate over the whole row after the kind filter, so
+    unusable kinds never reach the shuffle.
+    """
     kind = F.col("kind")
     return (
-        events.dropDuplicates(["event_id"])
+        events.select("event_id", "ts", "user_id", "kind", "game_id")
         .where(kind.isin(*CART_KINDS))
+        .distinct()
         .where(~((kind == "add") & F.col("game_id").isNull()))
         .withColumn("game_id", F.when(kind == "add", F.col("game_id")))
     )
