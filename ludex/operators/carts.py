@@ -69,14 +69,26 @@ def number_carts(events: DataFrame, bucket_seconds: int = DEFAULT_BUCKET_SECONDS
 class Carts:
     """The cart structure of a click log: numbered items and closing events."""
 
-    def __init__(self, events: DataFrame, bucket_seconds: int = DEFAULT_BUCKET_SECONDS, clean: bool = True):
-        """`events` is the raw click log; pass clean=False when it is already clean."""
+    def __init__(
+        self, events: DataFrame, bucket_seconds: int = DEFAULT_BUCKET_SECONDS, clean: bool = True, persist: bool = False
+    ):
+        """`events` is the raw click log; pass clean=False when it is already clean.
+
+        With persist, the numbered events are kept (memory, then disk) while the caller
+        derives several outputs from them; call release() afterwards. A lost block is
+        recomputed from the same inputs, so this only saves work.
+        """
         numbered = number_carts(clean_events(events) if clean else events, bucket_seconds)
+        self._numbered = numbered.persist() if persist else None
         self.items = numbered.where(F.col("kind") == "add").select("user_id", "cart_no", "game_id").distinct()
         self.closings = numbered.where(F.col("kind").isin(*CLOSING_KINDS)).select(
             "user_id", "cart_no", "event_id", "kind", "ts"
         )
 
+    def release(self) -> None:
+        if self._numbered is not None:
+            self._numbered.unpersist()
+
     def open_items(self) -> DataFrame:
         """(user_id, game_id) of carts not closed by the end of the log."""
         return self.items.join(self.closings, ["user_id", "cart_no"], "left_anti").select("user_id", "game_id")

@@ -6,6 +6,7 @@ Events may arrive out of order, late and twice, but carts must apply them per us
   pending   events not yet applied: those within `lateness` of the newest event time seen
   open      each user's open cart as of the applied events
   progress  the newest event time seen
+  outcomes  every checkout item of this step: bought (no reason) or the reason it was not
   bought    purchases settled by this step (append-only output)
   totals    every open cart's item count and amount, counting pending events too
   late      events that arrived after their turn had passed (older than the horizon)
@@ -40,6 +41,15 @@ PROGRESS = T.StructType([T.StructField("max_ts", T.TimestampType())])
 TOTALS = T.StructType(
     [T.StructField("user_id", T.LongType()), T.StructField("items", T.LongType()), T.StructField("total", T.LongType())]
 )
+OUTCOMES = T.StructType(
+    [
+        T.StructField("event_id", T.LongType()),
+        T.StructField("user_id", T.LongType()),
+        T.StructField("game_id", T.LongType()),
+        T.StructField("purchase_date", T.DateType()),
+        T.StructField("reason", T.StringType()),
+    ]
+)
 EVENT_COLUMNS = schemas.CART_EVENTS.fieldNames()
 
 
@@ -101,17 +111,18 @@ class CartStreamProcessor:
             F.lit(-1).cast("long").alias("event_id"), F.lit(dt.datetime(1970, 1, 1)).cast("timestamp").alias("ts"),
             "user_id", F.lit("add").alias("kind"), "game_id",
         )
-        applied = carts.Carts(carried.unionByName(ready), clean=False)
+        applied = carts.Carts(carried.unionByName(ready), clean=False, persist=True)
         s = open_store(spark, self.root)
         owned = s.purchases.unionByName(store.read_all("bought", schemas.PURCHASES))
-        bought, rejected = carts.settle(applied.checkout_items(), s.games, owned)
+        outcomes = carts.checkout_outcomes(applied.checkout_items(), s.games, owned)
+        store.write(outcomes, "outcomes", number, token)
+        outcomes = store.read_uncommitted("outcomes", OUTCOMES, number, token)
+        store.write(outcomes.where(F.col("reason").isNull()).select(*schemas.PURCHASES.fieldNames()), "bought", number, token)
+        store.write(applied.open_items(), "open", number, token)
+        applied.release()
 
         tentative = carts.Carts(carried.unionByName(pool), clean=False)
         totals = carts.cart_totals(carts.cart_lines(tentative.open_items(), s.games))
-
-        store.write(bought, "bought", number, token)
-        store.write(rejected, "rejected", number, token)
-        store.write(applied.open_items(), "open", number, token)
         store.write(keep, "pending", number, token)
         store.write(late, "late", number, token)
         store.write(totals, "totals", number, token)
