@@ -6,8 +6,7 @@ whatever order they arrived in.
 
 Every event gets a cart number: the count of the user's closing events (checkout or logout)
 strictly before it. An add with cart number n is in cart n; closing event number n closes
-cart n. That turns the sequential state machine into joins and groupings on
-(user_id, cart_no).
+cart n. That turns the sequential state machine into one grouping on (user_id, cart_no).
 
 The running count is per user, and one account may hold a large share of all events, so
 it is not one window per user. It is computed in two levels: a window per (user, time
@@ -29,34 +28,51 @@ CLOSING_KINDS = ("checkout", "logout")
 DEFAULT_BUCKET_SECONDS = 3600
 
 
-def clean_events(events: DataFrame) -> DataFrame:
-    """The events that drive carts: redelivered copies (identical rows) once, kinds exactly
-    add/checkout/logout, adds with a game, closings with no game.
-
-    Copies are collapsed with a hash aggregate over the whole row after the kind filter, so
-    unusable kinds never reach the shuffle.
-    """
+def usable_events(events: DataFrame) -> DataFrame:
+    """The events that drive carts (copies still in): kinds exactly add/checkout/logout,
+    adds with a game, closings with their game dropped."""
     kind = F.col("kind")
     return (
         events.select("event_id", "ts", "user_id", "kind", "game_id")
         .where(kind.isin(*CART_KINDS))
-        .distinct()
         .where(~((kind == "add") & F.col("game_id").isNull()))
         .withColumn("game_id", F.when(kind == "add", F.col("game_id")))
     )
 
 
+def clean_events(events: DataFrame) -> DataFrame:
+    """usable_events with redelivered copies (identical rows) collapsed."""
+    return usable_events(events).distinct()
+
+
 def number_carts(events: DataFrame, bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
-    """Add cart_no = number of the user's closing events before each event in (ts, event_id) order.
+    """Add cart_no = number of the user's closing events before each event in (ts, event_id)
+    order, and drop redelivered copies.
 
-    `events` must already be clean (see clean_events).
+    `events` must be usable (see usable_events). Copies are identical rows, so they sit next
+    to each other in (ts, event_id) order inside their (user, bucket) and are dropped there,
+    without a separate shuffle of the whole log. The per-bucket table lists every bucket a
+    user was active in (folded map-side) with the count of distinct closing events in it.
     """
-    closing = F.col("kind").isin(*CLOSING_KINDS).cast("long")
+    closing = F.col("kind").isin(*CLOSING_KINDS)
     bucket = F.floor(F.unix_micros("ts") / F.lit(bucket_seconds * 1_000_000)).cast("long")
-    e = events.withColumns({"_bucket": bucket, "_closing": closing})
-    inside = Window.partitionBy("user_id", "_bucket").orderBy("ts", "event_id").rowsBetween(Window.unboundedPreceding, -1)
-    e = e.withColumn("_before", F.coalesce(F.sum("_closing").over(inside), F.lit(0)))
-    totals = e.groupBy("user_id", "_bucket").agg(F.sum("_closing").alias("_n"))
+    e = events.withColumns({"_bucket": bucket, "_closing": closing.cast("long")})
+    # Ordering by every column puts identical rows next to each other.
+    in_bucket = Window.partitionBy("user_id", "_bucket").orderBy("ts", "event_id", "kind", "game_id")
+    row = F.struct("ts", "event_id", "kind", "game_id")
+    e = e.withColumn("_copy", F.coalesce(F.lag(row).over(in_bucket).eqNullSafe(row), F.lit(False)))
+    e = e.where(~F.col("_copy")).drop("_copy")
+    before = in_bucket.rowsBetween(Window.unboundedPreceding, -1)
+    e = e.withColumn("_before", F.coalesce(F.sum("_closing").over(before), F.lit(0)))
+    active = events.select("user_id", bucket.alias("_bucket")).distinct()
+    closings = (
+        events.where(closing)
+        .select("user_id", bucket.alias("_bucket"), "event_id")
+        .distinct()
+        .groupBy("user_id", "_bucket")
+        .agg(F.count(F.lit(1)).alias("_n"))
+    )
+    totals = active.join(closings, ["user_id", "_bucket"], "left").withColumn("_n", F.coalesce("_n", F.lit(0)))
     earlier = Window.partitionBy("user_id").orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select("user_id", "_bucket", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_offset"))
     return (
@@ -67,46 +83,60 @@ def number_carts(events: DataFrame, bucket_seconds: int = DEFAULT_BUCKET_SECONDS
 
 
 class Carts:
-    """The cart structure of a click log: numbered items and closing events."""
+    """The carts of a click log: one row per (user, cart number) with the cart's distinct
+    games and the event that closed it (null while it is open).
+
+    A cart number has at most one closing event, so one grouping on (user_id, cart_no)
+    gives both, with no join; collect_set folds repeated adds map-side, so a cart's list
+    is bounded by the number of distinct games.
+    """
 
     def __init__(
         self, events: DataFrame, bucket_seconds: int = DEFAULT_BUCKET_SECONDS, clean: bool = True, persist: bool = False
     ):
         """`events` is the raw click log; pass clean=False when it is already clean.
 
-        With persist, the numbered events are kept (memory, then disk) while the caller
-        derives several outputs from them; call release() afterwards. A lost block is
-        recomputed from the same inputs, so this only saves work.
+        With persist, the carts are kept (memory, then disk) while the caller derives
+        several outputs from them; call release() afterwards. A lost block is recomputed
+        from the same inputs, so this only saves work.
         """
-        numbered = number_carts(clean_events(events) if clean else events, bucket_seconds)
-        self._numbered = numbered.persist() if persist else None
-        self.items = numbered.where(F.col("kind") == "add").select("user_id", "cart_no", "game_id").distinct()
-        self.closings = numbered.where(F.col("kind").isin(*CLOSING_KINDS)).select(
-            "user_id", "cart_no", "event_id", "kind", "ts"
+        numbered = number_carts(usable_events(events) if clean else events, bucket_seconds)
+        closing = F.when(F.col("kind").isin(*CLOSING_KINDS), F.struct("event_id", "kind", "ts"))
+        carts = numbered.groupBy("user_id", "cart_no").agg(
+            F.collect_set("game_id").alias("games"), F.max(closing).alias("closing")
         )
+        self.carts = carts.persist() if persist else carts
+        self._persisted = persist
 
     def release(self) -> None:
-        if self._numbered is not None:
-            self._numbered.unpersist()
+        if self._persisted:
+            self.carts.unpersist()
+
+    @property
+    def items(self) -> DataFrame:
+        """(user_id, cart_no, game_id) of every game in every cart."""
+        return self.carts.select("user_id", "cart_no", F.explode("games").alias("game_id"))
+
+    @property
+    def closings(self) -> DataFrame:
+        """(user_id, cart_no, event_id, kind, ts) of every closed cart."""
+        return self.carts.where(F.col("closing").isNotNull()).select("user_id", "cart_no", "closing.*")
 
     def open_items(self) -> DataFrame:
         """(user_id, game_id) of carts not closed by the end of the log."""
-        return self.items.join(self.closings, ["user_id", "cart_no"], "left_anti").select("user_id", "game_id")
+        return self.carts.where(F.col("closing").isNull()).select("user_id", F.explode("games").alias("game_id"))
 
     def checkout_items(self) -> DataFrame:
         """One row per (checkout, game in its cart), with the checkout's time and UTC date."""
-        checkouts = self.closings.where(F.col("kind") == "checkout")
-        return self.items.join(checkouts, ["user_id", "cart_no"], "inner").select(
-            "event_id", "user_id", "game_id", "ts", utc_date(F.col("ts")).alias("purchase_date")
+        return self.carts.where(F.col("closing.kind") == "checkout").select(
+            F.col("closing.event_id").alias("event_id"), "user_id", F.explode("games").alias("game_id"),
+            F.col("closing.ts").alias("ts"), utc_date(F.col("closing.ts")).alias("purchase_date"),
         )
 
     def abandoned(self) -> DataFrame:
         """Logouts that dropped a non-empty cart, with its number of distinct games."""
-        logouts = self.closings.where(F.col("kind") == "logout")
-        return (
-            self.items.join(logouts, ["user_id", "cart_no"], "inner")
-            .groupBy("event_id", "user_id")
-            .agg(F.count(F.lit(1)).alias("items"))
+        return self.carts.where((F.col("closing.kind") == "logout") & (F.size("games") > 0)).select(
+            F.col("closing.event_id").alias("event_id"), "user_id", F.size("games").cast("bigint").alias("items")
         )
 
 

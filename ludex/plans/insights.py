@@ -34,8 +34,7 @@ def cart_funnel_by_game(spark: SparkSession, root: str) -> DataFrame:
     many carts holding it were dropped at logout or are still open, and bought / carts."""
     s = open_store(spark, root)
     structure = carts.Carts(s.cart_events)
-    closing_kind = structure.closings.select("user_id", "cart_no", "kind")
-    held = structure.items.join(closing_kind, ["user_id", "cart_no"], "left")
+    held = structure.carts.select(F.explode("games").alias("game_id"), F.col("closing.kind").alias("kind"))
     bought, _ = carts.settle(structure.checkout_items(), s.games, s.purchases)
     per_game = held.groupBy("game_id").agg(
         F.count(F.lit(1)).alias("carts"),
