@@ -9,7 +9,11 @@ from pyspark.sql import functions as F
 
 from ludex.plans.common import open_store, store_warehouse
 from ludex.sources import schemas
-from ludex.sources.snapshots import write_snapshot
+from ludex.sources.snapshots import current_version, read_current, write_snapshot
+from ludex.sources.store import Store, load_store
+
+# The account every new store starts with: a manager who can read the reports.
+SEED_MANAGER = {"user_id": 1, "name": "manager", "email": "m@gmail.com"}
 
 
 def write_store_snapshot(spark: SparkSession, root: str) -> DataFrame:
@@ -26,3 +30,24 @@ def write_store_snapshot(spark: SparkSession, root: str) -> DataFrame:
         written = spark.read.schema(schema).parquet(folder)
         counts.append(written.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(table).alias("table_name"), "rows"))
     return reduce(DataFrame.unionByName, counts)
+
+
+def init_store(spark: SparkSession, warehouse: str, manager: dict | None = None) -> None:
+    """Publish a new, empty store under `warehouse`: every table empty except `users`,
+    which holds one manager account (neither gamer nor developer)."""
+    seed = manager or SEED_MANAGER
+    for table, schema in schemas.STORE_TABLES.items():
+        rows = [(seed["user_id"], seed["name"], seed["email"], False, False, True)] if table == "users" else []
+        write_snapshot(spark.createDataFrame(rows, schema), warehouse, table)
+
+
+def load_published_store(spark: SparkSession, warehouse: str, root: str) -> Store:
+    """The store as published under `warehouse`, falling back to `root` for tables that
+    have no published snapshot yet (and for the two raw feeds)."""
+    given = load_store(spark, root)
+    tables = {
+        name: read_current(spark, warehouse, name, schema)
+        for name, schema in schemas.STORE_TABLES.items()
+        if current_version(spark, warehouse, name) is not None
+    }
+    return given.replace(**tables)

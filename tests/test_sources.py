@@ -41,3 +41,16 @@ def test_snapshots_publish_atomically(spark):
     v2, folder = write_snapshot(second, warehouse, "genres")
     assert v2 == 2 and current_version(spark, warehouse, "genres")[1] == folder
     assert sorted(map(tuple, read_current(spark, warehouse, "genres", schemas.GENRES).collect())) == [("fps", 2), ("rpg", 1)]
+
+
+def test_init_store_seeds_one_manager(spark):
+    from ludex.plans.maintenance import init_store, load_published_store
+
+    warehouse = tempfile.mkdtemp(prefix="ludex-new-store-")
+    init_store(spark, warehouse)
+    s = load_published_store(spark, warehouse, store_root("sf0.001"))
+    assert [tuple(r) for r in s.users.collect()] == [(1, "manager", "m@gmail.com", False, False, True)]
+    for name in schemas.STORE_TABLES:
+        if name != "users":
+            assert s.table(name).count() == 0
+    assert s.cart_events.count() > 0
