@@ -118,7 +118,7 @@ def _results(batch: DataFrame, accepted: DataFrame, refusal: Column | str | None
 def _first_free(batch: DataFrame, taken: DataFrame, key: list[str]) -> DataFrame:
     """Conforming posts whose key is neither in the table nor in an earlier accepted post."""
     ok = batch.where("ok")
-    free = ok.join(taken.select(*key).distinct(), key, "left_anti")
+    free = ok.join(taken.select(*key), key, "left_anti")
     return earliest_per_key(free, key).where("_first").drop("_first")
 
 
@@ -218,8 +218,8 @@ def add_bank_accounts(accounts: DataFrame, posts: DataFrame) -> Applied:
         {"account_id": _field("account_id"), "routing_id": _field("routing_id")}
     )
     ok = batch.where("ok")
-    free = ok.join(accounts.select("account_id").distinct(), "account_id", "left_anti").join(
-        accounts.select("routing_id").distinct(), "routing_id", "left_anti"
+    free = ok.join(accounts.select("account_id"), "account_id", "left_anti").join(
+        accounts.select("routing_id"), "routing_id", "left_anti"
     )
     accepted_keys = _accept_two_keys(free)
     accepted = ok.join(accepted_keys.select("seq"), "seq", "left_semi")
@@ -261,7 +261,9 @@ def update_emails(users: DataFrame, posts: DataFrame) -> Applied:
     ok = batch.where("ok")
     last = ok.groupBy("user_id").agg(F.max("seq").alias("seq")).withColumn("_counts", F.lit(True))
     known = users.select("user_id").distinct().withColumn("_known", F.lit(True))
-    holders = users.groupBy("email").agg(F.min("user_id").alias("_lo"), F.max("user_id").alias("_hi"))
+    # Only the holders of the addresses asked for: the users table is cut to them first.
+    asked = users.join(ok.select("email"), "email", "left_semi")
+    holders = asked.groupBy("email").agg(F.min("user_id").alias("_lo"), F.max("user_id").alias("_hi"))
     counting = (
         ok.join(last, ["user_id", "seq"], "inner")
         .join(known, "user_id", "left")
