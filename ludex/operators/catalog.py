@@ -159,3 +159,35 @@ def facet_genres(df: DataFrame, wanted: Iterable[str]) -> DataFrame:
         return df
     want = F.array(*[F.lit(w) for w in wanted])
     return df.where(F.size(F.array_except(want, F.col("genres"))) == 0)
+
+
+# The storefront's views, by the name a page selects them with.
+VIEWS = ("store", "new_release", "best_seller", "high_rating", "on_sale", "search")
+
+
+def browse(
+    s: Store, view: str, user_id: int, text: str | None = None, as_of: str | None = None,
+    year: tuple[int | None, int | None] = (None, None), price: tuple[int | None, int | None] = (None, None),
+    wanted: Iterable[str] = (),
+) -> DataFrame:
+    """One storefront page: a view, decorated with tags, display columns and the user's
+    ownership, then the year, price and tag filters together. Filters apply after the view
+    is cut, so a ranked view keeps its ranks and never gains games beyond its cut."""
+    if view == "store":
+        page = catalog(s)
+    elif view == "new_release":
+        if as_of is None:
+            raise ValueError("the new-release view needs as_of")
+        page = new_releases(s, as_of)
+    elif view == "best_seller":
+        page = best_sellers(s)
+    elif view == "high_rating":
+        page = top_rated(s)
+    elif view == "on_sale":
+        page = on_sale(s)
+    elif view == "search":
+        page = search(s, text or "")
+    else:
+        raise ValueError(f"view must be one of {VIEWS}, got {view!r}")
+    decorated = with_ownership(with_display(with_genres(page, s)), s, user_id)
+    return facet_genres(facet_price(facet_year(decorated, *year), *price), wanted)

@@ -96,12 +96,31 @@ def earliest_per_key(candidates: DataFrame, key: list[str], flag: str = "_first"
     return candidates.join(winners, [*key, "seq"], "left").withColumn(flag, F.coalesce(F.col(flag), F.lit(False)))
 
 
-def number_after(df: DataFrame, table: DataFrame, id_col: str) -> DataFrame:
-    """Give rows ids max(table.id_col)+1, +2, ... in seq order."""
+def assign_ids(df: DataFrame, table: DataFrame, id_col: str) -> DataFrame:
+    """Give rows ids max(table.id_col)+1, +2, ... in seq order (the table's autoincrement).
+
+    The maximum is one aggregated value; the numbering is a distributed ordinal, so no
+    single task sees all new rows.
+    """
     current = table.agg(F.max(id_col)).first()[0] or 0
     return ordinal(df, [F.col("seq")], name="_n").withColumn(id_col, F.lit(current) + F.col("_n")).drop("_n")
 
 
+
+def enforce_unique(batch: DataFrame, table: DataFrame, key: list[str]) -> tuple[DataFrame, DataFrame]:
+    """Split a batch (with a seq column) into rows that may be inserted and key conflicts.
+
+    A row conflicts when its key is already in the table or an earlier row of the batch
+    (by seq) that may be inserted has it; `reason` says which.
+    """
+    in_table = batch.join(table.select(*key), key, "left_semi").withColumn("reason", F.lit("in_table"))
+    free = batch.join(table.select(*key), key, "left_anti")
+    flagged = earliest_per_key(free, key)
+    accepted = flagged.where("_first").drop("_first")
+    repeated = flagged.where(~F.col("_first")).drop("_first").withColumn("reason", F.lit("earlier_in_batch"))
+    return accepted, in_table.unionByName(repeated)
+
+
 def _results(batch: DataFrame, accepted: DataFrame, refusal: Column | str | None, *extra: str) -> DataFrame:
     """Join each post to its acceptance and state status and reason.
 
@@ -125,7 +144,7 @@ def _first_free(batch: DataFrame, taken: DataFrame, key: list[str]) -> DataFrame
 def register_users(users: DataFrame, posts: DataFrame) -> Applied:
     """Signups: a new account unless the email is in use, exactly as stored."""
     batch = route_batch(posts, "signup").withColumn("email", _field("email"))
-    winners = number_after(_first_free(batch, users, ["email"]), users, "user_id")
+    winners = assign_ids(_first_free(batch, users, ["email"]), users, "user_id")
     is_gamer = F.coalesce(_field("type") == F.lit("gamer"), F.lit(False))
     new_rows = winners.select(
         "user_id", _field("name").alias("name"), "email",
@@ -138,7 +157,7 @@ def register_users(users: DataFrame, posts: DataFrame) -> Applied:
 def publish_games(games: DataFrame, posts: DataFrame) -> Applied:
     """Uploads: a new game unless the name is taken, exactly as stored; no range checks."""
     batch = route_batch(posts, "upload").withColumn("name", _field("name"))
-    winners = number_after(_first_free(batch, games, ["name"]), games, "game_id")
+    winners = assign_ids(_first_free(batch, games, ["name"]), games, "game_id")
     new_rows = winners.select(
         "game_id", "name", F.col("p_discount").alias("discount"), F.col("p_price").alias("price"),
         F.col("user_id").alias("developer_id"), F.col("p_date").alias("publish_date"),
@@ -150,7 +169,7 @@ def publish_games(games: DataFrame, posts: DataFrame) -> Applied:
 def add_reviews(reviews: DataFrame, posts: DataFrame) -> Applied:
     """Reviews: every conforming post becomes a review, numbered after the existing ones."""
     batch = route_batch(posts, "add_review")
-    winners = number_after(batch.where("ok"), reviews, "review_id")
+    winners = assign_ids(batch.where("ok"), reviews, "review_id")
     new_rows = winners.select(
         "review_id", F.col("p_rating").alias("rating"), _field("comment").alias("comment"), "user_id", "game_id"
     )

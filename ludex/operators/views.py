@@ -23,6 +23,20 @@ def _empty_tags():
     return F.array().cast("array<string>")
 
 
+def _only(df: DataFrame, column: str, value: int | None) -> DataFrame:
+    """The rows of one key when a key is given (the filter reaches the Parquet scan)."""
+    return df if value is None else df.where(F.col(column) == F.lit(value))
+
+
+def _one_game(s: Store, game_id: int | None) -> Store:
+    if game_id is None:
+        return s
+    return s.replace(
+        games=_only(s.games, "game_id", game_id), purchases=_only(s.purchases, "game_id", game_id),
+        reviews=_only(s.reviews, "game_id", game_id), genres=_only(s.genres, "game_id", game_id),
+    )
+
+
 def _review_stats(reviews: DataFrame) -> DataFrame:
     return reviews.groupBy("game_id").agg(
         F.avg(F.col("rating").cast("double")).alias("avg_rating"),
@@ -30,13 +44,14 @@ def _review_stats(reviews: DataFrame) -> DataFrame:
     )
 
 
-def game_detail(s: Store) -> DataFrame:
-    """One row per game: facts, copies (0 if unsold), mean rating (null if unreviewed), tags
-    and every review as (comment, rating), sorted, repeats kept.
+def game_detail(s: Store, game_id: int | None = None) -> DataFrame:
+    """One row per game (or the one given): facts, copies (0 if unsold), mean rating (null
+    if unreviewed), tags and every review as (comment, rating), sorted, repeats kept.
 
     The review list of a game is one value, so it is built by collect_list with map-side
     partial aggregation; bulk consumers should read `game_reviews` instead.
     """
+    s = _one_game(s, game_id)
     review_lists = s.reviews.groupBy("game_id").agg(
         F.avg(F.col("rating").cast("double")).alias("avg_rating"),
         F.array_sort(F.collect_list(F.struct("comment", "rating"))).alias("reviews"),
@@ -56,9 +71,9 @@ def game_detail(s: Store) -> DataFrame:
     )
 
 
-def game_reviews(s: Store) -> DataFrame:
+def game_reviews(s: Store, game_id: int | None = None) -> DataFrame:
     """Every review's comment and rating with its game, exactly as stored."""
-    return s.reviews.select("review_id", "game_id", "comment", "rating")
+    return _only(s.reviews, "game_id", game_id).select("review_id", "game_id", "comment", "rating")
 
 
 def review_text(comment, rating):
@@ -69,30 +84,36 @@ def review_text(comment, rating):
     )
 
 
-def library(s: Store) -> DataFrame:
-    """Every owned game of a known title with purchase date and the owner's own reviews.
+def library(s: Store, user_id: int | None = None) -> DataFrame:
+    """Every owned game of a known title with purchase date and the owner's own reviews, for
+    every user or the one given.
 
     A purchase joins its owner's reviews of that game on both keys in the join condition (a
     later filter would drop unreviewed purchases); several reviews repeat the purchase row.
     """
-    owned = s.purchases.join(s.games.select("game_id", "name"), "game_id", "inner")
-    own_reviews = s.reviews.select("user_id", "game_id", "review_id", "comment", "rating")
+    owned = _only(s.purchases, "user_id", user_id).join(s.games.select("game_id", "name"), "game_id", "inner")
+    own_reviews = _only(s.reviews, "user_id", user_id).select("user_id", "game_id", "review_id", "comment", "rating")
     return owned.join(own_reviews, ["user_id", "game_id"], "left").select(
         "user_id", "game_id", "name", "purchase_date", "review_id",
         review_text(F.col("comment"), F.col("rating")).alias("review_text"),
     )
 
 
-def developer_dashboard(s: Store, compat: bool = False) -> DataFrame:
-    """Per game of every developer, unsold included: release date, mean rating, copies,
-    income truncated once per game, shown price change and tags.
+def developer_dashboard(s: Store, compat: bool = False, developer_id: int | None = None) -> DataFrame:
+    """Per game of every developer (or the one given), unsold included: release date, mean
+    rating, copies, income truncated once per game, shown price change and tags.
 
     With compat, copies of a sold game are multiplied by max(1, its review count) as the
     original page's join did; the mean rating is unaffected.
     """
+    games = _only(s.games, "developer_id", developer_id)
+    if developer_id is not None:
+        # One developer: cut the facts to their games before aggregating them.
+        ids = games.select("game_id")
+        s = s.replace(**{t: s.table(t).join(ids, "game_id", "left_semi") for t in ("purchases", "reviews", "genres")})
     stats = _review_stats(s.reviews)
     base = (
-        s.games.select("developer_id", "game_id", "name", "publish_date", "discount", "price")
+        games.select("developer_id", "game_id", "name", "publish_date", "discount", "price")
         .join(copies_per_game(s.purchases), "game_id", "left")
         .join(stats, "game_id", "left")
         .join(genre_lists(s.genres), "game_id", "left")
@@ -112,15 +133,15 @@ def developer_dashboard(s: Store, compat: bool = False) -> DataFrame:
     )
 
 
-def masked_cards(s: Store) -> DataFrame:
+def masked_cards(s: Store, user_id: int | None = None) -> DataFrame:
     """Each stored card by its last four digits (zero-padded) and expiry; never the number."""
     last4 = F.lpad(F.pmod(F.col("card_id"), F.lit(10000)).cast("string"), 4, "0")
-    return s.payment_information.select("user_id", last4.alias("last4"), "exp_date")
+    return _only(s.payment_information, "user_id", user_id).select("user_id", last4.alias("last4"), "exp_date")
 
 
-def bank_accounts(s: Store) -> DataFrame:
+def bank_accounts(s: Store, user_id: int | None = None) -> DataFrame:
     """Each payout account with its default flag, exactly as stored."""
-    return s.bank_account.select("user_id", "account_id", "routing_id", "is_default")
+    return _only(s.bank_account, "user_id", user_id).select("user_id", "account_id", "routing_id", "is_default")
 
 
 def user_roles(s: Store) -> DataFrame:

@@ -84,24 +84,13 @@ def unowned_on_sale(spark: SparkSession, root: str, user_id: int = SIGNED_IN_USE
     return cat.unowned_on_sale(open_store(spark, root), user_id)
 
 
-def _decorate_and_filter(page: DataFrame, s, user_id: int, year, price, wanted) -> DataFrame:
-    """Decorate a view (tags, display columns, ownership), then apply the three facets.
-
-    The facets run after the view is cut (a top-100 view stays a top-100 view).
-    """
-    decorated = cat.with_ownership(cat.with_display(cat.with_genres(page, s)), s, user_id)
-    filtered = cat.facet_genres(cat.facet_price(cat.facet_year(decorated, *year), *price), wanted)
-    return filtered
-
-
 def browse_catalog(
     spark: SparkSession, root: str, user_id: int = SIGNED_IN_USER,
     year: tuple[int, int] = (0, 2020), price: tuple[int, int] = (0, 100), wanted: tuple[str, ...] = ("action",),
 ) -> DataFrame:
     """The best-seller page for a signed-in user with the year, price and tag filters."""
-    s = open_store(spark, root)
-    page = _decorate_and_filter(cat.best_sellers(s), s, user_id, year, price, wanted)
-    return page.select(*cat.CATALOG_COLUMNS, "copies", "rank", *DECORATED).orderBy("rank")
+    page = cat.browse(open_store(spark, root), "best_seller", user_id, year=year, price=price, wanted=wanted)
+    return page.select(*cat.CATALOG_COLUMNS, "copies", "rank", *DECORATED)
 
 
 def browse_search(
@@ -109,8 +98,7 @@ def browse_search(
     year: tuple[int, int] = (2000, 2020), price: tuple[int, int] = (0, 50), wanted: tuple[str, ...] = (),
 ) -> DataFrame:
     """A search page for a signed-in user with the year, price and tag filters."""
-    s = open_store(spark, root)
-    page = _decorate_and_filter(cat.search(s, text), s, user_id, year, price, wanted)
+    page = cat.browse(open_store(spark, root), "search", user_id, text=text, year=year, price=price, wanted=wanted)
     return page.select(*cat.CATALOG_COLUMNS, *DECORATED)
 
 
