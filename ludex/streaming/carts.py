@@ -104,8 +104,9 @@ class CartStreamProcessor:
         if finish or seen_now is None:
             ready, keep = pool, pool.limit(0)
         else:
-            horizon = F.lit(seen_now - self.lateness)
-            ready, keep = pool.where(F.col("ts") < horizon), pool.where(F.col("ts") >= horizon)
+            # An event without a time sorts first in batch order, so it is applied at once.
+            is_ready = F.col("ts").isNull() | (F.col("ts") < F.lit(seen_now - self.lateness))
+            ready, keep = pool.where(is_ready), pool.where(~is_ready)
 
         carried = open_carts.select(
             F.lit(-1).cast("long").alias("event_id"), F.lit(dt.datetime(1970, 1, 1)).cast("timestamp").alias("ts"),
