@@ -106,7 +106,6 @@ def assign_ids(df: DataFrame, table: DataFrame, id_col: str) -> DataFrame:
     return ordinal(df, [F.col("seq")], name="_n").withColumn(id_col, F.lit(current) + F.col("_n")).drop("_n")
 
 
-
 def enforce_unique(batch: DataFrame, table: DataFrame, key: list[str]) -> tuple[DataFrame, DataFrame]:
     """Split a batch (with a seq column) into rows that may be inserted and key conflicts.
 
@@ -136,9 +135,8 @@ def _results(batch: DataFrame, accepted: DataFrame, refusal: Column | str | None
 
 def _first_free(batch: DataFrame, taken: DataFrame, key: list[str]) -> DataFrame:
     """Conforming posts whose key is neither in the table nor in an earlier accepted post."""
-    ok = batch.where("ok")
-    free = ok.join(taken.select(*key), key, "left_anti")
-    return earliest_per_key(free, key).where("_first").drop("_first")
+    accepted, _ = enforce_unique(batch.where("ok"), taken, key)
+    return accepted
 
 
 def register_users(users: DataFrame, posts: DataFrame) -> Applied:
