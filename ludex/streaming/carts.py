@@ -7,7 +7,8 @@ Events may arrive out of order, late and twice, but carts must apply them per us
   open      each user's open cart as of the applied events
   progress  the newest event time seen
   outcomes  every checkout item of this step: bought (no reason) or the reason it was not
-  bought    purchases settled by this step (append-only output)
+  bought    purchases settled by this step (append-only output); every `compact_every`
+            steps `bought_upto` also holds everything bought so far, so reads stay short
   totals    every open cart's item count and amount, counting pending events too
   late      events that arrived after their turn had passed (older than the horizon)
 
@@ -56,11 +57,15 @@ EVENT_COLUMNS = schemas.CART_EVENTS.fieldNames()
 class CartStreamProcessor:
     """foreachBatch sink keeping cart state in committed tables under `state_root`."""
 
-    def __init__(self, spark: SparkSession, root: str, state_root: str, lateness: dt.timedelta = DEFAULT_LATENESS):
+    def __init__(
+        self, spark: SparkSession, root: str, state_root: str, lateness: dt.timedelta = DEFAULT_LATENESS,
+        compact_every: int = 50,
+    ):
         self.spark = spark
         self.root = root
         self.store = StateStore(spark, state_root)
         self.lateness = lateness
+        self.compact_every = compact_every
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         if self.store.consumed(batch_id):
@@ -114,11 +119,16 @@ class CartStreamProcessor:
         )
         applied = carts.Carts(carried.unionByName(ready), clean=False, persist=True)
         s = open_store(spark, self.root)
-        owned = s.purchases.unionByName(store.read_all("bought", schemas.PURCHASES))
+        bought_so_far = store.read_log("bought", "bought_upto", schemas.PURCHASES)
+        owned = s.purchases.unionByName(bought_so_far)
         outcomes = carts.checkout_outcomes(applied.checkout_items(), s.games, owned)
         store.write(outcomes, "outcomes", number, token)
         outcomes = store.read_uncommitted("outcomes", OUTCOMES, number, token)
-        store.write(outcomes.where(F.col("reason").isNull()).select(*schemas.PURCHASES.fieldNames()), "bought", number, token)
+        bought = outcomes.where(F.col("reason").isNull()).select(*schemas.PURCHASES.fieldNames())
+        store.write(bought, "bought", number, token)
+        if number % self.compact_every == 0:
+            # Every so many steps, also keep everything bought so far in one folder.
+            store.write(bought_so_far.unionByName(bought).repartition("game_id"), "bought_upto", number, token)
         store.write(applied.open_items(), "open", number, token)
         applied.release()
 
@@ -131,7 +141,7 @@ class CartStreamProcessor:
         store.commit(number, label, token)
 
     def bought(self) -> DataFrame:
-        return self.store.read_all("bought", schemas.PURCHASES)
+        return self.store.read_log("bought", "bought_upto", schemas.PURCHASES)
 
     def totals(self) -> DataFrame:
         return self.store.read("totals", TOTALS)

@@ -36,10 +36,11 @@ RESULTS = T.StructType(
 class FormStreamProcessor:
     """foreachBatch sink applying form posts to store tables kept under `state_root`."""
 
-    def __init__(self, spark: SparkSession, root: str, state_root: str):
+    def __init__(self, spark: SparkSession, root: str, state_root: str, compact_every: int = 50):
         self.spark = spark
         self.root = root
         self.store = StateStore(spark, state_root)
+        self.compact_every = compact_every
 
     def _table(self, name: str) -> DataFrame:
         """The table as the last committed step left it, or as given."""
@@ -54,7 +55,8 @@ class FormStreamProcessor:
             return
         store = self.store
         number, token = store.begin()
-        applied = self.results().select("seq")
+        so_far = self.results()
+        applied = so_far.select("seq")
         posts = batch.dropDuplicates(["seq"]).join(applied, "seq", "left_anti")
         store.write(posts, "arrived", number, token)
         posts = store.read_uncommitted("arrived", schemas.FORM_POSTS, number, token)
@@ -68,13 +70,16 @@ class FormStreamProcessor:
         results = reduce(DataFrame.unionByName, outputs).select(*RESULTS.fieldNames())
         store.write(results, "results", number, token)
         results = store.read_uncommitted("results", RESULTS, number, token)
+        if number % self.compact_every == 0:
+            # Every so many steps, also keep every result so far in one folder.
+            store.write(so_far.unionByName(results), "results_upto", number, token)
         store.write(quarantine(posts, results), "quarantine", number, token)
         for name, table in tables.items():
             store.write(table, name, number, token)
         store.commit(number, f"b{batch_id}", token)
 
     def results(self) -> DataFrame:
-        return self.store.read_all("results", RESULTS)
+        return self.store.read_log("results", "results_upto", RESULTS)
 
 
 def _exists(spark: SparkSession, path: str) -> bool:

@@ -86,6 +86,29 @@ class StateStore:
             return self.spark.createDataFrame([], schema)
         return self.spark.read.schema(schema).parquet(*folders)
 
+    def read_log(self, table: str, compacted: str, schema: T.StructType) -> DataFrame:
+        """An append-only table kept as one folder per step plus periodic compactions.
+
+        Reads the newest committed `compacted` folder (the whole table up to its step) and
+        the `table` folders of the steps after it, so reads do not grow with the step count.
+        """
+        steps = self.steps()
+        base_step = None
+        for step in reversed(steps):
+            if _exists(self.spark, self.folder(compacted, step.number, step.token)):
+                base_step = step
+                break
+        folders = [self.folder(compacted, base_step.number, base_step.token)] if base_step else []
+        for step in steps:
+            if base_step is not None and step.number <= base_step.number:
+                continue
+            folder = self.folder(table, step.number, step.token)
+            if _exists(self.spark, folder):
+                folders.append(folder)
+        if not folders:
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(*folders)
+
     def read_uncommitted(self, table: str, schema: T.StructType, number: int, token: str) -> DataFrame:
         """A folder the running step has just written (before its commit)."""
         return self.spark.read.schema(schema).parquet(self.folder(table, number, token))
@@ -100,3 +123,8 @@ class StateStore:
     def commit(self, number: int, batch: str, token: str) -> None:
         fs, marker = _fs(self.spark, f"{self.root}/_commit-{number:09d}-{batch}-{token}")
         fs.create(marker, False).close()
+
+
+def _exists(spark: SparkSession, path: str) -> bool:
+    fs, hpath = _fs(spark, path)
+    return fs.exists(hpath)

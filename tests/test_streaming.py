@@ -12,7 +12,8 @@ from ludex.operators import carts
 from ludex.plans import forms
 from ludex.sources import schemas
 from ludex.sources.store import load_store, table_path
-from ludex.streaming.carts import run_cart_stream
+from ludex.sources.feeds import stream_table
+from ludex.streaming.carts import CartStreamProcessor, run_cart_stream
 from ludex.streaming.forms import run_form_stream
 from ludex.streaming.state import StateStore
 from tests.conftest import store_root
@@ -77,6 +78,19 @@ def test_cart_stream_equals_batch_across_batches_and_a_restart(spark):
     assert sorted(map(tuple, again.bought().collect())) == expected_bought
 
 
+def test_compaction_keeps_the_bought_log_whole(spark):
+    root, files = split_store("cart_events", 5)
+    arrive(root, "cart_events", files)
+    work = tempfile.mkdtemp(prefix="ludex-stream-compact-")
+    processor = CartStreamProcessor(spark, root, f"{work}/state", compact_every=2)
+    events = stream_table(spark, root, "cart_events", schemas.CART_EVENTS, 1)
+    query = events.writeStream.foreachBatch(processor).option("checkpointLocation", f"{work}/checkpoint")
+    query.trigger(availableNow=True).start().awaitTermination()
+    processor.finish()
+    expected_bought, _ = batch_settlement(spark, root)
+    assert sorted(map(tuple, processor.bought().collect())) == expected_bought
+
+
 def test_uncommitted_step_is_invisible(spark):
     work = tempfile.mkdtemp(prefix="ludex-state-")
     store = StateStore(spark, work)
