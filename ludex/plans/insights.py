@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ludex.functions.money import cents, units
+from ludex.functions.text import strip_whitespace
 from ludex.operators import carts
 from ludex.plans.common import open_store
 
@@ -69,3 +70,41 @@ def developer_payouts(spark: SparkSession, root: str) -> DataFrame:
         F.coalesce("default_accounts", F.lit(0)).alias("default_accounts"),
         F.when(F.col("default_accounts") == 1, F.col("_account")).alias("payout_account"),
     )
+
+
+def review_quality_by_game(spark: SparkSession, root: str) -> DataFrame:
+    """Per reviewed game: how many reviews have no text (empty or white space only), how many
+    are off the form's 1-5 scale, how many repeat an earlier review by the same user, and the
+    mean rating with and without the off-scale ones."""
+    s = open_store(spark, root)
+    rating = F.col("rating")
+    valid = (rating >= 1) & (rating <= 5)
+    return s.reviews.groupBy("game_id").agg(
+        F.count(F.lit(1)).alias("reviews"),
+        F.count(F.when(strip_whitespace(F.col("comment")) == F.lit(""), 1)).alias("blank_comments"),
+        F.count(F.when(~valid, 1)).alias("off_scale"),
+        (F.count(F.lit(1)) - F.count_distinct("user_id")).alias("repeats"),
+        F.avg(rating.cast("double")).alias("avg_rating"),
+        F.avg(F.when(valid, rating.cast("double"))).alias("avg_valid"),
+    )
+
+
+def repeat_buyers_by_developer(spark: SparkSession, root: str) -> DataFrame:
+    """Per developer id with sales: distinct buyers of their games, buyers of two or more of
+    them, and the mean days from a repeat buyer's first to second purchase.
+
+    Purchases are first reduced per (developer, buyer) to a count and the two earliest
+    dates, so each developer's row is built from one small row per buyer.
+    """
+    s = open_store(spark, root)
+    per_buyer = (
+        s.purchases.join(s.games.select("game_id", "developer_id"), "game_id", "inner")
+        .groupBy("developer_id", "user_id")
+        .agg(F.count(F.lit(1)).alias("n"), F.array_sort(F.collect_list("purchase_date")).alias("_dates"))
+        .withColumn("_gap", F.when(F.col("n") >= 2, F.datediff(F.element_at("_dates", 2), F.element_at("_dates", 1))))
+    )
+    return per_buyer.groupBy("developer_id").agg(
+        F.count(F.lit(1)).alias("buyers"),
+        F.count(F.when(F.col("n") >= 2, 1)).alias("repeat_buyers"),
+        F.avg(F.col("_gap").cast("double")).alias("avg_days_to_second"),
+    )

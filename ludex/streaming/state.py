@@ -75,17 +75,6 @@ class StateStore:
             return self.spark.createDataFrame([], schema)
         return self.spark.read.schema(schema).parquet(self.folder(table, step.number, step.token))
 
-    def read_all(self, table: str, schema: T.StructType) -> DataFrame:
-        """Union of the table's folders over every committed step (an append-only output)."""
-        folders = []
-        for step in self.steps():
-            fs, path = _fs(self.spark, self.folder(table, step.number, step.token))
-            if fs.exists(path):
-                folders.append(self.folder(table, step.number, step.token))
-        if not folders:
-            return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).parquet(*folders)
-
     def read_log(self, table: str, compacted: str, schema: T.StructType) -> DataFrame:
         """An append-only table kept as one folder per step plus periodic compactions.
 

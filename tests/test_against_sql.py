@@ -34,7 +34,7 @@ JOBS = {
         "ratings_out_of_range", "reviews_without_purchase", "repeat_reviews", "purchases_before_release",
     ]},
     "write_store_snapshot": maintenance.write_store_snapshot,
-    **{name: getattr(insights, name) for name in ["sales_by_month", "cart_funnel_by_game", "developer_payouts"]},
+    **{name: getattr(insights, name) for name in ["sales_by_month", "cart_funnel_by_game", "developer_payouts", "review_quality_by_game", "repeat_buyers_by_developer"]},
 }
 
 
