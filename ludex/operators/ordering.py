@@ -3,9 +3,9 @@
 `row_number()` over a window with no partition moves every row into a single task. Ranked
 reports and new-id numbering need the exact position of every row, so `ordinal` computes it
 the way a distributed sort does: range-partition by the order (Spark samples the bounds, so
-hot values are split), number rows inside each range, then add the sizes of all earlier
-ranges. Only one row per range partition ever meets in one place. The session needs a
-checkpoint directory.
+hot values are split), sort and number rows inside each range without another shuffle, then
+add the sizes of all earlier ranges. Only one row per range partition ever meets in one
+place. The session needs a checkpoint directory.
 """
 
 from __future__ import annotations
@@ -23,11 +23,21 @@ def ordinal(df: DataFrame, order: Sequence[Column], name: str = "rank", start: i
 
     The result column is BIGINT; cast it if a narrower type is wanted.
     """
-    ranged = df.repartitionByRange(*order).withColumn(_PART, F.spark_partition_id())
-    # Range bounds are sampled, so two evaluations could cut the ranges differently. The
-    # numbered ranges are checkpointed (reliably, in the session's checkpoint folder) so the
-    # sizes and the rows below come from one and the same cut.
-    local = ranged.withColumn(_LOCAL, F.row_number().over(Window.partitionBy(_PART).orderBy(*order))).checkpoint()
+    # Sorted inside each range, monotonically_increasing_id() holds the range's partition id
+    # in its upper 31 bits and the row's position in the range in its lower 33 bits.
+    ranged = df.repartitionByRange(*order).sortWithinPartitions(*order).withColumn(
+        "_ord_id", F.monotonically_increasing_id()
+    )
+    # Range bounds are sampled and ids depend on placement, so the numbered ranges are
+    # checkpointed (reliably, in the session's checkpoint folder): the sizes and the rows
+    # below come from one and the same cut.
+    local = (
+        ranged.withColumns(
+            {_PART: F.shiftright("_ord_id", 33), _LOCAL: F.col("_ord_id").bitwiseAND((1 << 33) - 1) + 1}
+        )
+        .drop("_ord_id")
+        .checkpoint()
+    )
     sizes = local.groupBy(_PART).agg(F.max(_LOCAL).alias(_SIZE))
     # One row per range partition, so this tiny window and the broadcast below are bounded
     # by the partition count, not by the data.
