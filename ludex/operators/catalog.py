@@ -35,7 +35,7 @@ def catalog(s: Store) -> DataFrame:
 def release_cutoff(as_of: Column, compat: bool = False) -> Column:
     """The day new releases must come after: as_of one month earlier (month end if that day
     does not exist). With compat, never earlier than 31 December of the year before as_of,
-    which is what the original page computed (so in January, December releases drop out)."""
+    as the legacy page computed it (so in January, December releases drop out)."""
     cutoff = F.add_months(as_of, -1)
     if compat:
         cutoff = F.greatest(cutoff, F.date_sub(F.trunc(as_of, "year"), 1))

@@ -3,7 +3,7 @@ dashboards, stored cards, payout accounts and sign-in roles.
 
 The store rendered these one key per request; here each is computed for all keys in one
 job. Per-game facts are aggregated separately and joined on the game key, so a game's
-purchases never multiply by its reviews (which the original dashboard query did; the
+purchases never multiply by its reviews (which the legacy dashboard query did; the
 `compat` variant reproduces that count without running the fan-out).
 """
 
@@ -104,7 +104,7 @@ def developer_dashboard(s: Store, compat: bool = False, developer_id: int | None
     rating, copies, income truncated once per game, shown price change and tags.
 
     With compat, copies of a sold game are multiplied by max(1, its review count) as the
-    original page's join did; the mean rating is unaffected.
+    legacy page's join did; the mean rating is unaffected.
     """
     games = _only(s.games, "developer_id", developer_id)
     if developer_id is not None:

@@ -1,4 +1,4 @@
-"""Store insights beyond the original pages: monthly sales, the cart funnel per game, and
+"""Store insights beyond the storefront pages: monthly sales, the cart funnel per game, and
 what each developer is owed and where it would be paid."""
 
 from __future__ import annotations

@@ -32,7 +32,7 @@ def new_releases(spark: SparkSession, root: str, as_of: str = AS_OF) -> DataFram
 
 
 def new_releases_compat(spark: SparkSession, root: str, as_of: str = JANUARY_AS_OF) -> DataFrame:
-    """New releases with the original page's January cutoff (December releases drop out)."""
+    """New releases with the legacy page's January cutoff (December releases drop out)."""
     return cat.new_releases(open_store(spark, root), as_of, compat=True)
 
 

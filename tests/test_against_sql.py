@@ -1,4 +1,4 @@
-"""Differential tests: every job with a reference SQL statement gives the same multiset of
+"""Differential tests: every job with an expected-result SQL statement gives the same multiset of
 rows as DuckDB running that statement over the same store."""
 
 from __future__ import annotations

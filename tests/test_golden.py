@@ -58,7 +58,7 @@ def test_new_releases_month_end_cutoff(store):
 
 
 def test_new_releases_compat_january(store):
-    # In January the original cutoff is 31 December of the year before: December releases drop.
+    # In January the legacy cutoff is 31 December of the year before: December releases drop.
     assert ids(catalog.new_releases(store, "2025-01-20")) == [10, 11, 12]
     assert ids(catalog.new_releases(store, "2025-01-20", compat=True)) == [10, 11]
 
