@@ -38,6 +38,7 @@ def store(spark):
     genres = [("action", 10), ("fps", 10), ("Action", 11), (" rpg", 12), ("action", 99)]
     purchases = [(D(2020, 5, 1), 10, 3), (D(2020, 6, 1), 10, 4), (D(2021, 1, 1), 11, 3), (D(2019, 12, 31), 12, 3)]
     reviews = [(1, 5, "great", 3, 10), (2, 1, "", 3, 10), (3, 9, "off scale", 4, 10), (4, 3, "b", 3, 14)]
+    # Card numbers and emails here are made up for the test.
     cards = [(4100000000000042, "01/27", "G", 3), (4100000000001234, "1/28", "G", 3)]
     return make_store(spark, users=users, games=games, genres=genres, purchases=purchases, reviews=reviews,
                       payment_information=cards)

@@ -24,6 +24,7 @@ def posts(spark, rows):
 
 
 def test_conform_names_the_first_problem(spark):
+    # Every post here is made up for the test, card numbers and emails included.
     rows = [
         (1, "upload", 5, None, dict(name="A", price=" 30 ", discount="75", date="2025-02-28")),
         (2, "upload", 5, None, dict(name="B", price="９", discount="+50", date="2025-02-30")),
@@ -52,6 +53,7 @@ def test_conform_names_the_first_problem(spark):
 
 
 def test_register_users_first_post_per_email_wins(spark):
+    # Accounts and emails are made up for the test.
     users = spark.createDataFrame(
         [(1, "a", "a@x", True, False, False), (7, "b", "b@x", False, True, False)], schemas.USERS
     )
