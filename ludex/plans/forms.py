@@ -118,6 +118,15 @@ def route_table(route: str) -> str:
     return "games" if route == "update_discount" else ROUTE_TABLES[route][0]
 
 
+def unrouted_results(posts: DataFrame) -> DataFrame:
+    """Posts to a route the store does not have: rejected as bad_route."""
+    return (
+        posts.where(~F.col("route").isin(*ROUTE_ORDER) | F.col("route").isNull())
+        .dropDuplicates(["seq"])
+        .select("seq", "route", F.lit("rejected").alias("status"), F.lit("bad_route").alias("reason"))
+    )
+
+
 def ingest_form_posts(spark: SparkSession, root: str, run: str = "log") -> DataFrame:
     """Apply the whole form log to the store, route by route in ROUTE_ORDER.
 
@@ -138,6 +147,10 @@ def ingest_form_posts(spark: SparkSession, root: str, run: str = "log") -> DataF
             results = write_and_reload(results, run_dir, f"{route}_results")
             write_snapshot(quarantine(s.form_posts, results), run_dir, f"{route}_quarantine")
         outputs.append(read_current(spark, run_dir, f"{route}_results").withColumn("route", F.lit(route)))
+    if current_version(spark, run_dir, "unrouted_results") is None:
+        unrouted = write_and_reload(unrouted_results(s.form_posts), run_dir, "unrouted_results")
+        write_snapshot(quarantine(s.form_posts, unrouted), run_dir, "unrouted_quarantine")
+    outputs.append(read_current(spark, run_dir, "unrouted_results"))
     for table in schemas.STORE_TABLES:
         if current_version(spark, run_dir, table) is not None:
             write_snapshot(read_current(spark, run_dir, table, schemas.STORE_TABLES[table]), base, table)

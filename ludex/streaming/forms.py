@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ludex.plans.common import open_store, store_warehouse
-from ludex.plans.forms import ROUTE_ORDER, apply_route, quarantine, route_table
+from ludex.plans.forms import ROUTE_ORDER, apply_route, quarantine, route_table, unrouted_results
 from ludex.sources import schemas
 from ludex.sources.feeds import stream_table
 from ludex.streaming.state import StateStore
@@ -60,9 +60,13 @@ class FormStreamProcessor:
         posts = batch.dropDuplicates(["seq"]).join(applied, "seq", "left_anti")
         store.write(posts, "arrived", number, token)
         posts = store.read_uncommitted("arrived", schemas.FORM_POSTS, number, token)
+        # Only routes with posts in this batch change their tables; the rest are not rewritten.
+        present = {r.route for r in posts.where(F.col("route").isin(*ROUTE_ORDER)).select("route").distinct().collect()}
         tables: dict[str, DataFrame] = {}
-        outputs = []
+        outputs = [unrouted_results(posts)]
         for route in ROUTE_ORDER:
+            if route not in present:
+                continue
             name = route_table(route)
             current = tables.get(name) or self._table(name)
             tables[name], results = apply_route(current, posts, route)
