@@ -6,7 +6,8 @@ an operator's plan runs, so Catalyst prunes columns and pushes filters into each
 
 from __future__ import annotations
 
-from dataclasses import dataclass, fields
+from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -57,39 +58,51 @@ def read_table(spark: SparkSession, path: str, schema: T.StructType, name: str,
     return spark.read.schema(schema).parquet(path)
 
 
-@dataclass(frozen=True)
 class Store:
-    """The store tables and feeds as DataFrames."""
-
-    users: DataFrame
-    games: DataFrame
-    genres: DataFrame
-    purchases: DataFrame
-    reviews: DataFrame
-    payment_information: DataFrame
-    bank_account: DataFrame
-    cart_events: DataFrame
-    form_posts: DataFrame
+    """The store tables and feeds as DataFrames, by name (`s.games` or `s.table("games")`).
+
+    A table may be given as a DataFrame or as a function that reads it; it is read the first
+    time a job uses it, so a job that needs two tables opens (and checks) only those two.
+    """
+
+    NAMES = tuple(schemas.ALL_TABLES)
+
+    def __init__(self, **tables: DataFrame | Callable[[], DataFrame]):
+        missing, unknown = set(self.NAMES) - set(tables), set(tables) - set(self.NAMES)
+        if missing or unknown:
+            raise TypeError(f"store tables missing {sorted(missing)}, unknown {sorted(unknown)}")
+        self._tables = dict(tables)
 
     def table(self, name: str) -> DataFrame:
-        return getattr(self, name)
+        value = self._tables[name]
+        if not isinstance(value, DataFrame):
+            value = value()
+            self._tables[name] = value
+        return value
+
+    def __getattr__(self, name: str) -> DataFrame:
+        if name in Store.NAMES:
+            return self.table(name)
+        raise AttributeError(name)
 
     def replace(self, **tables: DataFrame) -> "Store":
-        current = {f.name: getattr(self, f.name) for f in fields(self)}
-        current.update(tables)
-        return Store(**current)
+        return Store(**{**self._tables, **tables})
 
     def register_views(self) -> "Store":
         """Register every table as a temporary view under its own name, for SQL users."""
-        for f in fields(self):
-            getattr(self, f.name).createOrReplaceTempView(f.name)
+        for name in self.NAMES:
+            self.table(name).createOrReplaceTempView(name)
         return self
 
 
 def load_store(spark: SparkSession, root: str, verify: bool = True, register: bool = False) -> Store:
-    """Scan the nine tables under `root` (one `<name>.parquet` each) with their fixed schemas."""
+    """The nine tables under `root` (one `<name>.parquet` each) with their fixed schemas.
+
+    Each table is checked and scanned when a job first uses it; with register, all nine
+    are read now and registered as views.
+    """
     tables = {
-        name: read_table(spark, table_path(root, name), schema, name, verify)
+        name: partial(read_table, spark, table_path(root, name), schema, name, verify)
         for name, schema in schemas.ALL_TABLES.items()
     }
     store = Store(**tables)
