@@ -55,9 +55,20 @@ def current_version(spark: SparkSession, warehouse: str, table: str) -> tuple[in
     return version, f"{table_dir}/snapshot-{version:06d}-{token}"
 
 
-def write_snapshot(df: DataFrame, warehouse: str, table: str) -> tuple[int, str]:
+# Tables written clustered by the column their reports filter on: range-partitioned and
+# sorted, so each file and row group covers a narrow range and Parquet min/max statistics
+# let a date-window scan skip the rest.
+CLUSTER_BY = {"purchases": ["purchase_date"]}
+
+
+def write_snapshot(
+    df: DataFrame, warehouse: str, table: str, cluster_by: list[str] | None = None
+) -> tuple[int, str]:
     """Write df as the table's next version and publish it; returns (version, folder)."""
     spark = df.sparkSession
+    columns = cluster_by if cluster_by is not None else CLUSTER_BY.get(table, [])
+    if columns:
+        df = df.repartitionByRange(*columns).sortWithinPartitions(*columns)
     table_dir = f"{warehouse.rstrip('/')}/{table}"
     versions = _published(spark, table_dir)
     version = versions[-1][0] + 1 if versions else 1

@@ -3,8 +3,11 @@
 from __future__ import annotations
 
 import datetime as dt
+import glob
 import tempfile
 
+import pyarrow.parquet as pq
+
 from ludex.plans import forms
 from ludex.sources import schemas
 from ludex.sources.snapshots import read_current, write_snapshot
@@ -30,3 +33,17 @@ def test_posts_to_unknown_routes_are_rejected(spark):
         schemas.FORM_POSTS,
     )
     assert [tuple(r) for r in forms.unrouted_results(posts).collect()] == [(1, "delete_account", "rejected", "bad_route")]
+
+
+def test_purchases_snapshot_is_clustered_by_date(spark):
+    s = load_store(spark, store_root("sf0.01"))
+    warehouse = tempfile.mkdtemp(prefix="ludex-clustered-")
+    _, folder = write_snapshot(s.purchases, warehouse, "purchases")
+    ranges = []
+    for path in glob.glob(f"{folder}/*.parquet"):
+        dates = pq.read_table(path, columns=["purchase_date"]).column(0).to_pylist()
+        assert dates == sorted(dates)
+        if dates:
+            ranges.append((dates[0], dates[-1]))
+    ranges.sort()
+    assert all(a[1] <= b[0] for a, b in zip(ranges, ranges[1:]))
