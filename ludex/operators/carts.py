@@ -165,7 +165,13 @@ def checkout_outcomes(checkout_items: DataFrame, games: DataFrame, purchases: Da
     unknown or the user already owns it.
     """
     known = games.select("game_id").distinct().withColumn("_known", F.lit(True))
-    owned = purchases.select("game_id", "user_id").distinct().withColumn("_owned", F.lit(True))
+    # Only the purchases of pairs some checkout offers matter; for a micro-batch the pairs are
+    # few, so the semi join broadcasts them and the purchases table is filtered, not shuffled.
+    offered = checkout_items.select("game_id", "user_id")
+    owned = (
+        purchases.select("game_id", "user_id").join(offered, ["game_id", "user_id"], "left_semi")
+        .distinct().withColumn("_owned", F.lit(True))
+    )
     first = checkout_items.groupBy("user_id", "game_id").agg(F.min(F.struct("ts", "event_id")).alias("_first"))
     reason = (
         F.when(F.col("_known").isNull(), F.lit("unknown_game"))
