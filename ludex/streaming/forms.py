@@ -56,7 +56,10 @@ class FormStreamProcessor:
         store = self.store
         number, token = store.begin()
         so_far = self.results()
-        applied = so_far.select("seq")
+        # Every seq in this batch is at least the batch's lowest, so only results from there on
+        # can match a redelivered post (the filter reaches the Parquet scans).
+        lowest = batch.agg(F.min("seq")).first()[0]
+        applied = so_far.where(F.col("seq") >= F.lit(lowest)).select("seq") if lowest is not None else so_far.select("seq")
         posts = batch.dropDuplicates(["seq"]).join(applied, "seq", "left_anti")
         store.write(posts, "arrived", number, token)
         posts = store.read_uncommitted("arrived", schemas.FORM_POSTS, number, token)
@@ -76,7 +79,7 @@ class FormStreamProcessor:
         results = store.read_uncommitted("results", RESULTS, number, token)
         if number % self.compact_every == 0:
             # Every so many steps, also keep every result so far in one folder.
-            store.write(so_far.unionByName(results), "results_upto", number, token)
+            store.write(so_far.unionByName(results).orderBy("seq"), "results_upto", number, token)
         store.write(quarantine(posts, results), "quarantine", number, token)
         for name, table in tables.items():
             store.write(table, name, number, token)
