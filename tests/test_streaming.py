@@ -111,3 +111,18 @@ def test_form_stream_equals_whole_log_ingestion(spark):
     processor = run_form_stream(spark, root, f"{work}/state", f"{work}/checkpoint", max_files_per_trigger=3)
     streamed = sorted(map(tuple, processor.results().collect()))
     assert streamed == sorted(map(tuple, forms.ingest_form_posts(spark, root).collect()))
+
+
+def test_form_stream_applies_each_post_once_across_a_restart(spark):
+    root, files = split_store("form_posts", 3)
+    work = tempfile.mkdtemp(prefix="ludex-form-restart-")
+    state, checkpoint = f"{work}/state", f"{work}/checkpoint"
+    arrive(root, "form_posts", files[:1])
+    run_form_stream(spark, root, state, checkpoint, max_files_per_trigger=1)
+    arrive(root, "form_posts", files[1:])
+    processor = run_form_stream(spark, root, state, checkpoint, max_files_per_trigger=1)
+    again = run_form_stream(spark, root, state, checkpoint, max_files_per_trigger=1)
+    results = processor.results()
+    posts = load_store(spark, root).form_posts
+    assert results.count() == results.select("seq").distinct().count() == posts.select("seq").distinct().count()
+    assert again.results().count() == results.count()
