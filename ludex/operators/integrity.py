@@ -104,12 +104,25 @@ def table_health(df: DataFrame, table: str) -> DataFrame:
     key value occurs more than once (a row counts once however many keys repeat)."""
     required = schemas.REQUIRED[table]
     any_null = reduce(lambda a, b: a | b, [F.col(c).isNull() for c in required])
-    flagged = repeated_key_flag(df, schemas.KEYS[table])
-    return flagged.agg(
+    keys = schemas.KEYS[table]
+    if len(keys) > 1:
+        flagged = repeated_key_flag(df, keys)
+        return flagged.agg(
+            F.lit(table).alias("table_name"),
+            F.count(F.lit(1)).alias("rows"),
+            F.count(F.when(any_null, 1)).alias("null_rows"),
+            F.count(F.when(F.col("repeated"), 1)).alias("repeated_key_rows"),
+        )
+    # One key: rows sharing a key value are the groups of more than one row, so one grouping
+    # by the key gives all three counts with no join back. A null key matches nothing.
+    key = keys[0]
+    key_set = reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in key])
+    grouped = df.groupBy(*key).agg(F.count(F.lit(1)).alias("_n"), F.count(F.when(any_null, 1)).alias("_nulls"))
+    return grouped.agg(
         F.lit(table).alias("table_name"),
-        F.count(F.lit(1)).alias("rows"),
-        F.count(F.when(any_null, 1)).alias("null_rows"),
-        F.count(F.when(F.col("repeated"), 1)).alias("repeated_key_rows"),
+        F.coalesce(F.sum("_n"), F.lit(0)).alias("rows"),
+        F.coalesce(F.sum("_nulls"), F.lit(0)).alias("null_rows"),
+        F.coalesce(F.sum(F.when(key_set & (F.col("_n") > 1), F.col("_n"))), F.lit(0)).alias("repeated_key_rows"),
     )
 
 
