@@ -158,20 +158,21 @@ def cart_totals(lines: DataFrame) -> DataFrame:
     return lines.groupBy("user_id").agg(F.count(F.lit(1)).alias("items"), F.sum("line_price").alias("total"))
 
 
-def checkout_outcomes(checkout_items: DataFrame, games: DataFrame, purchases: DataFrame) -> DataFrame:
+def checkout_outcomes(
+    checkout_items: DataFrame, games: DataFrame, purchases: DataFrame, few_items: bool = False
+) -> DataFrame:
     """Decide every checkout item: bought, or rejected as unknown_game, owned or bought_earlier.
 
     A (user, game) is bought by the earliest checkout offering it, unless the game is
-    unknown or the user already owns it.
+    unknown or the user already owns it. With few_items (a micro-batch), purchases are first
+    cut to the offered pairs, which are few enough to broadcast, so the purchases table is
+    filtered rather than shuffled.
     """
     known = games.select("game_id").distinct().withColumn("_known", F.lit(True))
-    # Only the purchases of pairs some checkout offers matter; for a micro-batch the pairs are
-    # few, so the semi join broadcasts them and the purchases table is filtered, not shuffled.
-    offered = checkout_items.select("game_id", "user_id")
-    owned = (
-        purchases.select("game_id", "user_id").join(offered, ["game_id", "user_id"], "left_semi")
-        .distinct().withColumn("_owned", F.lit(True))
-    )
+    owned = purchases.select("game_id", "user_id")
+    if few_items:
+        owned = owned.join(checkout_items.select("game_id", "user_id"), ["game_id", "user_id"], "left_semi")
+    owned = owned.distinct().withColumn("_owned", F.lit(True))
     first = checkout_items.groupBy("user_id", "game_id").agg(F.min(F.struct("ts", "event_id")).alias("_first"))
     reason = (
         F.when(F.col("_known").isNull(), F.lit("unknown_game"))

@@ -121,7 +121,7 @@ class CartStreamProcessor:
         s = open_store(spark, self.root)
         bought_so_far = store.read_log("bought", "bought_upto", schemas.PURCHASES)
         owned = s.purchases.unionByName(bought_so_far)
-        outcomes = carts.checkout_outcomes(applied.checkout_items(), s.games, owned)
+        outcomes = carts.checkout_outcomes(applied.checkout_items(), s.games, owned, few_items=True)
         store.write(outcomes, "outcomes", number, token)
         outcomes = store.read_uncommitted("outcomes", OUTCOMES, number, token)
         bought = outcomes.where(F.col("reason").isNull()).select(*schemas.PURCHASES.fieldNames())
