@@ -9,7 +9,7 @@ purchases never multiply by its reviews (which the legacy dashboard query did; t
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ludex.functions.money import cents, price_change_pct, truncated_units
@@ -76,7 +76,7 @@ def game_reviews(s: Store, game_id: int | None = None) -> DataFrame:
     return _only(s.reviews, "game_id", game_id).select("review_id", "game_id", "comment", "rating")
 
 
-def review_text(comment, rating):
+def review_text(comment: Column, rating: Column) -> Column:
     """The library's review line: "<comment>", (<rating>) stars  - hidden when the comment is empty."""
     return F.when(
         comment != F.lit(""),
