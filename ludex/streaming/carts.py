@@ -10,6 +10,7 @@ Events may arrive out of order, late and twice, but carts must apply them per us
   bought    purchases settled by this step (append-only output); every `compact_every`
             steps `bought_upto` also holds everything bought so far, so reads stay short
   totals    every open cart's item count and amount, counting pending events too
+  updates   the users this step touched, with their totals now (the emitted changes)
   late      events that arrived after their turn had passed (older than the horizon)
 
 Each micro-batch adds its new events to `pending` (copies of pending events are dropped),
@@ -42,6 +43,7 @@ PROGRESS = T.StructType([T.StructField("max_ts", T.TimestampType())])
 TOTALS = T.StructType(
     [T.StructField("user_id", T.LongType()), T.StructField("items", T.LongType()), T.StructField("total", T.LongType())]
 )
+UPDATES = T.StructType([T.StructField("step", T.LongType()), *TOTALS.fields])
 OUTCOMES = T.StructType(
     [
         T.StructField("event_id", T.LongType()),
@@ -137,6 +139,15 @@ class CartStreamProcessor:
         store.write(keep, "pending", number, token)
         store.write(late, "late", number, token)
         store.write(totals, "totals", number, token)
+        # The change log: every user with events in this step and their totals now (zero
+        # when the cart emptied), tagged with the step so consumers keep the latest.
+        touched = arrived.select("user_id").distinct()
+        updates = touched.join(totals, "user_id", "left").select(
+            F.lit(number).cast("long").alias("step"), "user_id",
+            F.coalesce("items", F.lit(0)).cast("long").alias("items"),
+            F.coalesce("total", F.lit(0)).cast("long").alias("total"),
+        )
+        store.write(updates, "updates", number, token)
         store.write(spark.createDataFrame([(seen_now,)], PROGRESS), "progress", number, token)
         store.commit(number, label, token)
 
@@ -146,6 +157,10 @@ class CartStreamProcessor:
     def totals(self) -> DataFrame:
         return self.store.read("totals", TOTALS)
 
+    def updates(self) -> DataFrame:
+        """Every emitted (step, user_id, items, total) change, oldest step first."""
+        return self.store.read_log("updates", "updates_upto", UPDATES)
+
 
 def run_cart_stream(
     spark: SparkSession, root: str, state_root: str, checkpoint: str,

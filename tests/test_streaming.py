@@ -73,6 +73,14 @@ def test_cart_stream_equals_batch_across_batches_and_a_restart(spark):
     assert sorted(map(tuple, processor.totals().collect())) == expected_totals
     assert processor.store.read("late", schemas.CART_EVENTS).count() == 0
 
+    # The latest emitted change per user agrees with the final totals.
+    latest = {}
+    for row in processor.updates().collect():
+        if row.user_id not in latest or row.step > latest[row.user_id][0]:
+            latest[row.user_id] = (row.step, row.items, row.total)
+    final = {u: (i, t) for u, i, t in expected_totals}
+    assert {u: v[1:] for u, v in latest.items() if v[1] > 0} == {u: v for u, v in final.items() if u in latest}
+
     # Running again over the same log and state adds nothing.
     again = run_cart_stream(spark, root, state, checkpoint, max_files_per_trigger=1, finish=True)
     assert sorted(map(tuple, again.bought().collect())) == expected_bought
