@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ludex.operators import carts
 from ludex.plans.common import open_store, store_warehouse
-from ludex.sources.snapshots import current_version, write_and_reload
+from ludex.sources.snapshots import current_version, write_and_reload, write_snapshot
 from ludex.sources.store import Store
 
 
@@ -45,10 +45,13 @@ def cart_abandonment(spark: SparkSession, root: str) -> DataFrame:
 
 
 def cart_event_quality(spark: SparkSession, root: str) -> DataFrame:
-    """Quarantine unusable click events with reasons, written as a report table."""
+    """Quarantine unusable click events: write the events themselves with their reasons,
+    and return (and write) one row per (event_id, reason) with the event's copy count."""
     s = open_store(spark, root)
-    report = carts.event_quality(s.cart_events, s.games)
-    return write_and_reload(report, store_warehouse(spark, root), "cart_event_quarantine")
+    warehouse = store_warehouse(spark, root)
+    report = write_and_reload(carts.event_quality(s.cart_events, s.games), warehouse, "cart_event_reasons")
+    write_snapshot(s.cart_events.join(report.select("event_id", "reason"), "event_id", "inner"), warehouse, "cart_event_quarantine")
+    return report
 
 
 def _settle(spark: SparkSession, root: str) -> tuple[Store, DataFrame, DataFrame]:
