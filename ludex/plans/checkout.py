@@ -79,7 +79,8 @@ def settle_checkouts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def record_purchases(spark: SparkSession, root: str) -> DataFrame:
-    """The purchase table after recording every settled checkout of the log."""
+    """The purchase table after recording every settled checkout of the log, published as
+    the next purchases snapshot."""
     _, bought, purchases = _settle(spark, root)
     recorded = purchases.unionByName(bought.select(*purchases.columns))
-    return write_and_reload(recorded, store_warehouse(spark, root), "recorded_purchases")
+    return write_and_reload(recorded, store_warehouse(spark, root), "purchases")
