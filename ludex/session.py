@@ -1,7 +1,7 @@
 """Session settings the jobs are designed for, and where jobs may write.
 
 Jobs never pick a machine-local folder. Tables they write go under the shared folder named by
-`spark.ludex.warehouse`, or else under the cluster's checkpoint directory.
+`spark.ludex.warehouse`, or else under Spark's own warehouse folder.
 """
 
 from __future__ import annotations
@@ -31,18 +31,16 @@ def build_session(master: str | None = None, app_name: str = "ludex", **conf: st
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
-    """The shared checkpoint folder the session names; jobs cut lineage there."""
-    path = spark.sparkContext.getCheckpointDir()
-    if not path:
-        raise RuntimeError(
-            "No checkpoint directory: set one with spark.sparkContext.setCheckpointDir(<shared folder>)"
-        )
-    return path
+    """The shared folder where jobs cut lineage: the one the session names in
+    `spark.checkpoint.dir`, or else one below its warehouse folder."""
+    context = spark.sparkContext
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/checkpoints")
+    return context.getCheckpointDir()
 
 
 def warehouse_dir(spark: SparkSession) -> str:
-    """Where jobs write table snapshots, quarantines and reports."""
+    """Where jobs write table snapshots, quarantines and reports, and find them in a later run:
+    `spark.ludex.warehouse`, or else a fixed folder below Spark's own warehouse."""
     configured = spark.conf.get(WAREHOUSE_CONF, None)
-    if configured:
-        return configured.rstrip("/")
-    return checkpoint_dir(spark).rstrip("/") + "/ludex-warehouse"
+    return (configured or spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/ludex").rstrip("/")
