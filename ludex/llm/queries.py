@@ -5,11 +5,16 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ludex.llm import language_id
 from ludex.llm.decontamination import find_benchmark_passages
+from ludex.llm.embedding_dedup import near_duplicate_vectors
 from ludex.llm.line_dedup import drop_common_lines
 from ludex.llm.near_duplicates import near_duplicates
+from ludex.llm.pieces import encode_pieces, read_model
 from ludex.llm.secrets import PATTERNS, find_secrets
 from ludex.llm.sharding import shard_by_bytes
+from ludex.llm.substring_dedup import drop_repeated_passages
+from ludex.llm.warc import archive_round_trip
 
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -59,3 +64,33 @@ def document_secrets(spark: SparkSession, root: str) -> DataFrame:
     base = of(*(kind for kind, *_ in PATTERNS))
     counts = [F.size(of(kind)).cast("long").alias(f"n_{kind}") for kind, *_ in PATTERNS]
     return found.select("doc_id", *counts, F.sha2(listed(base), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"))
+
+
+def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
+    """Every document without the passages that an earlier one has, and where they were."""
+    return drop_repeated_passages(_table(spark, root, "documents"))
+
+
+def near_duplicate_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """Which embeddings of a label are nearly the same, and which one of each group to keep."""
+    return near_duplicate_vectors(_table(spark, root, "embeddings"))
+
+
+def archived_pages(spark: SparkSession, root: str) -> DataFrame:
+    """What the WARC archives of all pages say about each of them."""
+    return archive_round_trip(_table(spark, root, "pages"))
+
+
+def document_pieces(spark: SparkSession, root: str) -> DataFrame:
+    """The SentencePiece ids of every document."""
+    encoded = encode_pieces(_table(spark, root, "documents"), read_model())
+    return encoded.select("doc_id", F.size("ids").cast("long").alias("n_pieces"), "ids")
+
+
+def document_languages(spark: SparkSession, root: str) -> DataFrame:
+    """The language of every document, learned from three quarters of the labelled ones."""
+    docs = _table(spark, root, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
+    model = language_id.train(docs.where(~held_out))
+    found = language_id.identify(docs, model, ["doc_id", held_out.alias("held_out")])
+    return found.select("doc_id", "held_out", "lang_pred", "score")

@@ -54,6 +54,15 @@ def _spans(text: Column, kind: str, pattern: str, group: int, least: int) -> Col
     return F.when(likely & text.rlike(pattern), F.aggregate(matches, start, step, lambda seen: seen["spans"])).otherwise(F.array().cast(_SPAN))
 
 
+def _known_spans() -> Column:
+    return F.array_sort(F.concat(*(_spans(F.col("text"), *p) for p in PATTERNS)))
+
+
+def _apart(token: Column) -> Column:
+    """Whether a span overlaps none of the column `base`."""
+    return ~F.exists("base", lambda s: (s["start"] < token["end"]) & (token["start"] < s["end"]))
+
+
 def _steps(token: Column) -> Column:
     """Each pair of neighbouring characters as one number below the square of the alphabet's size."""
 
@@ -67,24 +76,21 @@ def train_step_weights(docs: DataFrame, sample_documents: int = SAMPLE_DOCUMENTS
     """The log-likelihood ratio of every character step, random strings against identifiers.
 
     Samples are labelled by the fixed patterns: the secrets that they find are random, other
-    tokens of 12 or more of the same characters are ordinary. They are taken from about
-    `sample_documents` documents, or from all where there are fewer. Counts are smoothed by one,
+    tokens of 16 or more characters are ordinary. They are taken from those of about
+    `sample_documents` documents (or of all where there are fewer) that have a long token. Counts are smoothed by one,
     so without any samples every ratio is 0. Only counts for pairs of characters reach the
     driver.
     """
     texts = docs.select(F.coalesce(F.col(text_col).cast("string"), F.lit("")).alias("text"))
     total = texts.count()
     share = min(1.0, sample_documents / max(total, 1))
-    sample = texts.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < int(share * 1_000_000)).withColumn("dense", F.col("text").rlike(TOKEN))
-    secrets = F.concat(*(_spans(F.col("text"), *p) for p in PATTERNS))
-    labelled = sample.select(
-        F.transform(secrets, lambda s: s["value"]).alias("random"),
-        F.filter(F.split("text", r"[^A-Za-z0-9+/_=-]+"), lambda t: F.length(t) >= 12).alias("tokens"),
-    ).select("random", F.array_except("tokens", "random").alias("ordinary"))
-    tokens = labelled.select(F.lit(1).alias("label"), F.explode("random").alias("token")).union(
-        labelled.select(F.lit(0), F.explode("ordinary"))
-    )
-    counts = tokens.where(F.length("token") > 1).select("label", F.explode(_steps(F.col("token"))).alias("step")).groupBy("label", "step").count()
+    sample = texts.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < int(share * 1_000_000))
+    sample = sample.withColumn("dense", F.col("text").rlike(TOKEN)).where("dense")
+    spans = sample.select(_known_spans().alias("base"), _spans(F.col("text"), RANDOM_KIND, TOKEN, 0, 16).alias("tokens"))
+    tokens = spans.select(F.lit(1).alias("label"), F.explode("base").alias("token")).union(
+        spans.select(F.lit(0), F.explode(F.filter("tokens", _apart)))
+    ).select("label", "token.value")
+    counts = tokens.select("label", F.explode(_steps(F.col("value"))).alias("step")).groupBy("label", "step").count()
     n = len(_ALPHABET) + 1
     seen = [[1.0] * (n * n) for _ in range(2)]
     for row in counts.collect():
@@ -111,13 +117,12 @@ def find_secrets(docs: DataFrame, weights: list[float] | None = None, id_col: st
     texts = texts.withColumn("dense", F.col("text").rlike(TOKEN))
     weights = weights or train_step_weights(docs, text_col=text_col)
     table = F.split(F.lit(",".join(f"{w:.4f}" for w in weights)), ",").cast("array<double>")
-    base = texts.select("id", "text", "dense", F.array_sort(F.concat(*(_spans(F.col("text"), *p) for p in PATTERNS))).alias("base"))
+    base = texts.select("id", "text", "dense", _known_spans().alias("base"))
     tokens = base.withColumn("tokens", _spans(F.col("text"), RANDOM_KIND, TOKEN, 0, 16))
 
     def random(token: Column) -> Column:
-        apart = ~F.exists("base", lambda s: (s["start"] < token["end"]) & (token["start"] < s["end"]))
         score = F.aggregate(_steps(token["value"]), F.lit(0.0), lambda a, k: a + table[k])
-        return apart & (score >= THRESHOLD * (F.length(token["value"]) - 1))
+        return _apart(token) & (score >= THRESHOLD * (F.length(token["value"]) - 1))
 
     spans = F.when(F.size("tokens") == 0, F.col("base")).otherwise(F.array_sort(F.concat("base", F.filter("tokens", random))))
     kinds = F.array(*map(F.lit, _KINDS))

@@ -55,14 +55,27 @@ def as_strings(column: pa.Array) -> pa.Array:
     return column.cast(pa.large_string()).fill_null("")
 
 
-def word_hashes(texts: pa.Array, first: int, last: int) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of the words of rows first to last, and where each row's words begin (and end)."""
+def byte_ranges(texts: pa.Array, first: int, last: int) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes of rows first to last, and where each row's begin (and the last one's end)."""
     offsets = _offsets(texts)[first : last + 1]
     start, end = int(offsets[0]), int(offsets[-1])
-    if start == end:
+    raw = np.frombuffer(texts.buffers()[2], np.uint8, end - start, start) if end > start else np.empty(0, np.uint8)
+    return raw, offsets - start
+
+
+def digest_ranges(raw: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """64-bit hashes of byte ranges, by differences of a running polynomial sum."""
+    power, inverse = _powers(max(BLOCK_BYTES * 2, 1 << len(raw).bit_length()))
+    sums = np.zeros(len(raw) + 1, np.uint64)
+    np.cumsum((raw.astype(np.uint64) + np.uint64(1)) * power[: len(raw)], out=sums[1:])
+    return mix((sums[ends] - sums[starts]) * inverse[starts])
+
+
+def word_hashes(texts: pa.Array, first: int, last: int) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of the words of rows first to last, and where each row's words begin (and end)."""
+    raw, offsets = byte_ranges(texts, first, last)
+    if not len(raw):
         return np.empty(0, np.uint64), np.zeros(len(offsets), np.int64)
-    raw = np.frombuffer(texts.buffers()[2], np.uint8, end - start, start)
-    offsets = offsets - start
     word = ~_SPACE[raw]
     edge = np.zeros(len(raw) + 1, bool)
     edge[offsets] = True
@@ -70,10 +83,7 @@ def word_hashes(texts: pa.Array, first: int, last: int) -> tuple[np.ndarray, np.
     opens[1:] &= ~word[:-1] | edge[1:-1]
     closes[:-1] &= ~word[1:] | edge[1:-1]
     opens, closes = np.flatnonzero(opens), np.flatnonzero(closes) + 1
-    power, inverse = _powers(max(BLOCK_BYTES * 2, 1 << len(raw).bit_length()))
-    sums = np.zeros(len(raw) + 1, np.uint64)
-    np.cumsum((_LOWER[raw].astype(np.uint64) + np.uint64(1)) * power[: len(raw)], out=sums[1:])
-    return mix((sums[closes] - sums[opens]) * inverse[opens]), np.searchsorted(opens, offsets)
+    return digest_ranges(_LOWER[raw], opens, closes), np.searchsorted(opens, offsets)
 
 
 def shingle_sets(texts: pa.Array, first: int, last: int, width: int) -> tuple[np.ndarray, np.ndarray]:
