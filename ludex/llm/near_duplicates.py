@@ -65,8 +65,8 @@ def _lanes(hashes: np.ndarray, row: np.ndarray, bands: np.ndarray) -> tuple[np.n
 
 
 def _sketch(hashes: np.ndarray) -> bytes:
-    """One parity bit for each value of the low hash bits, two to four bits for each shingle."""
-    bits = max(64, 4 << (len(hashes).bit_length() - 1)) if len(hashes) else 64
+    """One parity bit for each value of the low hash bits, four to eight bits for each shingle."""
+    bits = max(64, 8 << (len(hashes).bit_length() - 1)) if len(hashes) else 64
     flips = np.bincount((hashes & np.uint64(bits - 1)).astype(np.int64), minlength=bits)
     return np.packbits((flips & 1).astype(np.uint8), bitorder="little").tobytes()
 
@@ -195,8 +195,8 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     columns are ignored.
 
     Equal sets are one node from the start, so a text copied any number of times is compared
-    once. A first pass over the groups of equal lanes links each node to the closest of its
-    group; a second one tests every remaining pair across components.
+    once. A first pass over some groups of equal lanes links each node to the closest of its
+    group; a second one over all of them tests every remaining pair across components.
     """
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
     schema = "id long, n_shingles long, set_a long, set_b long, sketch binary, lanes array<long>"
@@ -219,7 +219,9 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     links = None
     for every in (False, True):
         known = nodes.select("node", "n_shingles", "sketch").join(components, "node")
-        groups = members.join(known, "node").repartition("tile").sortWithinPartitions("tile", "node")
+        # Near copies share so many lanes that a quarter of the groups links most of them.
+        tiles = members if every else members.where(F.pmod("tile", F.lit(4)) == 0)
+        groups = tiles.join(known, "node").repartition("tile").sortWithinPartitions("tile", "node")
         found = _verified(groups.mapInArrow(_candidates(every), "a long, b long"), texts)
         links = found if links is None else links.union(found)
         reached = connected_components(links)
