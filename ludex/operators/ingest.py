@@ -195,7 +195,7 @@ def add_cards(cards: DataFrame, posts: DataFrame) -> Applied:
     return Applied(results, cards.unionByName(new_rows))
 
 
-def _accept_two_keys(candidates: DataFrame, max_rounds: int = 10_000) -> DataFrame:
+def _accept_two_keys(candidates: DataFrame) -> DataFrame:
     """Posts accepted in seq order when each of two keys may be taken once.
 
     A post that is the earliest remaining one on both of its keys has no earlier accepted
@@ -205,9 +205,7 @@ def _accept_two_keys(candidates: DataFrame, max_rounds: int = 10_000) -> DataFra
     """
     remaining = candidates.select("seq", "account_id", "routing_id").checkpoint()
     accepted_parts = []
-    for _ in range(max_rounds):
-        if remaining.isEmpty():
-            break
+    while not remaining.isEmpty():
         by_account = remaining.groupBy("account_id").agg(F.min("seq").alias("seq"))
         by_routing = remaining.groupBy("routing_id").agg(F.min("seq").alias("seq"))
         now = (

@@ -6,11 +6,13 @@ import hashlib
 
 from pyspark.sql import SparkSession
 
-from ludex.session import warehouse_dir
+from ludex.session import checkpoint_dir, warehouse_dir
 from ludex.sources.store import Store, load_store
 
 
 def open_store(spark: SparkSession, root: str) -> Store:
+    """The store's tables; jobs may cut lineage from here on."""
+    checkpoint_dir(spark)
     return load_store(spark, root)
 
 

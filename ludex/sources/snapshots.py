@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 MARKER_PREFIX = "_published-"
-_MARKER = re.compile(r"_published-(\d{6})-([0-9a-f]{12})$")
+_MARKER = re.compile(r"_published-(\d{6,})-([0-9a-f]{12})$")
 
 
 def _fs(spark: SparkSession, path: str):

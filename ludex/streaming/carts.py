@@ -1,30 +1,21 @@
 """Cart state and checkout settlement over the click log read as a stream.
 
-Events may arrive out of order, late and twice, but carts must apply them per user in
-(ts, event_id) order. The sink therefore keeps, per committed step:
-
-  pending   events not yet applied: those within `lateness` of the newest event time seen
-  open      each user's open cart as of the applied events
-  progress  the newest event time seen
-  outcomes  every checkout item of this step: bought (no reason) or the reason it was not
-  bought    purchases settled by this step (append-only output); every `compact_every`
-            steps `bought_upto` also holds everything bought so far, so reads stay short
-  totals    every open cart's item count and amount, counting pending events too
-  updates   the users this step touched, with their totals now (the emitted changes)
-  late      events that arrived after their turn had passed (older than the horizon)
-
-Each micro-batch adds its new events to `pending` (copies of pending events are dropped),
-then applies the ones older than the horizon on top of the open carts with the batch cart
-operators (carried carts enter as adds that precede everything), settles the checkouts
-against the store's purchases and everything bought so far, and commits. On a bounded log,
-`finish` applies whatever is still pending, so the final rows equal the batch jobs' rows.
-A replayed batch whose step is committed is skipped, so every purchase is written once.
+Events may arrive out of order, late by any time and twice, but carts must apply them per user
+in (ts, event_id) order. The sink therefore keeps every event and derives the carts of the
+users that a micro-batch touches again from all their events. Per committed step it writes:
+
+  events    events seen for the first time
+  updates   the users this step touched, with their open cart's items and amount now
+  bought    everything these users bought from their carts
+
+A user's rows of the latest step that touched them replace their earlier ones, so the result is
+that of the batch jobs over the events so far, wherever the stream was cut or restarted. Every
+`compact_every` steps the `*_upto` tables also hold the whole state, so reads stay short. A
+replayed batch whose step is committed is skipped.
 """
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -36,139 +27,87 @@ from ludex.sources.feeds import stream_table
 from ludex.sources.snapshots import write_snapshot
 from ludex.streaming.state import StateStore
 
-DEFAULT_LATENESS = dt.timedelta(days=3)
-
-OPEN = T.StructType([T.StructField("user_id", T.LongType()), T.StructField("game_id", T.LongType())])
-PROGRESS = T.StructType([T.StructField("max_ts", T.TimestampType())])
-TOTALS = T.StructType(
-    [T.StructField("user_id", T.LongType()), T.StructField("items", T.LongType()), T.StructField("total", T.LongType())]
-)
-UPDATES = T.StructType([T.StructField("step", T.LongType()), *TOTALS.fields])
-OUTCOMES = T.StructType(
-    [
-        T.StructField("event_id", T.LongType()),
-        T.StructField("user_id", T.LongType()),
-        T.StructField("game_id", T.LongType()),
-        T.StructField("purchase_date", T.DateType()),
-        T.StructField("reason", T.StringType()),
-    ]
+STEP = T.StructField("step", T.LongType())
+UPDATES = T.StructType(
+    [STEP, T.StructField("user_id", T.LongType()), T.StructField("items", T.LongType()), T.StructField("total", T.LongType())]
 )
+BOUGHT = T.StructType([STEP, *schemas.PURCHASES.fields])
 EVENT_COLUMNS = schemas.CART_EVENTS.fieldNames()
 
 
+def _latest(rows: DataFrame, updates: DataFrame) -> DataFrame:
+    """The rows that belong to the last step that touched their user."""
+    return rows.join(updates.groupBy("user_id").agg(F.max("step").alias("step")), ["user_id", "step"], "left_semi")
+
+
 class CartStreamProcessor:
     """foreachBatch sink keeping cart state in committed tables under `state_root`."""
 
-    def __init__(
-        self, spark: SparkSession, root: str, state_root: str, lateness: dt.timedelta = DEFAULT_LATENESS,
-        compact_every: int = 50,
-    ):
+    def __init__(self, spark: SparkSession, root: str, state_root: str, compact_every: int = 50):
         self.spark = spark
         self.root = root
         self.store = StateStore(spark, state_root)
-        self.lateness = lateness
         self.compact_every = compact_every
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        if self.store.consumed(batch_id):
+        store = self.store
+        if store.consumed(batch_id):
             return
-        self._step(batch, f"b{batch_id}", finish=False)
-
-    def finish(self) -> None:
-        """The log is complete: apply every pending event and commit."""
-        last = self.store.last()
-        if last is not None and last.batch == "final" and self.store.read("pending", schemas.CART_EVENTS).isEmpty():
-            return
-        self._step(None, "final", finish=True)
-
-    def _step(self, batch: DataFrame | None, label: str, finish: bool) -> None:
-        spark, store = self.spark, self.store
-        last = store.last()
-        pending = store.read("pending", schemas.CART_EVENTS, last)
-        open_carts = store.read("open", OPEN, last)
-        seen = store.read("progress", PROGRESS, last).first()
-        seen_max = seen["max_ts"] if seen else None
-        horizon_before = seen_max - self.lateness if seen_max else None
-
-        if batch is None:
-            arrived = spark.createDataFrame([], schemas.CART_EVENTS)
-        else:
-            arrived = carts.clean_events(batch.select(*EVENT_COLUMNS)).join(
-                pending.select("event_id"), "event_id", "left_anti"
-            )
         number, token = store.begin()
-        store.write(arrived, "arrived", number, token)
-        arrived = store.read_uncommitted("arrived", schemas.CART_EVENTS, number, token)
-
-        newest = arrived.agg(F.max("ts")).first()[0]
-        seen_now = max(t for t in (seen_max, newest) if t is not None) if (seen_max or newest) else None
-        if horizon_before is not None:
-            late = arrived.where(F.col("ts") < F.lit(horizon_before))
-            arrived = arrived.where(F.col("ts") >= F.lit(horizon_before))
-        else:
-            late = arrived.limit(0)
-        pool = pending.unionByName(arrived)
-        if finish or seen_now is None:
-            ready, keep = pool, pool.limit(0)
-        else:
-            # An event without a time sorts first in batch order, so it is applied at once.
-            is_ready = F.col("ts").isNull() | (F.col("ts") < F.lit(seen_now - self.lateness))
-            ready, keep = pool.where(is_ready), pool.where(~is_ready)
-
-        carried = open_carts.select(
-            F.lit(-1).cast("long").alias("event_id"), F.lit(dt.datetime(1970, 1, 1)).cast("timestamp").alias("ts"),
-            "user_id", F.lit("add").alias("kind"), "game_id",
+        seen, updates, bought = self._events(), self.updates(), self._bought()
+
+        def written(df: DataFrame, table: str, schema: T.StructType) -> DataFrame:
+            store.write(df, table, number, token)
+            return store.read_uncommitted(table, schema, number, token)
+
+        new = batch.select(*EVENT_COLUMNS).dropDuplicates(["event_id"]).join(seen.select("event_id"), "event_id", "left_anti")
+        arrived = written(new.select(*EVENT_COLUMNS), "events", schemas.CART_EVENTS)
+        users = arrived.select("user_id").distinct()
+        own = seen.join(users, "user_id", "left_semi").unionByName(arrived)
+        derived = carts.Carts(own, persist=True)
+        s = open_store(self.spark, self.root)
+        outcomes = carts.checkout_outcomes(derived.checkout_items(), s.games, s.purchases, few_items=True)
+        step = F.lit(number).cast("long").alias("step")
+        bought_now = written(outcomes.where("reason IS NULL").select(step, *schemas.PURCHASES.fieldNames()), "bought", BOUGHT)
+        totals = carts.cart_totals(carts.cart_lines(derived.open_items(), s.games))
+        changes = users.join(totals, "user_id", "left").select(
+            step, "user_id", *(F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in ("items", "total"))
         )
-        applied = carts.Carts(carried.unionByName(ready), clean=False, persist=True)
-        s = open_store(spark, self.root)
-        bought_so_far = store.read_log("bought", "bought_upto", schemas.PURCHASES)
-        owned = s.purchases.unionByName(bought_so_far)
-        outcomes = carts.checkout_outcomes(applied.checkout_items(), s.games, owned, few_items=True)
-        store.write(outcomes, "outcomes", number, token)
-        outcomes = store.read_uncommitted("outcomes", OUTCOMES, number, token)
-        bought = outcomes.where(F.col("reason").isNull()).select(*schemas.PURCHASES.fieldNames())
-        store.write(bought, "bought", number, token)
+        changes = written(changes, "updates", UPDATES)
+        derived.release()
         if number % self.compact_every == 0:
-            # Every so many steps, also keep everything bought so far in one folder.
-            store.write(bought_so_far.unionByName(bought).repartition("game_id"), "bought_upto", number, token)
-        store.write(applied.open_items(), "open", number, token)
-        applied.release()
-
-        tentative = carts.Carts(carried.unionByName(pool), clean=False)
-        totals = carts.cart_totals(carts.cart_lines(tentative.open_items(), s.games))
-        store.write(keep, "pending", number, token)
-        store.write(late, "late", number, token)
-        store.write(totals, "totals", number, token)
-        # The change log: every user with events in this step and their totals now (zero
-        # when the cart emptied), tagged with the step so consumers keep the latest.
-        touched = arrived.select("user_id").distinct()
-        updates = touched.join(totals, "user_id", "left").select(
-            F.lit(number).cast("long").alias("step"), "user_id",
-            F.coalesce("items", F.lit(0)).cast("long").alias("items"),
-            F.coalesce("total", F.lit(0)).cast("long").alias("total"),
-        )
-        store.write(updates, "updates", number, token)
-        store.write(spark.createDataFrame([(seen_now,)], PROGRESS), "progress", number, token)
-        store.commit(number, label, token)
+            every = updates.unionByName(changes)
+            store.write(seen.unionByName(arrived), "events_upto", number, token)
+            store.write(_latest(bought.unionByName(bought_now), every).select(*BOUGHT.fieldNames()), "bought_upto", number, token)
+            store.write(every, "updates_upto", number, token)
+        store.commit(number, f"b{batch_id}", token)
+
+    def _events(self) -> DataFrame:
+        return self.store.read_log("events", "events_upto", schemas.CART_EVENTS)
+
+    def _bought(self) -> DataFrame:
+        return self.store.read_log("bought", "bought_upto", BOUGHT)
 
     def bought(self) -> DataFrame:
-        return self.store.read_log("bought", "bought_upto", schemas.PURCHASES)
+        """Every purchase that the checkouts so far settle."""
+        return _latest(self._bought(), self.updates()).select(*schemas.PURCHASES.fieldNames())
 
     def totals(self) -> DataFrame:
-        return self.store.read("totals", TOTALS)
+        """Items and amount of every cart that is open now."""
+        return _latest(self.updates(), self.updates()).where("items > 0").select("user_id", "items", "total")
 
     def updates(self) -> DataFrame:
-        """Every emitted (step, user_id, items, total) change, oldest step first."""
+        """Every emitted (step, user_id, items, total) change."""
         return self.store.read_log("updates", "updates_upto", UPDATES)
 
 
 def run_cart_stream(
     spark: SparkSession, root: str, state_root: str, checkpoint: str,
-    max_files_per_trigger: int | None = None, finish: bool = True, lateness: dt.timedelta = DEFAULT_LATENESS,
+    max_files_per_trigger: int | None = None,
 ) -> CartStreamProcessor:
-    """Read the click log under `root` as a stream until it is exhausted, then (by default)
-    flush the pending events. Rerunning with the same state and checkpoint resumes."""
-    processor = CartStreamProcessor(spark, root, state_root, lateness)
+    """Read the click log under `root` as a stream until it is exhausted. Rerunning
+    with the same state and checkpoint resumes."""
+    processor = CartStreamProcessor(spark, root, state_root)
     events = stream_table(spark, root, "cart_events", schemas.CART_EVENTS, max_files_per_trigger)
     query = (
         events.writeStream.foreachBatch(processor)
@@ -177,8 +116,6 @@ def run_cart_stream(
         .start()
     )
     query.awaitTermination()
-    if finish:
-        processor.finish()
     return processor
 
 

@@ -21,7 +21,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-_COMMIT = re.compile(r"_commit-(\d{9})-(b\d+|final)-([0-9a-f]{12})$")
+_COMMIT = re.compile(r"_commit-(\d{9,})-(b\d+|final)-([0-9a-f]{12})$")
 
 
 @dataclass(frozen=True)

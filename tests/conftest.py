@@ -34,6 +34,7 @@ def spark():
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.adaptive.enabled", "true")
+        .config("spark.sql.warehouse.dir", tempfile.mkdtemp(prefix="ludex-test-warehouse-"))
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("ERROR")

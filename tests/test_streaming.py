@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import tempfile
 import time
@@ -61,17 +62,16 @@ def test_cart_stream_equals_batch_across_batches_and_a_restart(spark):
     state, checkpoint = f"{work}/state", f"{work}/checkpoint"
 
     arrive(root, "cart_events", files[:2])
-    first = run_cart_stream(spark, root, state, checkpoint, max_files_per_trigger=1, finish=False)
+    first = run_cart_stream(spark, root, state, checkpoint, max_files_per_trigger=1)
     assert len(first.store.steps()) == 2
 
     arrive(root, "cart_events", files[2:])
-    processor = run_cart_stream(spark, root, state, checkpoint, max_files_per_trigger=1, finish=True)
-    assert [s.batch for s in processor.store.steps()] == ["b0", "b1", "b2", "b3", "final"]
+    processor = run_cart_stream(spark, root, state, checkpoint, max_files_per_trigger=1)
+    assert [s.batch for s in processor.store.steps()] == ["b0", "b1", "b2", "b3"]
 
     expected_bought, expected_totals = batch_settlement(spark, root)
     assert sorted(map(tuple, processor.bought().collect())) == expected_bought
     assert sorted(map(tuple, processor.totals().collect())) == expected_totals
-    assert processor.store.read("late", schemas.CART_EVENTS).count() == 0
 
     # The latest emitted change per user agrees with the final totals.
     latest = {}
@@ -82,10 +82,28 @@ def test_cart_stream_equals_batch_across_batches_and_a_restart(spark):
     assert {u: v[1:] for u, v in latest.items() if v[1] > 0} == {u: v for u, v in final.items() if u in latest}
 
     # Running again over the same log and state adds nothing.
-    again = run_cart_stream(spark, root, state, checkpoint, max_files_per_trigger=1, finish=True)
+    again = run_cart_stream(spark, root, state, checkpoint, max_files_per_trigger=1)
     assert sorted(map(tuple, again.bought().collect())) == expected_bought
 
 
+def test_late_and_repeated_events_after_a_finished_run(spark):
+    """The first run ends before a four days late add, an hour late one and a repeat arrive."""
+    root, _ = split_store("cart_events", 1)
+    store = load_store(spark, store_root("sf0.001"))
+    owned = {(r.user_id, r.game_id) for r in store.purchases.collect()}
+    user = store.users.first().user_id
+    games = [r.game_id for r in store.games.orderBy("game_id").collect() if (user, r.game_id) not in owned][:3]
+    at = dt.datetime(2025, 2, 10, tzinfo=dt.UTC)
+    rows = [(1, at, user, "add", games[0]), (2, at + dt.timedelta(hours=2), user, "checkout", None)]
+    late = [(3, at - dt.timedelta(days=4), user, "add", games[1]), (4, at + dt.timedelta(hours=1), user, "add", games[2]), rows[0]]
+    work = tempfile.mkdtemp(prefix="ludex-stream-late-")
+    for part in (rows, late):
+        spark.createDataFrame(part, schemas.CART_EVENTS).coalesce(1).write.mode("append").parquet(table_path(root, "cart_events"))
+        processor = run_cart_stream(spark, root, f"{work}/state", f"{work}/checkpoint")
+    assert {r.game_id for r in processor.bought().collect()} == set(games)
+    assert processor.totals().count() == 0
+
+
 def test_compaction_keeps_the_bought_log_whole(spark):
     root, files = split_store("cart_events", 5)
     arrive(root, "cart_events", files)
@@ -94,7 +112,6 @@ def test_compaction_keeps_the_bought_log_whole(spark):
     events = stream_table(spark, root, "cart_events", schemas.CART_EVENTS, 1)
     query = events.writeStream.foreachBatch(processor).option("checkpointLocation", f"{work}/checkpoint")
     query.trigger(availableNow=True).start().awaitTermination()
-    processor.finish()
     expected_bought, _ = batch_settlement(spark, root)
     assert sorted(map(tuple, processor.bought().collect())) == expected_bought
 
