@@ -57,8 +57,8 @@ def train(docs: DataFrame, text_col: str = "text", label_col: str = "lang", epoc
 
     Texts are chosen by a hash, so the sample is the same in every run. Each step takes a random
     passage of one text, so that short texts are learned as well. A tenth of the sample is held
-    back: it sets the sharpness of the softmax, and the least score of an accepted text such
-    that one in a thousand of its right answers would be rejected.
+    back: it sets the sharpness of the softmax and the least score of an accepted text, half of
+    what all but one in a thousand of its right answers reach, so texts in two languages stay.
     """
     labelled = docs.where(F.col(text_col).isNotNull() & F.col(label_col).isNotNull() & (F.length(text_col) <= SAMPLE_CHARACTERS))
     total = docs.where(F.col(label_col).isNotNull()).count()
@@ -103,7 +103,7 @@ def train(docs: DataFrame, text_col: str = "text", label_col: str = "lang", epoc
     sharpness = min((0.25, 0.5, 1.0, 2.0, 4.0), key=loss)
     found = _softmax(logits * sharpness)
     sure = found.max(1)[found.argmax(1) == right]
-    return LanguageModel(languages, scores, sharpness, float(np.quantile(sure, 0.001)) * 0.9 if len(sure) else 0.0)
+    return LanguageModel(languages, scores, sharpness, float(np.quantile(sure, 0.001)) / 2 if len(sure) else 0.0)
 
 
 def _predictor(model: LanguageModel):
