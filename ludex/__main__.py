@@ -1,19 +1,22 @@
 """Run one named job over a store folder and write its result as Parquet.
 
-    python -m ludex <job> <store root> <output folder> [--checkpoint-dir DIR] [--master URL]
+    python -m ludex <job> <store root> <output folder> [--set NAME=VALUE ...] [--published]
+                    [--checkpoint-dir DIR] [--master URL]
 
-Jobs are the functions of (spark, root) in ludex.plans and ludex.streaming; `--list`
-prints their names.
+Jobs are the functions of (spark, root) in ludex.plans and ludex.streaming; `--list` prints
+their names and parameters. `--published` shows pages and reports with everything that earlier
+jobs have published.
 """
 
 from __future__ import annotations
 
 import argparse
+import ast
 import inspect
 import sys
 
 from ludex.plans import checkout, forms, insights, maintenance, quality, reporting, storefront
-from ludex.session import build_session
+from ludex.session import PUBLISHED_CONF, build_session
 from ludex.streaming import carts as stream_carts
 from ludex.streaming import forms as stream_forms
 
@@ -30,6 +33,18 @@ def jobs() -> dict[str, object]:
     return found
 
 
+def settings(job: object, given: list[str]) -> dict[str, object]:
+    """The job's parameters from NAME=VALUE texts; a value for text stays as typed, others are
+    written as in Python: 5, (2010, 2015), ("action", "fps") or None."""
+    known = {name: str(p.annotation) for name, p in list(inspect.signature(job).parameters.items())[2:]}
+    found = {}
+    for name, _, value in (text.partition("=") for text in given):
+        if name not in known:
+            raise ValueError(f"{job.__name__} has no parameter {name}; it has {', '.join(known) or 'none'}")
+        found[name] = value if known[name].startswith("str") and value != "None" else ast.literal_eval(value)
+    return found
+
+
 def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="ludex", description=__doc__.splitlines()[0])
     parser.add_argument("job", nargs="?")
@@ -37,18 +52,25 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("output", nargs="?")
     parser.add_argument("--checkpoint-dir")
     parser.add_argument("--master")
+    parser.add_argument("--set", action="append", default=[], metavar="NAME=VALUE", dest="given")
+    parser.add_argument("--published", action="store_true")
     parser.add_argument("--list", action="store_true")
     args = parser.parse_args(argv)
     available = jobs()
     if args.list or not args.job:
-        print("\n".join(sorted(available)))
+        for name, job in sorted(available.items()):
+            print(name, *list(inspect.signature(job).parameters)[2:])
         return 0
     if args.job not in available or not args.root or not args.output:
         parser.error("give a known job, a store root and an output folder")
-    spark = build_session(args.master)
+    try:
+        parameters = settings(available[args.job], args.given)
+    except (ValueError, SyntaxError) as problem:
+        parser.error(str(problem))
+    spark = build_session(args.master, **{PUBLISHED_CONF: str(args.published).lower()})
     if args.checkpoint_dir:
         spark.sparkContext.setCheckpointDir(args.checkpoint_dir)
-    available[args.job](spark, args.root).write.mode("errorifexists").parquet(args.output)
+    available[args.job](spark, args.root, **parameters).write.mode("errorifexists").parquet(args.output)
     return 0
 
 

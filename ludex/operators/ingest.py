@@ -5,7 +5,8 @@ post). `conform` parses and checks every post and names its first problem. Each
 operator then applies a batch of its posts to one store table, as the store's forms would
 have one post at a time in seq order, and returns:
   * `results`: one row per post with status 'accepted' or 'rejected' and a reason,
-  * `table`:   the next version of the store table.
+  * `table`:   the next version of the store table,
+  * `added` and `changed`: the rows in which it differs from the table before.
 
 Sequential "first come wins" rules become set operations: the earliest post per key wins,
 found with a grouped min(seq) joined back on (key, seq) so that a key posted a million times
@@ -84,6 +85,8 @@ class Applied:
 
     results: DataFrame
     table: DataFrame
+    added: DataFrame | None = None
+    changed: DataFrame | None = None
 
 
 def route_batch(posts: DataFrame, route: str) -> DataFrame:
@@ -149,7 +152,7 @@ def register_users(users: DataFrame, posts: DataFrame) -> Applied:
         is_gamer.alias("is_gamer"), (~is_gamer).alias("is_developer"), F.lit(False).alias("is_manager"),
     )
     results = _results(batch.drop("email", "user_id"), winners.select("seq", "user_id"), "email_taken", "user_id")
-    return Applied(results, users.unionByName(new_rows))
+    return Applied(results, users.unionByName(new_rows), new_rows)
 
 
 def publish_games(games: DataFrame, posts: DataFrame) -> Applied:
@@ -161,7 +164,7 @@ def publish_games(games: DataFrame, posts: DataFrame) -> Applied:
         F.col("user_id").alias("developer_id"), F.col("p_date").alias("publish_date"),
     )
     results = _results(batch.drop("name", "game_id"), winners.select("seq", "game_id"), "name_taken", "game_id")
-    return Applied(results, games.unionByName(new_rows))
+    return Applied(results, games.unionByName(new_rows), new_rows)
 
 
 def add_reviews(reviews: DataFrame, posts: DataFrame) -> Applied:
@@ -172,7 +175,7 @@ def add_reviews(reviews: DataFrame, posts: DataFrame) -> Applied:
         "review_id", F.col("p_rating").alias("rating"), _field("comment").alias("comment"), "user_id", "game_id"
     )
     results = _results(batch, winners.select("seq", "review_id"), None, "review_id")
-    return Applied(results, reviews.unionByName(new_rows))
+    return Applied(results, reviews.unionByName(new_rows), new_rows)
 
 
 def tag_genres(genres: DataFrame, posts: DataFrame) -> Applied:
@@ -181,7 +184,7 @@ def tag_genres(genres: DataFrame, posts: DataFrame) -> Applied:
     winners = _first_free(batch, genres, ["genre", "game_id"])
     new_rows = winners.select("genre", "game_id")
     results = _results(batch, winners.select("seq"), "duplicate_tag")
-    return Applied(results, genres.unionByName(new_rows))
+    return Applied(results, genres.unionByName(new_rows), new_rows)
 
 
 def add_cards(cards: DataFrame, posts: DataFrame) -> Applied:
@@ -192,7 +195,7 @@ def add_cards(cards: DataFrame, posts: DataFrame) -> Applied:
         "card_id", _field("exp").alias("exp_date"), _field("name").alias("name"), "user_id"
     )
     results = _results(batch, winners.select("seq"), "card_exists", "card_id")
-    return Applied(results, cards.unionByName(new_rows))
+    return Applied(results, cards.unionByName(new_rows), new_rows)
 
 
 def _accept_two_keys(candidates: DataFrame) -> DataFrame:
@@ -255,17 +258,14 @@ def add_bank_accounts(accounts: DataFrame, posts: DataFrame) -> Applied:
     )
     last_default = new_rows.where("is_default").groupBy("user_id").agg(F.max("seq").alias("_default_seq"))
     combined = accounts.withColumn("seq", F.lit(None).cast("bigint")).unionByName(new_rows)
-    table = (
-        combined.join(last_default, "user_id", "left")
-        .withColumn(
-            "is_default",
-            F.when(F.col("_default_seq").isNull(), F.col("is_default")).otherwise(
-                F.coalesce(F.col("seq") == F.col("_default_seq"), F.lit(False))
-            ),
-        )
-        .select(*accounts.columns)
+    settled = combined.join(last_default, "user_id", "left").withColumn(
+        "is_default",
+        F.when(F.col("_default_seq").isNull(), F.col("is_default")).otherwise(
+            F.coalesce(F.col("seq") == F.col("_default_seq"), F.lit(False))
+        ),
     )
-    return Applied(results, table)
+    changed = settled.where(F.col("seq").isNotNull() | F.col("_default_seq").isNotNull())
+    return Applied(results, settled.select(*accounts.columns), changed=changed.select(*accounts.columns))
 
 
 def update_emails(users: DataFrame, posts: DataFrame) -> Applied:
@@ -303,7 +303,8 @@ def update_emails(users: DataFrame, posts: DataFrame) -> Applied:
         .withColumn("email", F.coalesce(F.col("_new_email"), F.col("email")))
         .select(*users.columns)
     )
-    return Applied(results, table)
+    changed = users.drop("email").join(changes.withColumnRenamed("_new_email", "email"), "user_id")
+    return Applied(results, table, changed=changed.select(*users.columns))
 
 
 def discount_changes(games: DataFrame, posts: DataFrame) -> DataFrame:

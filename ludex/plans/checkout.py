@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ludex.operators import carts
-from ludex.plans.common import open_store, store_warehouse
-from ludex.sources.snapshots import current_version, write_and_reload, write_snapshot
+from ludex.plans.common import given_store, open_store, store_warehouse
+from ludex.sources.published import publish_rows
+from ludex.sources.snapshots import write_and_reload, write_snapshot
 from ludex.sources.store import Store
 
 
@@ -35,7 +36,7 @@ def cart_checkouts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def checkout_rejections(spark: SparkSession, root: str) -> DataFrame:
-    s = open_store(spark, root)
+    s = given_store(spark, root)
     _, rejected = carts.settle(_carts(s).checkout_items(), s.games, s.purchases)
     return rejected
 
@@ -54,33 +55,14 @@ def cart_event_quality(spark: SparkSession, root: str) -> DataFrame:
     return report
 
 
-def _settle(spark: SparkSession, root: str) -> tuple[Store, DataFrame, DataFrame]:
-    s = open_store(spark, root)
-    bought, _ = carts.settle(_carts(s).checkout_items(), s.games, s.purchases)
-    return s, bought, s.purchases
-
-
-def _append_purchases(spark: SparkSession, root: str, purchases: DataFrame, bought: DataFrame) -> DataFrame:
-    """Publish purchases plus the bought rows as the next snapshot, keeping (game, user)
-    unique against the current snapshot too, so replaying a log adds nothing."""
-    warehouse = store_warehouse(spark, root)
-    current = current_version(spark, warehouse, "purchases")
-    base = spark.read.schema(purchases.schema).parquet(current[1]) if current else purchases
-    new_rows = bought.join(base.select("game_id", "user_id"), ["game_id", "user_id"], "left_anti")
-    return write_and_reload(base.unionByName(new_rows.select(*base.columns)), warehouse, "purchases")
-
-
 def settle_checkouts(spark: SparkSession, root: str) -> DataFrame:
-    """Purchases bought by the log's checkouts; appended to the purchases snapshot."""
-    _, bought, purchases = _settle(spark, root)
-    bought = write_and_reload(bought, store_warehouse(spark, root), "settled_checkouts")
-    _append_purchases(spark, root, purchases, bought)
-    return bought
+    """Purchases bought by the log's checkouts, published as additions to the purchases table."""
+    s = given_store(spark, root)
+    bought, _ = carts.settle(_carts(s).checkout_items(), s.games, s.purchases)
+    return publish_rows(bought, store_warehouse(spark, root), "purchases", "added")
 
 
 def record_purchases(spark: SparkSession, root: str) -> DataFrame:
-    """The purchase table after recording every settled checkout of the log, published as
-    the next purchases snapshot."""
-    _, bought, purchases = _settle(spark, root)
-    recorded = purchases.unionByName(bought.select(*purchases.columns))
-    return write_and_reload(recorded, store_warehouse(spark, root), "purchases")
+    """The purchase table after recording every settled checkout of the log, as published."""
+    bought = settle_checkouts(spark, root)
+    return given_store(spark, root).purchases.unionByName(bought)

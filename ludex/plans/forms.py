@@ -1,24 +1,23 @@
-"""Form-log ingestion jobs: check posts, apply each route to its table, publish the next
-snapshot of that table and quarantine the refused posts with their reasons.
+"""Form-log ingestion jobs: check posts, apply each route to its table, publish the rows that
+it adds or changes and quarantine the refused posts with their reasons.
 
-Every job reads the tables it changes from the store folder, so it gives the same result
-however often it is rerun; each run publishes a new snapshot version.
+Every job judges posts by the tables as given, so it gives the same result however often it is
+rerun. Rules that hold across routes, such as an email that is free for a signup and for a change
+of address, need the whole log in order: see ludex.streaming.forms.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ludex.operators import ingest, reports
-from ludex.plans.common import open_store, store_warehouse
+from ludex.plans.common import given_store, store_warehouse
 from ludex.plans.reporting import END, START
-from ludex.sources import schemas
-from ludex.sources.snapshots import current_version, read_current, write_and_reload, write_snapshot
-from ludex.sources.store import Store
+from ludex.sources.published import publish_rows
+from ludex.sources.snapshots import write_and_reload, write_snapshot
 
 # Which table each route changes, and the operator that applies a batch of its posts.
 ROUTE_TABLES: dict[str, tuple[str, Callable[[DataFrame, DataFrame], ingest.Applied]]] = {
@@ -37,7 +36,7 @@ ROUTE_ORDER = ["signup", "security", "upload", "update_discount", "add_review",
 
 def conform_form_posts(spark: SparkSession, root: str) -> DataFrame:
     """Every distinct post with ok and the name of its first problem."""
-    return ingest.conform(open_store(spark, root).form_posts).select("seq", "route", "ok", "reason")
+    return ingest.conform(given_store(spark, root).form_posts).select("seq", "route", "ok", "reason")
 
 
 def quarantine(posts: DataFrame, results: DataFrame) -> DataFrame:
@@ -47,12 +46,14 @@ def quarantine(posts: DataFrame, results: DataFrame) -> DataFrame:
 
 
 def _apply_route(spark: SparkSession, root: str, route: str) -> DataFrame:
-    s = open_store(spark, root)
+    s = given_store(spark, root)
     table, operator = ROUTE_TABLES[route]
     applied = operator(s.table(table), s.form_posts)
     warehouse = store_warehouse(spark, root)
     results = write_and_reload(applied.results, warehouse, f"{route}_results")
-    write_snapshot(applied.table, warehouse, table)
+    for kind, rows in (("added", applied.added), ("changed", applied.changed)):
+        if rows is not None:
+            publish_rows(rows, warehouse, table, kind)
     write_snapshot(quarantine(s.form_posts, results), warehouse, f"{route}_quarantine")
     return results
 
@@ -87,21 +88,27 @@ def update_emails(spark: SparkSession, root: str) -> DataFrame:
 
 def update_discounts(spark: SparkSession, root: str) -> DataFrame:
     """Old and new discount of each game changed by the discount posts (last post wins)."""
-    s = open_store(spark, root)
-    changes, games = ingest.update_discounts(s.games, s.form_posts)
+    s = given_store(spark, root)
     warehouse = store_warehouse(spark, root)
-    write_snapshot(games, warehouse, "games")
-    return write_and_reload(changes, warehouse, "discount_changes")
+    changes = write_and_reload(ingest.discount_changes(s.games, s.form_posts), warehouse, "discount_changes")
+    _publish_discounts(s.games, changes, warehouse)
+    return changes
+
+
+def _publish_discounts(games: DataFrame, changes: DataFrame, warehouse: str) -> DataFrame:
+    """Publish the changed games; returns them."""
+    changed = games.drop("discount").join(changes.select("game_id", F.col("new_discount").alias("discount")), "game_id")
+    return publish_rows(changed, warehouse, "games", "changed")
 
 
 def sales_report_after_discount_updates(
     spark: SparkSession, root: str, start: str | None = START, end: str | None = END
 ) -> DataFrame:
-    """Apply the discount posts, publish the games snapshot, then rerun the per-game sales
-    report on it: past sales are restated at the new discounts."""
-    s = open_store(spark, root)
-    _, games = ingest.update_discounts(s.games, s.form_posts)
-    updated = write_and_reload(games, store_warehouse(spark, root), "games")
+    """Apply the discount posts, publish the changed games, then rerun the per-game sales
+    report with them: past sales are restated at the new discounts."""
+    s = given_store(spark, root)
+    changed = _publish_discounts(s.games, ingest.discount_changes(s.games, s.form_posts), store_warehouse(spark, root))
+    updated = s.games.join(changed.select("game_id"), "game_id", "left_anti").unionByName(changed)
     return reports.sales_report(s.replace(games=updated), start, end, "income")
 
 
@@ -127,43 +134,6 @@ def unrouted_results(posts: DataFrame) -> DataFrame:
     )
 
 
-def ingest_form_posts(spark: SparkSession, root: str, run: str = "log") -> DataFrame:
-    """Apply the whole form log to the store, route by route in ROUTE_ORDER.
-
-    Each step reads the tables published by the steps before it, publishes its table, its
-    results and its quarantine under the run's folder, and is skipped when a rerun finds
-    its results already published, so a crashed run resumes where it stopped. Returns one
-    row per post: seq, route, status, reason.
-    """
-    base = store_warehouse(spark, root)
-    run_dir = f"{base}/ingest-{run}"
-    s = open_store(spark, root)
-    outputs = []
-    for route in ROUTE_ORDER:
-        table = route_table(route)
-        if current_version(spark, run_dir, f"{route}_results") is None:
-            next_table, results = apply_route(_run_table(spark, run_dir, s, table), s.form_posts, route)
-            write_snapshot(next_table, run_dir, table)
-            results = write_and_reload(results, run_dir, f"{route}_results")
-            write_snapshot(quarantine(s.form_posts, results), run_dir, f"{route}_quarantine")
-        outputs.append(read_current(spark, run_dir, f"{route}_results").withColumn("route", F.lit(route)))
-    if current_version(spark, run_dir, "unrouted_results") is None:
-        unrouted = write_and_reload(unrouted_results(s.form_posts), run_dir, "unrouted_results")
-        write_snapshot(quarantine(s.form_posts, unrouted), run_dir, "unrouted_quarantine")
-    outputs.append(read_current(spark, run_dir, "unrouted_results"))
-    for table in schemas.STORE_TABLES:
-        if current_version(spark, run_dir, table) is not None:
-            write_snapshot(read_current(spark, run_dir, table, schemas.STORE_TABLES[table]), base, table)
-    return reduce(DataFrame.unionByName, outputs).select("seq", "route", "status", "reason")
-
-
-def _run_table(spark: SparkSession, run_dir: str, s: Store, table: str) -> DataFrame:
-    """The table as the run's earlier steps left it, or as given."""
-    if current_version(spark, run_dir, table) is None:
-        return s.table(table)
-    return read_current(spark, run_dir, table, schemas.STORE_TABLES[table])
-
-
 def _discount_results(batch: DataFrame, changes: DataFrame) -> DataFrame:
     """Per discount post: accepted when it is its game's winning post for a known game."""
     winners = (

@@ -7,23 +7,25 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ludex.plans.common import open_store, store_warehouse
+from ludex.plans.common import given_store, store_warehouse
 from ludex.sources import schemas
-from ludex.sources.snapshots import current_version, read_current, write_snapshot
+from ludex.sources.published import published_store
+from ludex.sources.snapshots import write_snapshot
 from ludex.sources.store import Store, load_store
 
 # The account every new store starts with: a manager who can read the reports.
-SEED_MANAGER = {"user_id": 1, "name": "manager", "email": "m@gmail.com"}
+SEED_MANAGER = {"user_id": 1, "name": "manager", "email": "manager@example.com"}
 
 
 def write_store_snapshot(spark: SparkSession, root: str) -> DataFrame:
     """Publish each of the seven store tables as a new snapshot and count what was written.
 
     Each table goes to a fresh folder and is switched to atomically (see sources.snapshots);
-    the counts are read back from the published folders.
+    the counts are read back from the published folders. These copies have a folder of their
+    own, apart from the changes that other jobs publish.
     """
-    s = open_store(spark, root)
-    warehouse = store_warehouse(spark, root)
+    s = given_store(spark, root)
+    warehouse = f"{store_warehouse(spark, root)}/copies"
     counts = []
     for table, schema in schemas.STORE_TABLES.items():
         _, folder = write_snapshot(s.table(table), warehouse, table)
@@ -42,12 +44,5 @@ def init_store(spark: SparkSession, warehouse: str, manager: dict | None = None)
 
 
 def load_published_store(spark: SparkSession, warehouse: str, root: str) -> Store:
-    """The store as published under `warehouse`, falling back to `root` for tables that
-    have no published snapshot yet (and for the two raw feeds)."""
-    given = load_store(spark, root)
-    tables = {
-        name: read_current(spark, warehouse, name, schema)
-        for name, schema in schemas.STORE_TABLES.items()
-        if current_version(spark, warehouse, name) is not None
-    }
-    return given.replace(**tables)
+    """The store at `root` with everything published for it under `warehouse`."""
+    return published_store(spark, warehouse, load_store(spark, root))

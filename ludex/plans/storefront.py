@@ -102,24 +102,24 @@ def browse_search(
     return page.select(*cat.CATALOG_COLUMNS, *DECORATED)
 
 
-def game_detail(spark: SparkSession, root: str) -> DataFrame:
-    return views.game_detail(open_store(spark, root))
+def game_detail(spark: SparkSession, root: str, game_id: int | None = None) -> DataFrame:
+    return views.game_detail(open_store(spark, root), game_id)
 
 
 def game_reviews(spark: SparkSession, root: str) -> DataFrame:
     return views.game_reviews(open_store(spark, root))
 
 
-def gamer_library(spark: SparkSession, root: str) -> DataFrame:
-    return views.library(open_store(spark, root))
+def gamer_library(spark: SparkSession, root: str, user_id: int | None = None) -> DataFrame:
+    return views.library(open_store(spark, root), user_id)
 
 
-def developer_dashboard(spark: SparkSession, root: str) -> DataFrame:
-    return views.developer_dashboard(open_store(spark, root))
+def developer_dashboard(spark: SparkSession, root: str, developer_id: int | None = None) -> DataFrame:
+    return views.developer_dashboard(open_store(spark, root), developer_id=developer_id)
 
 
-def developer_dashboard_compat(spark: SparkSession, root: str) -> DataFrame:
-    return views.developer_dashboard(open_store(spark, root), compat=True)
+def developer_dashboard_compat(spark: SparkSession, root: str, developer_id: int | None = None) -> DataFrame:
+    return views.developer_dashboard(open_store(spark, root), compat=True, developer_id=developer_id)
 
 
 def masked_cards(spark: SparkSession, root: str) -> DataFrame:

@@ -19,6 +19,7 @@ RECOMMENDED_CONF = {
 }
 
 WAREHOUSE_CONF = "spark.ludex.warehouse"
+PUBLISHED_CONF = "spark.ludex.published"
 
 
 def build_session(master: str | None = None, app_name: str = "ludex", **conf: str) -> SparkSession:

@@ -21,10 +21,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ludex.operators import carts
-from ludex.plans.common import open_store, store_warehouse
+from ludex.plans.common import given_store, store_warehouse
 from ludex.sources import schemas
 from ludex.sources.feeds import stream_table
-from ludex.sources.snapshots import write_snapshot
+from ludex.sources.published import publish_rows
 from ludex.streaming.state import StateStore
 
 STEP = T.StructField("step", T.LongType())
@@ -65,7 +65,7 @@ class CartStreamProcessor:
         users = arrived.select("user_id").distinct()
         own = seen.join(users, "user_id", "left_semi").unionByName(arrived)
         derived = carts.Carts(own, persist=True)
-        s = open_store(self.spark, self.root)
+        s = given_store(self.spark, self.root)
         outcomes = carts.checkout_outcomes(derived.checkout_items(), s.games, s.purchases, few_items=True)
         step = F.lit(number).cast("long").alias("step")
         bought_now = written(outcomes.where("reason IS NULL").select(step, *schemas.PURCHASES.fieldNames()), "bought", BOUGHT)
@@ -125,14 +125,11 @@ def _paths(spark: SparkSession, root: str, name: str) -> tuple[str, str]:
 
 
 def stream_checkouts(spark: SparkSession, root: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Settle checkouts from the click log read as a stream; publishes purchases plus the
-    bought rows as a snapshot and returns the bought rows."""
+    """Settle checkouts from the click log read as a stream; publishes the bought rows as
+    additions to the purchases table and returns them."""
     state, checkpoint = _paths(spark, root, "stream-checkouts")
     processor = run_cart_stream(spark, root, state, checkpoint, max_files_per_trigger)
-    bought = processor.bought()
-    s = open_store(spark, root)
-    write_snapshot(s.purchases.unionByName(bought), store_warehouse(spark, root), "purchases")
-    return bought
+    return publish_rows(processor.bought(), store_warehouse(spark, root), "purchases", "added")
 
 
 def stream_cart_totals(spark: SparkSession, root: str, max_files_per_trigger: int | None = None) -> DataFrame:

@@ -17,10 +17,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ludex.plans.common import open_store, store_warehouse
+from ludex.plans.common import given_store, store_warehouse
 from ludex.plans.forms import ROUTE_ORDER, apply_route, quarantine, route_table, unrouted_results
 from ludex.sources import schemas
 from ludex.sources.feeds import stream_table
+from ludex.sources.published import KEYS, publish_rows
 from ludex.streaming.state import StateStore
 
 RESULTS = T.StructType(
@@ -42,17 +43,20 @@ class FormStreamProcessor:
         self.store = StateStore(spark, state_root)
         self.compact_every = compact_every
 
-    def _table(self, name: str) -> DataFrame:
+    def table(self, name: str) -> DataFrame:
         """The table as the last committed step left it, or as given."""
         for step in reversed(self.store.steps()):
             folder = self.store.folder(name, step.number, step.token)
             if _exists(self.spark, folder):
                 return self.spark.read.schema(schemas.STORE_TABLES[name]).parquet(folder)
-        return open_store(self.spark, self.root).table(name)
+        return given_store(self.spark, self.root).table(name)
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        if self.store.consumed(batch_id):
-            return
+        if not self.store.consumed(batch_id):
+            self.apply(batch, f"b{batch_id}")
+
+    def apply(self, batch: DataFrame, label: str) -> None:
+        """Apply the posts that no committed step has applied, as one step with the given label."""
         store = self.store
         number, token = store.begin()
         so_far = self.results()
@@ -63,6 +67,8 @@ class FormStreamProcessor:
         posts = batch.dropDuplicates(["seq"]).join(applied, "seq", "left_anti")
         store.write(posts, "arrived", number, token)
         posts = store.read_uncommitted("arrived", schemas.FORM_POSTS, number, token)
+        if label == "final" and posts.isEmpty():
+            return
         # Only routes with posts in this batch change their tables; the rest are not rewritten.
         present = {r.route for r in posts.where(F.col("route").isin(*ROUTE_ORDER)).select("route").distinct().collect()}
         tables: dict[str, DataFrame] = {}
@@ -71,7 +77,7 @@ class FormStreamProcessor:
             if route not in present:
                 continue
             name = route_table(route)
-            current = tables.get(name) or self._table(name)
+            current = tables.get(name) or self.table(name)
             tables[name], results = apply_route(current, posts, route)
             outputs.append(results.withColumn("route", F.lit(route)))
         results = reduce(DataFrame.unionByName, outputs).select(*RESULTS.fieldNames())
@@ -83,7 +89,7 @@ class FormStreamProcessor:
         store.write(quarantine(posts, results), "quarantine", number, token)
         for name, table in tables.items():
             store.write(table, name, number, token)
-        store.commit(number, f"b{batch_id}", token)
+        store.commit(number, label, token)
 
     def results(self) -> DataFrame:
         return self.store.read_log("results", "results_upto", RESULTS)
@@ -115,3 +121,24 @@ def stream_form_ingest(spark: SparkSession, root: str, max_files_per_trigger: in
     base = f"{store_warehouse(spark, root)}/stream-forms"
     processor = run_form_stream(spark, root, f"{base}/state", f"{base}/checkpoint", max_files_per_trigger)
     return processor.results()
+
+
+def ingest_form_posts(spark: SparkSession, root: str) -> DataFrame:
+    """Apply the whole form log to the store, route by route: accounts first, so that later posts
+    can refer to them, and games before the discounts that change them.
+
+    Each route is one committed step that publishes its table, results and quarantine together.
+    A run after a crash goes on with the posts that no step has applied, and so does a run after
+    more posts have arrived. Returns one row for each post: seq, route, status, reason.
+    """
+    warehouse = store_warehouse(spark, root)
+    processor = FormStreamProcessor(spark, root, f"{warehouse}/ingest-log")
+    s = given_store(spark, root)
+    routed = F.coalesce(F.col("route").isin(*ROUTE_ORDER), F.lit(False))
+    for chosen in (*(F.col("route") == route for route in ROUTE_ORDER), ~routed):
+        processor.apply(s.form_posts.where(chosen), "final")
+    for name in sorted({route_table(route) for route in ROUTE_ORDER}):
+        table, key = processor.table(name), KEYS[name]
+        differing = table.subtract(s.table(name)).select(*key)
+        publish_rows(table.join(differing, key, "left_semi"), warehouse, name, "ingested")
+    return processor.results()

@@ -49,7 +49,7 @@ def test_init_store_seeds_one_manager(spark):
     warehouse = tempfile.mkdtemp(prefix="ludex-new-store-")
     init_store(spark, warehouse)
     s = load_published_store(spark, warehouse, store_root("sf0.001"))
-    assert [tuple(r) for r in s.users.collect()] == [(1, "manager", "m@gmail.com", False, False, True)]
+    assert [tuple(r) for r in s.users.collect()] == [(1, "manager", "manager@example.com", False, False, True)]
     for name in schemas.STORE_TABLES:
         if name != "users":
             assert s.table(name).count() == 0

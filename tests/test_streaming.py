@@ -10,12 +10,11 @@ import time
 import pyarrow.parquet as pq
 
 from ludex.operators import carts
-from ludex.plans import forms
 from ludex.sources import schemas
 from ludex.sources.store import load_store, table_path
 from ludex.sources.feeds import stream_table
 from ludex.streaming.carts import CartStreamProcessor, run_cart_stream
-from ludex.streaming.forms import run_form_stream
+from ludex.streaming.forms import ingest_form_posts, run_form_stream
 from ludex.streaming.state import StateStore
 from tests.conftest import store_root
 
@@ -135,7 +134,7 @@ def test_form_stream_equals_whole_log_ingestion(spark):
     work = tempfile.mkdtemp(prefix="ludex-form-work-")
     processor = run_form_stream(spark, root, f"{work}/state", f"{work}/checkpoint", max_files_per_trigger=3)
     streamed = sorted(map(tuple, processor.results().collect()))
-    assert streamed == sorted(map(tuple, forms.ingest_form_posts(spark, root).collect()))
+    assert streamed == sorted(map(tuple, ingest_form_posts(spark, root).collect()))
 
 
 def test_form_stream_applies_each_post_once_across_a_restart(spark):
