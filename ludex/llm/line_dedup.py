@@ -62,16 +62,17 @@ def drop_common_lines(
 
     Lines end at a line feed. Blank lines have no key and always stay, as does a null text,
     which counts as one empty line. All columns are kept; n_lines (before dropping) and
-    n_dropped are added, in place of input columns of these names. Repeated rows are cleaned
-    alike and count as one document.
+    n_dropped are added, in place of input columns of these names. Rows that repeat an id are
+    cleaned alike and count as one document. Rows without an id are not counted and keep their
+    lines.
     """
-    lines = saved(
-        docs.select(F.col(id_col).cast("string").alias("id"), F.col(text_col).alias("text")).mapInArrow(
-            _lines, "id string, position int, first boolean, key binary"
-        )
-    )
-    documents = lines.where("first").groupBy("key").agg(F.count("*").alias("n")).where(F.col("n") >= min_documents)
-    dropped = lines.join(documents.select("key"), "key").groupBy("id").agg(F.collect_set("position").alias("dropped"))
+    named = docs.where(F.col(id_col).isNotNull()).select(F.col(id_col).cast("string").alias("id"), F.col(text_col).alias("text"))
+    lines = saved(named.mapInArrow(_lines, "id string, position int, first boolean, key binary"))
+    # Rows are cheaper to count than documents, and only lines in enough rows can be in enough documents.
+    rows = lines.where("first").groupBy("key").agg(F.count("*").alias("n")).where(F.col("n") >= min_documents)
+    documents = lines.where("first").join(rows.select("key"), "key").groupBy("key").agg(F.count_distinct("id").alias("n"))
+    common = saved(documents.where(F.col("n") >= min_documents).select("key"))
+    dropped = lines.join(common, "key").groupBy("id").agg(F.collect_set("position").alias("dropped"))
     rest = [c for c in docs.columns if c not in (text_col, "n_lines", "n_dropped")]
     rows = docs.select(F.struct(*rest).alias("rest"), F.col(text_col).cast("string").alias("text"), F.col(id_col).cast("string").alias("id"))
     schema = T.StructType(

@@ -83,8 +83,9 @@ def _profiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             names = [(s[bounds[1:]] - s[bounds[:-1]]).view(np.int64) for s in sums]
             # Copies within a task share one set of lanes: only the first seen carries them.
             fresh = np.zeros(last - first, bool)
+            ids = batch.column(0).slice(first, last - first)
             for k, name in enumerate(zip(*(n.tolist() for n in names), strict=True)):
-                if sizes[k] and name not in seen:
+                if sizes[k] and name not in seen and ids[k].is_valid:
                     seen.add(name)
                     fresh[k] = True
             bands = np.where(fresh, np.frexp(sizes)[1] - 1, -1)
@@ -95,7 +96,7 @@ def _profiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             ends = np.searchsorted(rows[order], np.arange(last - first + 1))
             yield pa.record_batch(
                 [
-                    batch.column(0).slice(first, last - first),
+                    ids,
                     pa.array(sizes),
                     *map(pa.array, names),
                     pa.array([_sketch(hashes[a:b]) if f else None for a, b, f in zip(bounds[:-1], bounds[1:], fresh, strict=True)], pa.binary()),
@@ -191,8 +192,9 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     Two documents are linked when their sets of five-word shingles have a Jaccard similarity of
     at least 3/4; component_id is the smallest id that a document reaches by links. A text of
     one to four words has one shingle. Null, empty and blank texts have none and are linked
-    with nothing. Ids are unique 64-bit numbers; a row with a null id has no component. Other
-    columns are ignored.
+    with nothing. Ids are 64-bit numbers; rows that share one are one document, linked by any of
+    their texts, and each has a row in the result. A row with a null id has no component and links
+    nothing. Other columns are ignored.
 
     Equal sets are one node from the start, so a text copied any number of times is compared
     once. A first pass over some groups of equal lanes links each node to the closest of its
@@ -200,12 +202,12 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     """
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
     schema = "id long, n_shingles long, set_a long, set_b long, sketch binary, lanes array<long>"
-    profiles = saved(texts.mapInArrow(_profiles, schema))
+    profiles = saved(texts.mapInArrow(_profiles, schema).withColumn("row", F.monotonically_increasing_id()))
     sets = ["n_shingles", "set_a", "set_b"]
     classes = saved(
-        profiles.where("n_shingles > 0").groupBy(*sets).agg(F.min("id").alias("node"), F.min(F.when(F.col("sketch").isNotNull(), F.col("id"))).alias("id"))
+        profiles.where("n_shingles > 0").groupBy(*sets).agg(F.min("id").alias("node"), F.min(F.when(F.col("sketch").isNotNull(), F.col("row"))).alias("row"))
     )
-    nodes = saved(profiles.drop(*sets).join(classes.select("id", "node", "n_shingles"), "id"))
+    nodes = saved(profiles.select("row", "sketch", "lanes").join(classes.select("row", "node", "n_shingles"), "row"))
     lanes = nodes.select("node", F.explode("lanes").alias("lane"))
     shared = lanes.groupBy("lane").agg(F.count("*").alias("n")).where("n > 1")
     parts = F.ceil(F.col("n") / TILE_ROWS)
@@ -215,7 +217,8 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         .select("lane", "node", part.alias("part"), F.explode(F.sequence(F.lit(0).cast("long"), parts - 1)).alias("other"))
         .select(F.xxhash64("lane", F.least("part", "other"), F.greatest("part", "other")).alias("tile"), "node")
     )
-    components = nodes.select("node", F.col("node").alias("component"))
+    ids = nodes.select("node").distinct()
+    components = ids.select("node", F.col("node").alias("component"))
     links = None
     for every in (False, True):
         known = nodes.select("node", "n_shingles", "sketch").join(components, "node")
@@ -225,7 +228,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         found = _verified(groups.mapInArrow(_candidates(every), "a long, b long"), texts)
         links = found if links is None else links.union(found)
         reached = connected_components(links)
-        components = nodes.select("node").join(reached, "node", "left").select("node", F.coalesce("component", "node").alias("component"))
+        components = ids.join(reached, "node", "left").select("node", F.coalesce("component", "node").alias("component"))
     placed = classes.select(*sets, "node").join(components, "node").select(*sets, "component")
     return profiles.select("id", *sets).join(placed, sets, "left").select(
         F.col("id").alias(id_col), "n_shingles", F.when(F.col("id").isNotNull(), F.coalesce("component", "id")).alias("component_id")

@@ -44,9 +44,9 @@ def _cuts(text: str, size: int) -> list[str]:
 def _chunks(size: int):
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for row, text in zip(batch.column("row"), batch.column("text"), strict=True):
+            for digest, text in zip(batch.column("digest"), batch.column("text"), strict=True):
                 for k, chunk in enumerate(_cuts(text.as_py(), size)):
-                    yield pa.record_batch([pa.array([row.as_py()], row.type), pa.array([k], pa.int32()), [chunk]], names=["row", "chunk", "text"])
+                    yield pa.record_batch([[digest.as_py()], pa.array([k], pa.int32()), [chunk]], names=["digest", "chunk", "text"])
 
     return cut
 
@@ -66,17 +66,18 @@ def _encoder(model: bytes):
 def encode_pieces(docs: DataFrame, model: bytes, id_col: str = "doc_id", text_col: str = "text", chunk_characters: int = CHUNK_CHARACTERS) -> DataFrame:
     """One row for each document: its id and ids, the piece ids of its whole text.
 
-    Null and empty texts have no ids. Document ids are unique; rows that repeat one may share
-    the ids of either if their texts are very long. Other columns are ignored.
+    Null and empty texts have no ids. Repeated rows and rows without an id are encoded like any
+    other; the chunks of equal long texts are encoded once. Other columns are ignored.
     """
     rows = docs.select(F.col(id_col).alias("row"), F.coalesce(F.col(text_col).cast("string"), F.lit("")).alias("text"))
     kind = rows.schema["row"].dataType.simpleString()
     long = F.length("text") > chunk_characters
     short = rows.where(~long).mapInArrow(_encoder(model), f"row {kind}, ids array<int>")
-    chunks = rows.where(long).mapInArrow(_chunks(chunk_characters), f"row {kind}, chunk int, text string").repartition("row", "chunk")
-    parts = chunks.mapInArrow(_encoder(model), f"row {kind}, chunk int, ids array<int>").groupBy("row")
-    joined = parts.agg(F.array_sort(F.collect_list(F.struct("chunk", "ids"))).alias("parts")).select("row", F.flatten("parts.ids").alias("ids"))
-    return short.union(joined).withColumnRenamed("row", id_col)
+    digested = rows.where(long).withColumn("digest", F.sha2("text", 256))
+    chunks = digested.select("digest", "text").mapInArrow(_chunks(chunk_characters), "digest string, chunk int, text string")
+    parts = chunks.dropDuplicates(["digest", "chunk"]).mapInArrow(_encoder(model), "digest string, chunk int, ids array<int>").groupBy("digest")
+    encoded = parts.agg(F.array_sort(F.collect_list(F.struct("chunk", "ids"))).alias("parts")).select("digest", F.flatten("parts.ids").alias("ids"))
+    return short.union(digested.select("row", "digest").join(encoded, "digest").select("row", "ids")).withColumnRenamed("row", id_col)
 
 
 def decode_pieces(encoded: DataFrame, model: bytes, id_col: str = "doc_id", ids_col: str = "ids") -> DataFrame:

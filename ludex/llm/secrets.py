@@ -65,11 +65,9 @@ def _apart(token: Column) -> Column:
 
 def _steps(token: Column) -> Column:
     """Each pair of neighbouring characters as one number below the square of the alphabet's size."""
-
-    def place(k: Column) -> Column:
-        return F.call_function("locate", F.substr(token, k, F.lit(1)), F.lit(_ALPHABET))
-
-    return F.transform(F.sequence(F.lit(1), F.length(token) - 1), lambda k: place(k) * (len(_ALPHABET) + 1) + place(k + 1))
+    places = F.transform(F.split(token, ""), lambda c: F.call_function("locate", c, F.lit(_ALPHABET)))
+    steps = F.length(token) - 1
+    return F.zip_with(F.slice(places, 1, steps), F.slice(places, 2, steps), lambda a, b: a * (len(_ALPHABET) + 1) + b)
 
 
 def train_step_weights(docs: DataFrame, sample_documents: int = SAMPLE_DOCUMENTS, text_col: str = "text") -> list[float]:

@@ -39,6 +39,8 @@ def chunk(texts: pa.Array, first: int, last: int) -> tuple[np.ndarray, np.ndarra
     cut = np.zeros(len(raw) + 1, bool)
     if len(raw):
         cut[:-1] = ((raw == 32) | (raw == 10)) & (_gear(raw) >> np.uint16(14) == 0)
+        # There the hash would reach into the text before.
+        cut[np.minimum(offsets[:-1, None] + np.arange(15), len(raw))] = False
     cut[offsets] = True
     edges = np.flatnonzero(cut)
     row = np.searchsorted(offsets, edges[:-1], side="right") - 1
@@ -88,10 +90,11 @@ def drop_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: st
     A chunk repeats another if their digests are equal; the one in the smallest id, and there
     the first, stays. Runs of repeated chunks are removed if they have at least 20 words, so
     chance repeats of a few words stay. Null texts stay null, and empty ones empty. Ids are
-    64-bit numbers; repeated rows with one id count as one document. Other columns are ignored.
+    64-bit numbers; repeated rows with one id count as one document. Texts without an id stay
+    whole and are not compared. Other columns are ignored.
     """
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string").alias("text"))
-    chunks = texts.mapInArrow(_chunks, "digest long, id long, start long")
+    chunks = texts.where("id IS NOT NULL").mapInArrow(_chunks, "digest long, id long, start long")
     first = chunks.groupBy("digest").agg(F.min(F.struct("id", "start")).alias("first"), F.count("*").alias("n")).where("n > 1")
     again = chunks.join(first, "digest").where("id > first.id OR (id = first.id AND start > first.start)")
     repeats = again.groupBy("id").agg(F.collect_set("start").alias("repeats"))
