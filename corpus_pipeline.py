@@ -17,9 +17,9 @@ from ludex.llm.pieces import encode_pieces, read_model
 from ludex.llm.tables import saved
 
 
-def _where(docs: DataFrame, kept: DataFrame) -> DataFrame:
-    """The documents whose ids are in `kept`, one row for each id."""
-    return docs.join(kept.select(F.col("doc_id")), "doc_id", "left_semi").select(*docs.columns)
+def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
+    """The documents whose ids are not in `dropped`. Rows without an id stay."""
+    return docs.join(dropped.select("doc_id"), "doc_id", "left_anti").select(*docs.columns)
 
 
 def identify_languages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
@@ -37,7 +37,7 @@ def remove_common_lines(spark: SparkSession, docs: DataFrame, root: str) -> Data
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Keep the document with the smallest id of each group of near copies."""
-    return _where(docs, near_duplicates(docs).where("component_id = doc_id"))
+    return _without(docs, near_duplicates(docs).where("component_id <> doc_id"))
 
 
 def remove_benchmark_documents(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
@@ -47,7 +47,7 @@ def remove_benchmark_documents(spark: SparkSession, docs: DataFrame, root: str)
     """
     benchmark = spark.read.parquet(f"{root.rstrip('/')}/benchmark.parquet")
     found = find_benchmark_passages(docs, benchmark, min_item_words=WINDOW_WORDS)
-    return _where(docs, found.where("n_hit = 0"))
+    return _without(docs, found.where("n_hit > 0"))
 
 
 def encode_documents(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
