@@ -70,7 +70,9 @@ def drop_common_lines(
     lines = saved(named.mapInArrow(_lines, "id string, position int, first boolean, key binary"))
     # Rows are cheaper to count than documents, and only lines in enough rows can be in enough documents.
     rows = lines.where("first").groupBy("key").agg(F.count("*").alias("n")).where(F.col("n") >= min_documents)
-    documents = lines.where("first").join(rows.select("key"), "key").groupBy("key").agg(F.count_distinct("id").alias("n"))
+    # The documents of a very common line are told apart in many tasks.
+    pairs = lines.where("first").join(rows.select("key"), "key").select("key", "id").repartition("key", "id").distinct()
+    documents = pairs.groupBy("key").agg(F.count("*").alias("n"))
     common = saved(documents.where(F.col("n") >= min_documents).select("key"))
     dropped = lines.join(common, "key").groupBy("id").agg(F.collect_set("position").alias("dropped"))
     rest = [c for c in docs.columns if c not in (text_col, "n_lines", "n_dropped")]
