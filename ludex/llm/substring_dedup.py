@@ -14,6 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ludex.llm.tables import saved
 from ludex.llm.words import as_strings, blocks, byte_ranges, digest_ranges, mix
 
 # Removed runs of repeated chunks have at least this many words. With cuts every four words on
@@ -96,6 +97,8 @@ def drop_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: st
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string").alias("text"))
     chunks = texts.where("id IS NOT NULL").mapInArrow(_chunks, "digest long, id long, start long")
     first = chunks.groupBy("digest").agg(F.min(F.struct("id", "start")).alias("first"), F.count("*").alias("n")).where("n > 1")
+    # A written table lets Spark split the join at chunks that very many texts share.
+    first = saved(first)
     again = chunks.join(first, "digest").where("id > first.id OR (id = first.id AND start > first.start)")
     repeats = again.groupBy("id").agg(F.collect_set("start").alias("repeats"))
     schema = "id long, text string, removed array<struct<start:bigint,end:bigint>>"
