@@ -69,7 +69,8 @@ def drop_common_lines(
     named = docs.where(F.col(id_col).isNotNull()).select(F.col(id_col).cast("string").alias("id"), F.col(text_col).alias("text"))
     lines = saved(named.mapInArrow(_lines, "id string, position int, first boolean, key binary"))
     # Rows are cheaper to count than documents, and only lines in enough rows can be in enough documents.
-    rows = lines.where("first").groupBy("key").agg(F.count("*").alias("n")).where(F.col("n") >= min_documents)
+    # Written tables of keys let Spark split the joins at very common lines.
+    rows = saved(lines.where("first").groupBy("key").agg(F.count("*").alias("n")).where(F.col("n") >= min_documents))
     # The documents of a very common line are told apart in many tasks.
     pairs = lines.where("first").join(rows.select("key"), "key").select("key", "id").repartition("key", "id").distinct()
     documents = pairs.groupBy("key").agg(F.count("*").alias("n"))
