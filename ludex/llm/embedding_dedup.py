@@ -3,7 +3,10 @@
 Each pass orders the vectors of a label by the signs of random projections, read as one number,
 so close vectors tend to be neighbours. Every vector is compared with the next few; while a
 vector keeps finding links its window slides on, so dense groups are compared whole. Pairs of
-all passes together are the links.
+all passes together are the links. Equal vectors of a label are one node from the start.
+
+The order is cut into blocks of fixed size, each with the first rows after it. A vector whose
+window slides past these goes on in the next block, so the links do not depend on the cuts.
 """
 
 from __future__ import annotations
@@ -14,13 +17,16 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from ludex.llm.tables import connected_components, saved
+from ludex.llm.tables import connected_components, saved, whole_groups
+from ludex.operators.ordering import ordinal
 
 MIN_COSINE = 0.98
 PASSES = 12
 WINDOW = 32
+BLOCK_ROWS = 2048
+
+_GROUP = ["pass", "label", "size"]
 
 
 def _ordered(passes: int):
@@ -34,39 +40,78 @@ def _ordered(passes: int):
                 for k in range(passes):
                     planes = np.random.default_rng([k, int(size)]).standard_normal((size, 63))
                     places = (vectors @ planes > 0) @ (1 << np.arange(62, -1, -1, dtype=np.int64))
-                    columns = [*rows.columns, pa.array(np.full(len(places), k, np.int32)), pa.array(places)]
-                    yield pa.record_batch(columns, names=[*rows.schema.names, "pass", "place"])
+                    columns = [*(rows.column(c) for c in ("id", "label", "size")), pa.array(np.full(len(places), k, np.int32)), pa.array(places)]
+                    yield pa.record_batch(columns, names=["id", "label", "size", "pass", "place"])
 
     return place
 
 
-def _neighbours(window: int, least: float):
+def _neighbours(window: int, block: int, least: float, skipped: int):
     def links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Pairs of close vectors among the next ones in the order, within one sorted partition."""
-        table = pa.Table.from_batches([b for b in batches if b.num_rows] or [pa.record_batch([pa.array([], pa.int64())], names=["id"])])
-        if not table.num_rows:
-            return
-        ids, *group = (table.column(c).to_numpy() for c in ("id", "pass", "label", "size"))
-        starts = np.flatnonzero(np.concatenate([[True], np.any([g[1:] != g[:-1] for g in group], axis=0)]))
-        for start, stop in zip(starts, [*starts[1:], len(ids)], strict=True):
-            vectors = table.column("vector").slice(start, stop - start).combine_chunks().flatten().to_numpy()
-            vectors = vectors.reshape(stop - start, -1).astype(np.float64)
-            vectors /= np.abs(vectors).max(1, keepdims=True)
-            vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
-            names, last = ids[start:stop], np.zeros(stop - start, np.int64)
-            active, step = np.arange(stop - start - 1), 1
-            while len(active):
-                near = np.einsum("ij,ij->i", vectors[active], vectors[active + step]) >= least
-                a, b = names[active[near]], names[active[near] + step]
-                last[active[near]] = step
-                if len(a):
-                    yield pa.record_batch([pa.array(np.minimum(a, b)), pa.array(np.maximum(a, b))], names=["a", "b"])
-                step += 1
-                active = active[(active + step < len(names)) & (step - last[active] <= window)]
+        """Pairs (id, other) of close vectors, and without `other` the vectors that go on in the next block.
+
+        Rows with `last`, the position of their latest link or their own, are compared with the
+        rows after them, from `skipped` rows after the start of the block.
+        """
+        for table in whole_groups(batches, "key"):
+            ids, position, last, *group = (table.column(c).to_numpy() for c in ("id", "position", "last", *_GROUP, "block"))
+            starts = np.flatnonzero(np.concatenate([[True], np.any([g[1:] != g[:-1] for g in group], axis=0)]))
+            for start, stop in zip(starts, [*starts[1:], len(ids)], strict=True):
+                vectors = table.column("vector").slice(start, stop - start).combine_chunks().flatten().to_numpy()
+                vectors = vectors.reshape(stop - start, -1).astype(np.float64)
+                vectors /= np.abs(vectors).max(1, keepdims=True)
+                vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+                names, places, latest = ids[start:stop], position[start:stop], last[start:stop].copy()
+                active = np.flatnonzero(latest >= 0)
+                at = np.maximum(active + 1, np.searchsorted(places, group[-1][start] * block + skipped))
+                left, right, beyond = [names[:0]], [names[:0]], [active[:0]]
+                while len(active):
+                    inside = at < len(names)
+                    beyond.append(active[~inside])
+                    active, at = active[inside], at[inside]
+                    near = np.einsum("ij,ij->i", vectors[active], vectors[at]) >= least
+                    latest[active[near]] = places[at[near]]
+                    left.append(names[active[near]])
+                    right.append(names[at[near]])
+                    going = places[at] + 1 - latest[active] <= window
+                    active, at = active[going], at[going] + 1
+                a, b, rest = map(np.concatenate, (left, right, beyond))
+                if places[-1] + 1 < (group[-1][start] + 1) * block + window:
+                    rest = rest[:0]  # The group ends here.
+                if len(a) + len(rest):
+                    none = pa.nulls(len(a), pa.int64())
+                    going_on = [places[rest], latest[rest], *(np.full(len(rest), g[start], np.int64) for g in group[:-1]), np.full(len(rest), group[-1][start] + 1)]
+                    columns = [np.concatenate([np.minimum(a, b), names[rest]]), pa.chunked_array([pa.array(np.maximum(a, b)), pa.nulls(len(rest), pa.int64())]).combine_chunks()]
+                    columns += [pa.chunked_array([none, pa.array(c)]).combine_chunks() for c in going_on]
+                    yield pa.record_batch([pa.array(c) if isinstance(c, np.ndarray) else c for c in columns], names=["id", "other", "position", "last", *_GROUP, "block"])
 
     return links
 
 
+def _links(nodes: DataFrame, passes: int, window: int, block: int, least: float) -> DataFrame:
+    """The distinct pairs (a, b) of close nodes that the passes bring together."""
+    placed = nodes.select("id", "label", "size", "vector").mapInArrow(_ordered(passes), "id long, label long, size int, pass int, place long")
+    order = ordinal(placed, [F.col(c) for c in (*_GROUP, "place", "id")], "position", 0)
+    order = order.select("id", "position", *(F.col(c).cast("long").alias(c) for c in _GROUP))
+    own = F.floor(F.col("position") / block)
+    blocks = F.when((F.col("position") % block < window) & (own > 0), F.array(own, own - 1)).otherwise(F.array(own))
+    rows = order.withColumn("block", F.explode(blocks)).withColumn("last", F.when(F.col("block") == own, F.col("position")).otherwise(F.lit(-1)))
+    schema = "id long, other long, position long, last long, pass long, label long, size long, block long"
+    links, skipped = None, 0
+    while True:
+        sides = rows.join(nodes.select("id", "vector"), "id").withColumn("key", F.xxhash64(*_GROUP, "block"))
+        sides = sides.repartition("key").sortWithinPartitions("key", *_GROUP, "block", "position")
+        found = saved(sides.mapInArrow(_neighbours(window, block, least, skipped), schema))
+        pairs = found.where("other IS NOT NULL").select(F.col("id").alias("a"), F.col("other").alias("b"))
+        links = pairs if links is None else links.union(pairs)
+        going_on = found.where("other IS NULL").drop("other")
+        if going_on.isEmpty():
+            return saved(links.distinct())
+        skipped = window
+        following = order.withColumn("block", F.floor((F.col("position") - window) / block)).withColumn("last", F.lit(-1).cast("long"))
+        rows = going_on.unionByName(following.join(going_on.select(*_GROUP, "block").distinct(), [*_GROUP, "block"], "left_semi"))
+
+
 def near_duplicate_vectors(
     vectors: DataFrame,
     id_col: str = "vec_id",
@@ -75,6 +120,7 @@ def near_duplicate_vectors(
     min_cosine: float = MIN_COSINE,
     passes: int = PASSES,
     window: int = WINDOW,
+    block_rows: int = BLOCK_ROWS,
 ) -> DataFrame:
     """One row for each vector: its id, n_links, component_id and kept.
 
@@ -85,24 +131,26 @@ def near_duplicate_vectors(
     non-finite components are linked with nothing. Ids are unique 64-bit numbers; other columns
     are ignored.
 
-    The search may miss pairs: two vectors have to lie within the window in one of the passes,
-    and in one partition of the sorted rows.
+    The search may miss pairs of different vectors: they have to lie within the window in one of
+    the passes. Equal vectors are always linked. `block_rows` changes only how the work is cut.
     """
     rows = vectors.select(F.col(id_col).alias("id"), F.col(label_col).cast("long").alias("label"), F.col(vector_col).cast("array<double>").alias("vector"))
     odd = F.exists("vector", lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == float("inf")))
     usable = rows.where("id IS NOT NULL AND label IS NOT NULL AND size(vector) > 0").where(~odd & F.exists("vector", lambda x: x != 0))
     usable = usable.withColumn("vector", F.col("vector").cast(vectors.schema[vector_col].dataType)).withColumn("size", F.size("vector"))
-    schema = T.StructType([*usable.schema, T.StructField("pass", T.IntegerType()), T.StructField("place", T.LongType())])
-    order = ["pass", "label", "size", "place", "id"]
-    partitions = int(vectors.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    placed = usable.mapInArrow(_ordered(passes), schema).repartitionByRange(partitions, *order).sortWithinPartitions(*order)
-    links = saved(placed.mapInArrow(_neighbours(window, min_cosine), "a long, b long").distinct())
-    degrees = links.select(F.explode(F.array("a", "b")).alias("id")).groupBy("id").agg(F.count("*").alias("n_links"))
+    nodes = saved(usable.groupBy("label", "size", "vector").agg(F.min("id").alias("id"), F.count("*").alias("copies")))
+    links = _links(nodes, passes, window, max(block_rows, window), min_cosine)
+    ends = links.select(F.col("a").alias("node"), F.col("b").alias("id")).union(links.select("b", "a"))
+    copied = nodes.where("copies > 1").select("id", "copies")
+    degrees = ends.join(copied, "id", "left").groupBy("node").agg(F.sum(F.coalesce("copies", F.lit(1))).alias("degree")).withColumnRenamed("node", "id")
     components = connected_components(links).withColumnRenamed("node", "id")
+    classes = nodes.join(degrees, "id", "left").join(components, "id", "left").select(
+        "label", "vector", (F.coalesce("degree", F.lit(0)) + F.col("copies") - 1).alias("n_links"), F.coalesce("component", "id").alias("component")
+    )
+    linked = usable.join(classes, ["label", "vector"]).select("id", "n_links", "component")
     component = F.coalesce("component", "id")
     return (
         rows.select("id")
-        .join(degrees, "id", "left")
-        .join(components, "id", "left")
+        .join(linked, "id", "left")
         .select(F.col("id").alias(id_col), F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"), component.alias("component_id"), component.eqNullSafe(F.col("id")).alias("kept"))
     )
