@@ -33,8 +33,13 @@ def _totals(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch([[part], [total], [rows], [last], [tail]], names=["part", "bytes", "rows", "last", "tail"])
 
 
-def _placing(starts: dict[int, tuple[int, int, int | None, int]], total: int, shards: int):
-    """Shards and global row numbers, counted on from where each partition starts."""
+def _placing(starts: dict[int, tuple[int, int, int | None, int]], heavy: list[int], total: int, shards: int):
+    """Shards and global row numbers, counted on from where each partition starts.
+
+    The first groups, of the sizes `heavy`, have a shard each; the others share what is left.
+    """
+    ends = np.cumsum([0, *heavy])[1:]
+    taken, left = sum(heavy), shards - len(heavy)
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         before = None
@@ -47,7 +52,8 @@ def _placing(starts: dict[int, tuple[int, int, int | None, int]], total: int, sh
             opens = np.append(groups[0] != group, groups[1:] != groups[:-1])
             begins = np.maximum.accumulate(np.where(opens, sums, begun))
             # A group goes where its middle lies.
-            shard = np.minimum((2 * begins + weights) * shards // (2 * total), shards - 1)
+            shared = np.minimum((2 * (begins - taken) + weights) * left // (2 * max(total - taken, 1)), left - 1)
+            shard = np.where(begins < taken, np.searchsorted(ends, begins, "right"), len(heavy) + shared)
             yield pa.record_batch(
                 [batch.column("id"), batch.column("size"), batch.column("crc"), pa.array(shard.astype(np.int32)), pa.array(row + np.arange(len(sizes)))],
                 names=["id", "size", "crc", "shard", "row"],
@@ -62,8 +68,9 @@ def shard_by_bytes(docs: DataFrame, shards: int = SHARDS, id_col: str = "doc_id"
 
     A document's size is the length of its text in UTF-8 (null: none) plus one, its checksum
     that of the same bytes. Equal texts stay together, the heaviest groups of them first, so
-    shards differ by little more than the groups at their borders. slot numbers the documents
-    of a shard from 0 without gaps. With fewer groups than shards some shards are empty.
+    shards differ by little more than the groups at their borders. A group larger than an equal
+    share has a shard to itself, and the others share the rest of the bytes and shards equally.
+    slot numbers the documents of a shard from 0 without gaps. With fewer groups than shards some shards are empty.
     Repeated rows are placed one by one; other columns are ignored.
 
     Prefix sums run inside the partitions of the sorted table; only their totals, a few numbers
@@ -87,7 +94,13 @@ def shard_by_bytes(docs: DataFrame, shards: int = SHARDS, id_col: str = "doc_id"
         whole = t.tail == t.bytes and t.last == group
         before, row = before + t.bytes, row + t.rows
         group, begun = t.last, begun if whole else before - t.tail
-    placed = ordered.mapInArrow(_placing(starts, max(before, 1), shards), "id {}, size long, crc long, shard int, row long".format(rows.schema["id"].dataType.simpleString()))
+    heavy: list[int] = []
+    largest = ordered.select("group", "group_bytes").distinct().orderBy(*order[:2]).limit(shards)
+    for group_row in largest.collect():
+        if group_row.group_bytes * (shards - len(heavy)) <= before - sum(heavy):
+            break
+        heavy.append(group_row.group_bytes)
+    placed = ordered.mapInArrow(_placing(starts, heavy, before, shards), "id {}, size long, crc long, shard int, row long".format(rows.schema["id"].dataType.simpleString()))
     counts = dict(placed.groupBy("shard").count().collect())
     firsts = [0, *accumulate(counts.get(s, 0) for s in range(shards - 1))]
     first = F.array(*map(F.lit, firsts))[F.col("shard")]
