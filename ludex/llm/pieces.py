@@ -86,7 +86,11 @@ def decode_pieces(encoded: DataFrame, model: bytes, id_col: str = "doc_id", ids_
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         processor = sentencepiece.SentencePieceProcessor(model_proto=model)
         for batch in batches:
-            texts = [None if ids is None else processor.decode(ids) for ids in batch.column("ids").to_pylist()]
+            lists = batch.column("ids")
+            ids, end, texts = lists.flatten().to_numpy(), 0, []
+            for length in lists.value_lengths().to_pylist():
+                start, end = end, end + (length or 0)
+                texts.append(None if length is None else processor.decode(ids[start:end].tolist()))
             yield pa.record_batch([batch.column("row"), pa.array(texts, pa.string())], names=["row", "text"])
 
     rows = encoded.select(F.col(id_col).alias("row"), F.col(ids_col).alias("ids"))

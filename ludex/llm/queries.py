@@ -10,7 +10,7 @@ from ludex.llm.decontamination import find_benchmark_passages
 from ludex.llm.embedding_dedup import near_duplicate_vectors
 from ludex.llm.line_dedup import drop_common_lines
 from ludex.llm.near_duplicates import near_duplicates
-from ludex.llm.pieces import encode_pieces, read_model
+from ludex.llm.pieces import decode_pieces, encode_pieces, read_model
 from ludex.llm.secrets import PATTERNS, find_secrets
 from ludex.llm.sharding import shard_by_bytes
 from ludex.llm.substring_dedup import drop_repeated_passages
@@ -82,9 +82,12 @@ def archived_pages(spark: SparkSession, root: str) -> DataFrame:
 
 
 def document_pieces(spark: SparkSession, root: str) -> DataFrame:
-    """The SentencePiece ids of every document."""
-    encoded = encode_pieces(_table(spark, root, "documents"), read_model())
-    return encoded.select("doc_id", F.size("ids").cast("long").alias("n_pieces"), "ids")
+    """The SentencePiece ids of every document, and a digest of the text that they spell."""
+    model = read_model()
+    encoded = encode_pieces(_table(spark, root, "documents"), model)
+    # Whole rows go through the decoder, so repeated and missing ids need no join.
+    decoded = decode_pieces(encoded.select(F.struct("doc_id", "ids").alias("row"), "ids"), model, id_col="row")
+    return decoded.select("row.doc_id", F.size("row.ids").cast("long").alias("n_pieces"), "row.ids", F.sha2("text", 256).alias("decoded_sha256"))
 
 
 def document_languages(spark: SparkSession, root: str) -> DataFrame:
