@@ -14,7 +14,7 @@ from ludex.llm.pieces import decode_pieces, encode_pieces, read_model
 from ludex.llm.secrets import PATTERNS, find_secrets
 from ludex.llm.sharding import shard_by_bytes
 from ludex.llm.substring_dedup import drop_repeated_passages
-from ludex.llm.token_alignment import align_tokens, count_links, read_vocabulary, written_groups
+from ludex.llm.token_alignment import align_tokens, count_links, read_vocabulary
 from ludex.llm.warc import archive_round_trip
 
 
@@ -103,8 +103,7 @@ def document_languages(spark: SparkSession, root: str) -> DataFrame:
 def aligned_tokens(spark: SparkSession, root: str) -> DataFrame:
     """How the tokens of two tokenizers line up in every document, and how usual its links are."""
     aligned = align_tokens(_table(spark, root, "documents"), read_vocabulary(), read_model())
-    sizes = {"n_a": "first_ids", "n_b": "second_ids", "n_groups": "first_sizes"}
-    written = written_groups(aligned.select("*", *(F.size(ids).cast("long").alias(n) for n, ids in sizes.items())))
     digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256)).alias("groups_sha256")
-    links = count_links(aligned)
-    return written.select("row", "doc_id", *sizes, digest).join(links, "row").select("doc_id", *sizes, "n_links", "n_best", "count_sum", "groups_sha256")
+    documents = aligned.documents.select("row", "doc_id", F.col("n_first").alias("n_a"), F.col("n_second").alias("n_b"), "n_groups", digest)
+    columns = ["doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256"]
+    return documents.join(count_links(aligned), "row").select(*columns)

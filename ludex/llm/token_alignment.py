@@ -12,8 +12,9 @@ from __future__ import annotations
 import json
 import os
 from collections.abc import Iterator
+from dataclasses import dataclass
 from functools import cache
-from itertools import chain
+from itertools import chain, pairwise
 from pathlib import Path
 
 import numpy as np
@@ -28,12 +29,12 @@ from ludex.llm.tables import saved
 from ludex.llm.words import as_strings, blocks
 
 # Links are counted in blocks of documents of about so many tokens, each with one list of its pairs.
-BLOCK_TOKENS = 2_000_000
+BLOCK_TOKENS = 500_000
 # Groups with more pairs than this are counted by distinct tokens instead of one by one.
 _LARGE_GROUP = 4096
 
 _SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-_ALIGNED = "row long, {id} {kind}, first_ids array<int>, second_ids array<int>, first_sizes array<int>, second_sizes array<int>"
+_LINKS = "block long, pairs array<long>, documents array<long>, rows array<long>, bounds array<long>, places array<int>, times array<long>"
 
 
 def read_vocabulary(path: str | None = None) -> bytes:
@@ -70,6 +71,12 @@ def _piece_level(model: bytes) -> tuple[sentencepiece.SentencePieceProcessor, li
     return processor, table
 
 
+@cache
+def _marked(tokens: int) -> list[str]:
+    """Every token id followed by a comma, a bar and a semicolon."""
+    return [f"{k}{mark}" for k in range(tokens) for mark in ",|;"]
+
+
 def common_ends(a: np.ndarray, b: np.ndarray, guesses: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Where two rising lists hold the same values: positions in each, by galloping.
 
@@ -113,12 +120,71 @@ def _group_ends(first: np.ndarray, second: np.ndarray, bounds: tuple[np.ndarray,
     return [found[shorter], found[1 - shorter]]
 
 
-def _aligner(vocabulary: bytes, model: bytes):
+def _pairs(ids: list[np.ndarray], sizes: list[np.ndarray], text: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Text, token pair and number of every link of the groups, large groups by distinct tokens."""
+    p, q = (s.astype(np.int64) for s in sizes)
+    starts = [np.cumsum(s) - s for s in (p, q)]
+    small = p * q <= _LARGE_GROUP
+    n = np.where(small, p * q, 0)
+    group = np.repeat(np.arange(len(n)), n)
+    place = np.arange(len(group)) - (np.cumsum(n) - n)[group]
+    a, b = ids[0][starts[0][group] + place // q[group]], ids[1][starts[1][group] + place % q[group]]
+    found = [(text[group], a.astype(np.int64) << 32 | b, np.ones(len(group), np.int64))]
+    for g in np.flatnonzero(~small):
+        (a, m), (b, n) = (np.unique(i[s[g] : s[g] + z[g]], return_counts=True) for i, s, z in zip(ids, starts, (p, q), strict=True))
+        pairs = (a.astype(np.int64)[:, None] << 32 | b).ravel()
+        found.append((np.full(len(pairs), text[g]), pairs, np.outer(m, n).ravel()))
+    return tuple(np.concatenate(x) for x in zip(*found, strict=True))
+
+
+def _written(ids: list[np.ndarray], sizes: list[np.ndarray], bounds: np.ndarray, marked: list[str]) -> list[str]:
+    """The groups of each text, whose tokens of both kinds begin at `bounds` when counted together."""
+    ends = [np.cumsum(s) for s in sizes]
+    tokens = np.empty(len(ids[0]) + len(ids[1]), np.int64)
+    of_first = np.repeat(ends[1] - sizes[1], sizes[0]) + np.arange(len(ids[0]))
+    of_second = np.repeat(ends[0], sizes[1]) + np.arange(len(ids[1]))
+    tokens[of_first], tokens[of_second] = ids[0], ids[1]
+    tokens *= 3
+    tokens[of_first[ends[0] - 1]] += 1
+    tokens[of_second[ends[1] - 1]] += 2
+    pieces = [marked[t] for t in tokens.tolist()]
+    return ["".join(pieces[a:b])[:-1] for a, b in pairwise(bounds.tolist())]
+
+
+def _link_block(number: int, held: list[tuple[np.ndarray, ...]]) -> list[pa.Array]:
+    """The distinct token pairs of some documents, how many of them hold each, and the pairs of
+    each document by their place in that list."""
+    rows, text, pairs, times = (np.concatenate(x) for x in zip(*held, strict=True))
+    distinct, place = np.unique(pairs, return_inverse=True)
+    # One entry for each document and pair.
+    key = text * len(distinct) + place
+    order = np.argsort(key, kind="stable")
+    key = key[order]
+    starts = np.flatnonzero(np.append(True, key[1:] != key[:-1])[: len(key)])
+    if len(starts):
+        text, place, times = key[starts] // len(distinct), key[starts] % len(distinct), np.add.reduceat(times[order], starts)
+    documents = np.bincount(place, minlength=len(distinct))
+    columns = [distinct, documents, rows, np.searchsorted(text, np.arange(len(rows) + 1)), place.astype(np.int32), times]
+    return [pa.array([number]), *(pa.array([c]) for c in columns)]
+
+
+def _aligner(vocabulary: bytes, model: bytes, block_tokens: int):
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Documents with their groups and, in rows without these, blocks of links."""
         (encoder, first_bytes), (processor, second_bytes) = _byte_level(vocabulary), _piece_level(model)
         lengths = [np.array([len(t) for t in table]) for table in (first_bytes, second_bytes)]
+        marked = _marked(max(map(len, lengths)))
+        names = ["row", "id", "n_first", "n_second", "n_groups", "groups", *(c.split()[0] for c in _LINKS.split(", "))]
+        kinds = [pa.int64(), *[pa.list_(pa.int64())] * 4, pa.list_(pa.int32()), pa.list_(pa.int64())]
+        number, held, tokens, texts_held = TaskContext.get().partitionId() << 32, [], 0, 0
+        id_kind = pa.null()
+
+        def links() -> pa.RecordBatch:
+            none = [pa.nulls(1, kind) for kind in (pa.int64(), id_kind, *[pa.int64()] * 3, pa.string())]
+            return pa.record_batch([*none, *_link_block(number, held)], names=names)
+
         for batch in batches:
-            column = as_strings(batch.column("text"))
+            column, id_kind = as_strings(batch.column("text")), batch.column("id").type
             for begin, end in blocks(column):
                 texts = column.slice(begin, end - begin).to_pylist()
                 first = [encoder.encode_ordinary(f" {t}") if t else [] for t in texts]
@@ -127,89 +193,55 @@ def _aligner(vocabulary: bytes, model: bytes):
                     whole = f" {text}".encode()
                     if not text or b"".join([first_bytes[t] for t in first[k]]) != whole or b"".join([second_bytes[t] for t in second[k]]) != whole:
                         first[k] = second[k] = []
-                flat = [_flat(first), _flat(second)]
-                bounds = (flat[0][1], flat[1][1])
+                (first, starts), (second, other_starts) = _flat(first), _flat(second)
                 last = [np.empty(0, np.int64)] * 2
-                if len(flat[0][0]):
-                    last = _group_ends(*(np.cumsum(n[ids]) for n, (ids, _) in zip(lengths, flat, strict=True)), bounds)
+                if len(first):
+                    last = _group_ends(np.cumsum(lengths[0][first]), np.cumsum(lengths[1][second]), (starts, other_starts))
                 # A text ends with a group, so the groups of each text are those up to its last token.
-                groups = np.searchsorted(last[0], bounds[0] - 1, side="right")
-                sizes = [np.diff(x, prepend=-1).astype(np.int32) for x in last]
-                columns = [pa.ListArray.from_arrays(pa.array(b, pa.int32()), pa.array(ids)) for ids, b in flat]
-                columns += [pa.ListArray.from_arrays(pa.array(groups, pa.int32()), pa.array(s)) for s in sizes]
-                kept = [batch.column(k).slice(begin, end - begin) for k in range(2)]
-                yield pa.record_batch([*kept, *columns], names=[*batch.schema.names[:2], "first_ids", "second_ids", "first_sizes", "second_sizes"])
+                groups = np.searchsorted(last[0], starts - 1, side="right")
+                sizes = [np.diff(x, prepend=-1) for x in last]
+                rows, ids = (batch.column(c).slice(begin, end - begin) for c in ("row", "id"))
+                written = _written([first, second], sizes, starts + other_starts, marked)
+                counts = [pa.array(np.diff(x)) for x in (starts, other_starts, groups)]
+                yield pa.record_batch([rows, ids, *counts, pa.array(written, pa.string()), *(pa.nulls(len(texts), kind) for kind in kinds)], names=names)
+
+                found = _pairs([first, second], sizes, np.repeat(np.arange(len(texts)), np.diff(groups)))
+                held.append((rows.to_numpy(), found[0] + texts_held, *found[1:]))
+                texts_held, tokens = texts_held + len(texts), tokens + len(found[0])
+                if tokens >= block_tokens:
+                    yield links()
+                    number, held, tokens, texts_held = number + 1, [], 0, 0
+        if held:
+            yield links()
 
     return align
 
 
-def align_tokens(docs: DataFrame, vocabulary: bytes, model: bytes, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """One row for each document: row (a number of its own), its id, first_ids and second_ids (its
-    tokens by a byte-level vocabulary and by a SentencePiece model) and first_sizes and second_sizes
-    (how many tokens of each make up each group, in order).
+@dataclass
+class Alignment:
+    """Aligned documents, and their links in blocks for count_links()."""
 
-    A text is encoded with one space before it, and special tokens written in it are plain text.
-    Null and empty texts have no tokens, and neither have texts that a tokenizer does not keep
-    byte for byte. Repeated rows and rows without an id are aligned like any other. Other columns
-    are ignored. The result is written once, so the row numbers stay the same.
-    """
-    rows = docs.select(F.monotonically_increasing_id().alias("row"), F.col(id_col), F.col(text_col).cast("string").alias("text"))
-    schema = _ALIGNED.format(id=f"`{id_col}`", kind=docs.schema[id_col].dataType.simpleString())
-    return saved(rows.mapInArrow(_aligner(vocabulary, model), schema))
+    documents: DataFrame
+    links: DataFrame
 
 
-def _pairs(ids: list[np.ndarray], sizes: list[np.ndarray], text: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Text, token pair and number of every link of the groups, large groups by distinct tokens."""
-    p, q = (s.astype(np.int64) for s in sizes)
-    starts = [np.cumsum(s) - s for s in (p, q)]
-    small = p * q <= _LARGE_GROUP
-    n = np.where(small, p * q, 0)
-    group = np.repeat(np.arange(len(n)), n)
-    place = np.arange(len(group)) - (np.cumsum(n) - n)[group]
-    a, b = ids[0][starts[0][group] + place // q[group]], ids[1][starts[1][group] + place % q[group]]
-    found = [(text[group], a.astype(np.int64) << 32 | b, np.ones(len(group), np.int64))]
-    for g in np.flatnonzero(~small):
-        (a, m), (b, n) = (np.unique(i[s[g] : s[g] + z[g]], return_counts=True) for i, s, z in zip(ids, starts, (p, q), strict=True))
-        pairs = (a.astype(np.int64)[:, None] << 32 | b).ravel()
-        found.append((np.full(len(pairs), text[g]), pairs, np.outer(m, n).ravel()))
-    return tuple(np.concatenate(x) for x in zip(*found, strict=True))
-
+def align_tokens(
+    docs: DataFrame, vocabulary: bytes, model: bytes, id_col: str = "doc_id", text_col: str = "text", block_tokens: int = BLOCK_TOKENS
+) -> Alignment:
+    """One row for each document: row (a number of its own), its id, n_first and n_second (its tokens
+    by a byte-level vocabulary and by a SentencePiece model), n_groups, and groups as text: first
+    ids, a bar and second ids, with semicolons between groups ('1,2|3;4|5,6').
 
-def _linker(block_tokens: int):
-    def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Blocks of documents with their distinct token pairs, how many documents hold each, and
-        each document's pairs by their place in that list."""
-        number, held, tokens = TaskContext.get().partitionId() << 32, [], 0
-
-        def block() -> pa.RecordBatch:
-            rows, text, pairs, times = (np.concatenate(x) for x in zip(*held, strict=True))
-            distinct, place = np.unique(pairs, return_inverse=True)
-            # One entry for each document and pair.
-            key = text * len(distinct) + place
-            order = np.argsort(key, kind="stable")
-            key = key[order]
-            starts = np.flatnonzero(np.append(True, key[1:] != key[:-1])[: len(key)])
-            place, text, times = key[starts] % max(len(distinct), 1), key[starts] // max(len(distinct), 1), np.add.reduceat(times[order], starts) if len(starts) else times
-            columns = [distinct, np.bincount(place, minlength=len(distinct)), rows, np.searchsorted(text, np.arange(len(rows) + 1)), place.astype(np.int32), times]
-            return pa.record_batch([pa.array([number]), *(pa.array([c]) for c in columns)], names=["block", "pairs", "documents", "rows", "bounds", "places", "times"])
-
-        texts = 0
-        for batch in batches:
-            for k in range(0, batch.num_rows, 256):
-                part = batch.slice(k, 256)
-                ids = [part.column(c).flatten().to_numpy() for c in ("first_ids", "second_ids")]
-                sizes = [part.column(c).flatten().to_numpy() for c in ("first_sizes", "second_sizes")]
-                text = np.repeat(np.arange(part.num_rows), part.column("first_sizes").value_lengths().to_numpy())
-                found = _pairs(ids, sizes, text)
-                held.append((part.column("row").to_numpy(), found[0] + texts, *found[1:]))
-                texts, tokens = texts + part.num_rows, tokens + len(found[0])
-                if tokens >= block_tokens:
-                    yield block()
-                    number, held, tokens, texts = number + 1, [], 0, 0
-        if held:
-            yield block()
-
-    return link
+    A text is encoded with one space before it, and special tokens written in it are plain text.
+    Null and empty texts have no tokens and an empty `groups`, and so have texts that a tokenizer
+    does not keep byte for byte. Repeated rows and rows without an id are aligned like any other.
+    Other columns are ignored. The result is written once, so the row numbers stay the same.
+    """
+    rows = docs.select(F.monotonically_increasing_id().alias("row"), F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"))
+    schema = f"row long, id {docs.schema[id_col].dataType.simpleString()}, n_first long, n_second long, n_groups long, groups string, {_LINKS}"
+    found = saved(rows.mapInArrow(_aligner(vocabulary, model, block_tokens), schema))
+    documents = found.where("block IS NULL").select("row", F.col("id").alias(id_col), "n_first", "n_second", "n_groups", "groups")
+    return Alignment(documents, found.where("block IS NOT NULL").select(*(c.split()[0] for c in _LINKS.split(", "))))
 
 
 def _summed(block: pa.Table, pairs: pa.Table) -> pa.Table:
@@ -222,47 +254,22 @@ def _summed(block: pa.Table, pairs: pa.Table) -> pa.Table:
     return pa.table([rows, *(s[bounds[1:]] - s[bounds[:-1]] for s in sums)], names=["row", "n_links", "n_best", "count_sum"])
 
 
-def count_links(aligned: DataFrame, block_tokens: int = BLOCK_TOKENS) -> DataFrame:
-    """Columns row, n_links, n_best and count_sum for each row of align_tokens().
+def count_links(aligned: Alignment) -> DataFrame:
+    """Columns row, n_links, n_best and count_sum for each aligned document.
 
     Every token of a group is linked with all of the other tokenizer's in it. A pair of token ids
-    counts once for each document that holds it linked, in whatever row. n_best are the links
-    whose pair has the highest count of all with its first token, ties included, and count_sum
-    adds up the counts of all links. Rows without tokens have zeros.
+    counts once for each document that holds it linked, repeated rows included. n_best are the
+    links whose pair has the highest count of all with its first token, ties included, and
+    count_sum adds up the counts of all links. Documents without tokens have zeros.
 
     Documents are taken in blocks, so a common pair is sent once for each block and not once for
     each document.
     """
-    schema = "block long, pairs array<long>, documents array<long>, rows array<long>, bounds array<long>, places array<int>, times array<long>"
-    linked = saved(aligned.select("row", "first_ids", "second_ids", "first_sizes", "second_sizes").mapInArrow(_linker(block_tokens), schema))
-    pairs = linked.select("block", F.posexplode(F.arrays_zip("pairs", "documents")).alias("place", "held")).select("block", "place", F.col("held.pairs").alias("pair"), "held.documents")
+    links = aligned.links
+    pairs = links.select("block", F.posexplode(F.arrays_zip("pairs", "documents")).alias("place", "held")).select("block", "place", F.col("held.pairs").alias("pair"), "held.documents")
     counts = saved(pairs.groupBy("pair").agg(F.sum("documents").alias("count")).withColumn("first", F.shiftright("pair", 32)))
     highest = counts.groupBy("first").agg(F.max("count").alias("highest"))
     counts = saved(counts.join(highest, "first").select("pair", "count", (F.col("count") == F.col("highest")).cast("int").alias("best")))
     found = pairs.join(counts, "pair").select(F.col("block").alias("of"), "place", "count", "best")
-    return linked.drop("pairs", "documents").groupBy("block").cogroup(found.groupBy("of")).applyInArrow(_summed, "row long, n_links long, n_best long, count_sum long")
-
-
-def written_groups(aligned: DataFrame) -> DataFrame:
-    """The rows of align_tokens() with their groups as text: first ids, a bar, second ids, groups
-    parted by semicolons ('1,2|3;4|5,6'). Rows without tokens have an empty text."""
-    ids = [c for c in aligned.columns if c not in ("first_ids", "second_ids", "first_sizes", "second_sizes")]
-
-    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            texts = []
-            for first, second, p, q in zip(*(batch.column(c) for c in ("first_ids", "second_ids", "first_sizes", "second_sizes")), strict=True):
-                first, second, p, q = (x.values.to_numpy() for x in (first, second, p, q))
-                ends = np.cumsum(p), np.cumsum(q)
-                # Each token is followed by a comma, but the last ones of a group by a bar or semicolon.
-                marks = np.zeros(len(first) + len(second), np.int64)
-                tokens = np.empty(len(marks), np.int64)
-                of_first, of_second = np.repeat(ends[1] - q, p) + np.arange(len(first)), np.repeat(ends[0], q) + np.arange(len(second))
-                tokens[of_first], tokens[of_second] = first, second
-                marks[of_first[ends[0] - 1]], marks[of_second[ends[1] - 1]] = 1, 2
-                texts.append("".join([f"{t}{',|;'[m]}" for t, m in zip(tokens.tolist(), marks.tolist(), strict=True)])[:-1])
-            yield pa.record_batch([*(batch.column(c) for c in ids), pa.array(texts, pa.string())], names=[*ids, "groups"])
-
-    schema = ", ".join(f"`{c}` {aligned.schema[c].dataType.simpleString()}" for c in ids)
-    return aligned.mapInArrow(write, f"{schema}, groups string")
-
+    documents = links.drop("pairs", "documents").groupBy("block")
+    return documents.cogroup(found.groupBy("of")).applyInArrow(_summed, "row long, n_links long, n_best long, count_sum long")
