@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from ludex.llm import language_id
 from ludex.llm.decontamination import find_benchmark_passages
 from ludex.llm.embedding_dedup import near_duplicate_vectors
+from ludex.llm.license_scan import scan_licenses
 from ludex.llm.line_dedup import drop_common_lines
 from ludex.llm.near_duplicates import near_duplicates
 from ludex.llm.pieces import decode_pieces, encode_pieces, read_model
@@ -107,3 +108,18 @@ def aligned_tokens(spark: SparkSession, root: str) -> DataFrame:
     documents = aligned.documents.select("row", "doc_id", F.col("n_first").alias("n_a"), F.col("n_second").alias("n_b"), "n_groups", digest)
     columns = ["doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256"]
     return documents.join(count_links(aligned), "row").select(*columns)
+
+
+def document_licenses(spark: SparkSession, root: str) -> DataFrame:
+    """Which licences and rights every document mentions, and where its fixed phrases stand."""
+    found = scan_licenses(_table(spark, root, "documents"))
+    return found.select(
+        "doc_id",
+        "n_words",
+        F.size("places").cast("long").alias("n_base"),
+        F.array_min("places.word").alias("first_word"),
+        F.array_max("places.word").alias("last_word"),
+        F.array_join(F.array_sort(F.array_distinct("places.label")), ",").alias("base_labels"),
+        F.array_join("labels", ",").alias("labels"),
+        "score",
+    )

@@ -66,7 +66,7 @@ def expected(texts):
             *(sum(len(group[k]) for group in found) for k in (0, 1)), len(found), sum(linked.values()),
             sum(n for pair, n in linked.items() if count[pair] == best[pair[0]]), sum(n * count[pair] for pair, n in linked.items()),
             hashlib.sha256(written.encode()).hexdigest() if found else "",
-        )
+        )
 
 
 def test_report_equals_a_plain_alignment(spark, tmp_path):
