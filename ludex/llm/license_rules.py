@@ -283,5 +283,5 @@ reserved            remark direitos      (?:todos os )?direitos reservados
 reserved            remark diritti       (?:tutti i )?diritti riservati
 copyright           remark copyright     copyright (?:c )?(?:19|20)[0-9]{2}(?: (?:19|20)[0-9]{2})?
 copyright           remark copyright     copyright (?:holder|owner)s?
-no-license          remark permission    (?:may not be|do not) (?:used?|cop(?:y|ied)|reproduced?|republish(?:ed)?) without (?:prior |express |written )*permission
+no-license          remark without       (?:may not be|do not) (?:use|used|copy|copied|reproduce|reproduced|republish|republished) without (?:prior |express |written )*permission
 """.strip()
