@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ludex.llm import language_id
+from ludex.llm.collocations import collocations
 from ludex.llm.decontamination import find_benchmark_passages
 from ludex.llm.embedding_dedup import near_duplicate_vectors
 from ludex.llm.license_scan import scan_licenses
@@ -123,3 +124,8 @@ def document_licenses(spark: SparkSession, root: str) -> DataFrame:
         F.array_join("labels", ",").alias("labels"),
         "score",
     )
+
+
+def phrase_collocations(spark: SparkSession, root: str) -> DataFrame:
+    """The phrases of two and three words that hold together most strongly in each language."""
+    return collocations(_table(spark, root, "documents"))

@@ -13,10 +13,13 @@ from pyspark.sql import functions as F
 from ludex.session import checkpoint_dir
 
 
-def saved(df: DataFrame) -> DataFrame:
-    """The same rows read back from a table in the shared checkpoint folder, without their lineage."""
+def saved(df: DataFrame, *folders_by: str) -> DataFrame:
+    """The same rows read back from a table in the shared checkpoint folder, without their lineage.
+
+    A table with a folder for each value of its last columns is read in part by filters on them.
+    """
     path = f"{checkpoint_dir(df.sparkSession)}/table-{uuid.uuid4().hex}"
-    df.write.parquet(path)
+    df.write.partitionBy(*folders_by).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
