@@ -13,6 +13,7 @@ a place there can only start the counting of others too early, which costs work
 from __future__ import annotations
 
 import hashlib
+import zlib
 from collections.abc import Iterator
 from functools import reduce
 
@@ -47,11 +48,13 @@ def _slices(raw: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> pa.Array:
     return pa.LargeStringArray.from_buffers(len(starts), pa.py_buffer(offsets.astype(np.int64)), pa.py_buffer(raw[places])).cast(pa.string())
 
 
-def _counter(step: int, shards: int, reached: list[np.ndarray]):
-    """Counts the phrases that are due in a scan: `reached` says for each length from one word on in
+def _counter(step: int, shards: int, reached_places: list[np.ndarray]):
+    """Counts the phrases that are due in a scan: the arrays say for each length from one word on in
     which scan a phrase of each place reached the threshold."""
+    packed = [zlib.compress(places, 1) for places in reached_places]  # Most places are alike.
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        reached = [np.frombuffer(zlib.decompress(places), np.uint8) for places in packed]
         for batch in batches:
             texts, languages = as_strings(batch.column("text")), batch.column("lang").dictionary_encode()
             names = [n.as_py() for n in languages.dictionary]
