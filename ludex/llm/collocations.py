@@ -2,12 +2,12 @@
 
 The corpus is dealt into shards that are scanned in turn, again and again. Words are counted from
 the start; a longer phrase is counted from the scan after both of its parts, without the last and
-without the first word, have reached the threshold, and for one full cycle, so each of its
-occurrences counts once. Long phrases are thus counted while shorter ones still are, and few scans
-are needed beyond the first cycle.
+without the first word, have reached the threshold, until it reaches the threshold itself or has
+been through one full cycle. Long phrases are thus counted while shorter ones still are.
 
-Which parts have reached the threshold is kept in arrays of fixed size, by hash. Phrases that share
-a place there can only start the counting of others too early, which costs work but changes no count.
+Phrases are counted by hash, and arrays of fixed size say where one has reached the threshold. A
+last scan spells and counts the phrases of these places. Phrases that share a place by chance cost
+work there but change no result.
 """
 
 from __future__ import annotations
@@ -15,7 +15,6 @@ from __future__ import annotations
 import hashlib
 import zlib
 from collections.abc import Iterator
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -28,7 +27,7 @@ from ludex.llm.words import as_strings, blocks, byte_ranges, digest_ranges, mix
 MIN_COUNT = 10
 LONGEST = 3
 TOP = 2000
-SHARDS = 4
+SHARDS = 2
 UNKNOWN_LANGUAGE = "und"
 _PLACE_BITS = 24
 _NEVER = 255
@@ -41,97 +40,137 @@ _KIND[[9, 32]] = 1
 _KIND[[*b".,;:!?", *range(10, 14)]] = 2
 
 
-def _slices(raw: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> pa.Array:
-    """The byte ranges as strings."""
-    offsets = np.append(0, np.cumsum(ends - starts))
-    places = np.arange(offsets[-1]) + np.repeat(starts - offsets[:-1], ends - starts)
-    return pa.LargeStringArray.from_buffers(len(starts), pa.py_buffer(offsets.astype(np.int64)), pa.py_buffer(raw[places])).cast(pa.string())
-
-
-def _counter(step: int, shards: int, reached_places: list[np.ndarray]):
-    """Counts the phrases that are due in a scan: the arrays say for each length from one word on in
-    which scan a phrase of each place reached the threshold."""
-    packed = [zlib.compress(places, 1) for places in reached_places]  # Most places are alike.
+class _Phrases:
+    """The words and phrases of a block of texts."""
+
+    def __init__(self, raw: np.ndarray, offsets: np.ndarray, seeds: np.ndarray):
+        """`seeds` has a number for the language of each text."""
+        raw, kind = _LOWER[raw], _KIND[raw]
+        word = kind == 0
+        edge = np.zeros(len(raw) + 1, bool)
+        edge[offsets] = True
+        opens, closes = word.copy(), word.copy()
+        opens[1:] &= ~word[:-1] | edge[1:-1]
+        closes[:-1] &= ~word[1:] | edge[1:-1]
+        opens, closes = np.flatnonzero(opens), np.flatnonzero(closes) + 1
+        self.text = np.searchsorted(offsets, opens, side="right") - 1
+        breaks = np.append(0, np.cumsum(kind == 2, dtype=np.int32))
+        # Whether a word goes on to the next one.
+        self.joined = np.append((self.text[1:] == self.text[:-1]) & (breaks[opens[1:]] == breaks[closes[:-1]]), False)
+        self.words = digest_ranges(raw, opens, closes)
+        self.seeds = seeds[self.text]
+        # With one space left between words, each phrase is one range of bytes.
+        kept = word.copy()
+        kept[1:] |= word[:-1]
+        place = np.append(0, np.cumsum(kept, dtype=np.int32))
+        self.plain, self.opens, self.closes = np.where(word, raw, 32)[kept], place[opens], place[closes]
+
+    def of_length(self, longest: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+        """For each length the first words of all phrases and their hashes."""
+        begins, hashes = np.arange(len(self.words)), mix(self.words ^ self.seeds)
+        yield 1, begins, hashes
+        for length in range(2, longest + 1):
+            going_on = self.joined[begins + length - 2]
+            begins, hashes = begins[going_on], hashes[going_on]
+            hashes = mix(hashes * _BASE + self.words[begins + length - 1])
+            yield length, begins, hashes
+
+    def spelled(self, begins: np.ndarray, length: int) -> pa.Array:
+        starts, ends = self.opens[begins], self.closes[begins + length - 1]
+        offsets = np.append(0, np.cumsum(ends - starts, dtype=np.int64))
+        places = np.arange(offsets[-1]) + np.repeat(starts - offsets[:-1], ends - starts)
+        return pa.LargeStringArray.from_buffers(len(starts), pa.py_buffer(offsets), pa.py_buffer(self.plain[places])).cast(pa.string())
+
+
+def _places(hashes: np.ndarray) -> np.ndarray:
+    return (hashes >> np.uint64(64 - _PLACE_BITS)).astype(np.int64)
+
+
+def _phrases(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Array, np.ndarray, _Phrases]]:
+    """Languages, that of each text, and phrases of all blocks of texts."""
+    for batch in batches:
+        texts, languages = as_strings(batch.column("text")), batch.column("lang").dictionary_encode()
+        seeds = [int.from_bytes(hashlib.blake2b(n.as_py().encode(), digest_size=8).digest()) for n in languages.dictionary]
+        codes = languages.indices.to_numpy()
+        for first, last in blocks(texts):
+            raw, offsets = byte_ranges(texts, first, last)
+            if len(raw):
+                yield languages.dictionary, codes[first:last], _Phrases(raw, offsets, np.array(seeds, np.uint64)[codes[first:last]])
+
+
+def _counter(step: int, shards: int, packed: list[bytes]):
+    """Counts the phrases that are due in a scan. The arrays say for each length in which scan a
+    phrase of each place reached the threshold."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         reached = [np.frombuffer(zlib.decompress(places), np.uint8) for places in packed]
-        for batch in batches:
-            texts, languages = as_strings(batch.column("text")), batch.column("lang").dictionary_encode()
-            names = [n.as_py() for n in languages.dictionary]
-            seeds = np.array([int.from_bytes(hashlib.blake2b(n.encode(), digest_size=8).digest()) for n in names], np.uint64)
-            codes = languages.indices.to_numpy()
-            for first, last in blocks(texts):
-                raw, offsets = byte_ranges(texts, first, last)
-                if not len(raw):
-                    continue
-                raw, kind = _LOWER[raw], _KIND[raw]
-                word = kind == 0
-                edge = np.zeros(len(raw) + 1, bool)
-                edge[offsets] = True
-                opens, closes = word.copy(), word.copy()
-                opens[1:] &= ~word[:-1] | edge[1:-1]
-                closes[:-1] &= ~word[1:] | edge[1:-1]
-                opens, closes = np.flatnonzero(opens), np.flatnonzero(closes) + 1
-                row = np.searchsorted(offsets, opens, side="right") - 1
-                language = codes[first + row]
-                # With one separator left between words, each phrase is one range of bytes.
-                kept = word.copy()
-                kept[1:] |= word[:-1]
-                place = np.append(0, np.cumsum(kept))
-                plain = np.where(word, raw, 32)[kept]
-                breaks = np.append(0, np.cumsum(kind == 2))
-                joined = np.append((row[1:] == row[:-1]) & (breaks[opens[1:]] == breaks[closes[:-1]]), False)
-
-                words = digest_ranges(raw, opens, closes)
-                begins, hashes, before = np.arange(len(opens)), mix(words ^ seeds[language]), None
-                for length in range(1, len(reached) + 2):
-                    if length > 1:
-                        going_on = joined[begins + length - 2]
-                        begins, hashes = begins[going_on], hashes[going_on]
-                        hashes = mix(hashes * _BASE + words[begins + length - 1])
-                        # Both parts, that from this word on and that from the next one, are phrases one word shorter.
-                        since = np.maximum(before[begins], before[begins + 1]).astype(np.int64) + 1
-                        due = (since <= step) & (step < since + shards)
-                    else:
-                        due = np.full(len(begins), step < shards)
-                    places = (hashes >> np.uint64(64 - _PLACE_BITS)).astype(np.int64)
-                    if length <= len(reached):
-                        before = np.full(len(opens) + 1, _NEVER, np.uint8)
-                        before[begins] = reached[length - 1][places]
-                    if not due.any():
-                        continue
-                    _, at, n = np.unique(hashes[due], return_index=True, return_counts=True)
-                    at = np.flatnonzero(due)[at]
-                    phrases = _slices(plain, place[opens[begins[at]]], place[closes[begins[at] + length - 1]])
-                    columns = [languages.dictionary.take(pa.array(language[begins[at]])), phrases, pa.array(np.full(len(at), length, np.int32)), pa.array(places[at].astype(np.int32)), pa.array(n)]
-                    yield pa.record_batch(columns, names=["lang", "phrase", "length", "place", "n"])
+        for _, _, phrases in _phrases(batches):
+            before = None
+            for length, begins, hashes in phrases.of_length(len(reached)):
+                own = reached[length - 1][_places(hashes)]
+                since = np.zeros(len(begins), np.int64)
+                if before is not None:
+                    since = np.maximum(before[begins], before[begins + 1]).astype(np.int64) + 1
+                before = np.full(len(phrases.words) + 1, _NEVER, np.uint8)
+                before[begins] = own
+                due = (own == _NEVER) & (since <= step) & (step < since + shards)
+                found, at, n = np.unique(hashes[due], return_index=True, return_counts=True)
+                if len(found):
+                    columns = [found.view(np.int64), np.full(len(found), length, np.int32), (since[due][at] + shards).astype(np.int32), n]
+                    yield pa.record_batch([pa.array(c) for c in columns], names=["hash", "length", "until", "n"])
 
     return count
 
 
-def count_phrases(texts: DataFrame, min_count: int = MIN_COUNT, longest: int = LONGEST, shards: int = SHARDS) -> DataFrame:
-    """Columns lang, phrase, length and n: all words, and every longer phrase of up to `longest`
-    words with at least `min_count` occurrences (and some others), of texts with the columns lang
-    and text, not null."""
+def _speller(packed: list[bytes]):
+    """Spells and counts the phrases of all places that reached the threshold, and all words of each
+    language as a phrase of length 0."""
+
+    def spell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        reached = [np.frombuffer(zlib.decompress(places), np.uint8) for places in packed]
+        for languages, codes, phrases in _phrases(batches):
+            codes = codes[phrases.text]
+            total = np.bincount(codes, minlength=len(languages))
+            yield pa.record_batch([languages, pa.array([""] * len(total)), pa.array(np.zeros(len(total), np.int32)), pa.array(total)], names=["lang", "phrase", "length", "n"])
+            for length, begins, hashes in phrases.of_length(len(reached)):
+                own = reached[length - 1][_places(hashes)] != _NEVER
+                _, at, n = np.unique(hashes[own], return_index=True, return_counts=True)
+                at = begins[own][at]
+                if len(at):
+                    columns = [languages.take(pa.array(codes[at])), phrases.spelled(at, length), pa.array(np.full(len(at), length, np.int32)), pa.array(n)]
+                    yield pa.record_batch(columns, names=["lang", "phrase", "length", "n"])
+
+    return spell
+
+
+def frequent_phrases(texts: DataFrame, min_count: int = MIN_COUNT, longest: int = LONGEST, shards: int = SHARDS) -> DataFrame:
+    """Columns lang, phrase, length and n: all phrases of up to `longest` words with at least
+    `min_count` occurrences in texts with the columns lang and text, not null. A phrase of length 0
+    has the number of all words of its language."""
     dealt = saved(texts.select("lang", "text", F.pmod(F.monotonically_increasing_id(), F.lit(shards)).cast("int").alias("shard")), "shard")
-    reached = [np.full(1 << _PLACE_BITS, _NEVER, np.uint8) for _ in range(longest - 1)]
-    sums, counts, step, until = None, [], 0, shards
-    while step < until:
+    reached = [np.full(1 << _PLACE_BITS, _NEVER, np.uint8) for _ in range(longest)]
+    packed = [zlib.compress(places, 1) for places in reached]
+    waiting, step, end = None, 0, shards
+    while step < end:
         scanned = dealt.where(F.col("shard") == step % shards).select("lang", "text")
-        found = scanned.mapInArrow(_counter(step, shards, reached), "lang string, phrase string, length int, place int, n long")
-        counts.append(saved(found.groupBy("lang", "phrase", "length", "place").agg(F.sum("n").alias("n"))))
-        # The sum of a place is no less than the count of any phrase in it.
-        new = counts[-1].where(F.col("length") < longest).select("length", "place", F.lit(0).cast("long").alias("before"), F.col("n").alias("now"))
-        every = new if sums is None else new.union(sums.select("length", "place", F.col("now"), F.col("now")))
-        sums = saved(every.groupBy("length", "place").agg(F.sum("before").alias("before"), F.sum("now").alias("now")))
-        risen = sums.where((F.col("before") < min_count) & (F.col("now") >= min_count)).select("length", "place").toArrow()
+        found = scanned.mapInArrow(_counter(step, shards, packed), "hash long, length int, until int, n long")
+        found = found if waiting is None else found.union(waiting)
+        counts = found.groupBy("hash", "length").agg(F.max("until").alias("until"), F.sum("n").alias("n"))
+        # What neither reached the threshold nor has more shards to come is done with.
+        counts = saved(counts.where((F.col("n") >= min_count) | (F.col("until") > step + 1)))
+        waiting = counts.where(F.col("n") < min_count).select("hash", "length", "until", "n")
+        place = F.shiftrightunsigned("hash", 64 - _PLACE_BITS).cast("int")
+        risen = counts.where(F.col("n") >= min_count).select("length", place.alias("place")).distinct().toArrow()
         lengths, places = (risen.column(c).to_numpy() for c in ("length", "place"))
         for length in np.unique(lengths):
-            reached[length - 1][places[lengths == length]] = step
-        if len(lengths):
-            until = step + 1 + shards
+            own = places[lengths == length]
+            reached[length - 1][own[reached[length - 1][own] == _NEVER]] = step
+            packed[length - 1] = zlib.compress(reached[length - 1], 1)
+        if (lengths < longest).any():
+            end = step + 1 + shards
         step += 1
-    return reduce(DataFrame.union, counts).groupBy("lang", "phrase", "length").agg(F.sum("n").alias("n"))
+    counts = dealt.select("lang", "text").mapInArrow(_speller(packed), "lang string, phrase string, length int, n long")
+    return counts.groupBy("lang", "phrase", "length").agg(F.sum("n").alias("n")).where((F.col("n") >= min_count) | (F.col("length") == 0))
 
 
 def _inner(phrase: Column, longest: int) -> Column:
@@ -163,8 +202,7 @@ def collocations(
     each time. Other columns are ignored.
     """
     texts = docs.select(F.coalesce(F.col(lang_col).cast("string"), F.lit(UNKNOWN_LANGUAGE)).alias("lang"), F.col(text_col).cast("string").alias("text"))
-    counts = saved(count_phrases(texts.where(F.length("text") > 0), min_count, longest, shards))
-    frequent = saved(counts.where(F.col("n") >= min_count))
+    frequent = saved(frequent_phrases(texts.where(F.length("text") > 0), min_count, longest, shards))
     candidates = frequent.where("length > 1").withColumnRenamed("n", "a")
     cuts = candidates.withColumn("k", F.explode(F.sequence(F.lit(1), F.col("length") - 1)))
     cuts = cuts.withColumn("left", F.expr("substring_index(phrase, ' ', k)")).withColumn("right", F.expr("substring_index(phrase, ' ', k - length)"))
@@ -178,5 +216,5 @@ def collocations(
     scored = weakest.join(inside, ["lang", "phrase"], "left").where(F.col("longer").isNull() | (2 * F.col("longer") < F.col("a")))
     order = Window.partitionBy("lang").orderBy(F.desc("cut.score"), F.desc("a"), "phrase")
     best = scored.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= top)
-    words = counts.where("length = 1").groupBy("lang").agg(F.sum("n").alias("n"))
+    words = frequent.where("length = 0").select("lang", "n")
     return best.join(words, "lang").select("lang", F.col("rank").cast("long").alias("rank"), "phrase", "a", "cut.l", "cut.r", "n", "cut.score")
