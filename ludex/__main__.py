@@ -15,12 +15,12 @@ import ast
 import inspect
 import sys
 
-from ludex.plans import checkout, forms, insights, maintenance, quality, reporting, storefront
+from ludex.plans import checkout, forms, insights, maintenance, pricing, quality, recommendations, reporting, storefront
 from ludex.session import PUBLISHED_CONF, build_session
 from ludex.streaming import carts as stream_carts
 from ludex.streaming import forms as stream_forms
 
-MODULES = [storefront, reporting, checkout, quality, forms, maintenance, insights, stream_carts, stream_forms]
+MODULES = [storefront, reporting, checkout, quality, forms, maintenance, insights, recommendations, pricing, stream_carts, stream_forms]
 
 
 def jobs() -> dict[str, object]:

@@ -183,7 +183,7 @@ def checkout_outcomes(
         checkout_items.join(known, "game_id", "left")
         .join(owned, ["game_id", "user_id"], "left")
         .join(first, ["user_id", "game_id"], "inner")
-        .select("event_id", "user_id", "game_id", "purchase_date", reason.alias("reason"))
+        .select("event_id", "user_id", "game_id", "ts", "purchase_date", reason.alias("reason"))
     )
 
 

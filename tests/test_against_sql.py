@@ -7,7 +7,7 @@ from pathlib import Path
 
 import pytest
 
-from ludex.plans import checkout, insights, maintenance, quality, reporting, storefront
+from ludex.plans import checkout, insights, maintenance, quality, recommendations, reporting, storefront
 from tests.conftest import duck, rows_of_duck, rows_of_spark, store_root
 
 SQL_DIR = Path(__file__).resolve().parent.parent / "ludex" / "plans" / "sql"
@@ -34,6 +34,7 @@ JOBS = {
         "ratings_out_of_range", "reviews_without_purchase", "repeat_reviews", "purchases_before_release",
     ]},
     "write_store_snapshot": maintenance.write_store_snapshot,
+    **{name: getattr(recommendations, name) for name in ["recommended_games", "genre_affinity", "buyer_retention"]},
     **{name: getattr(insights, name) for name in ["sales_by_month", "cart_funnel_by_game", "developer_payouts", "review_quality_by_game", "repeat_buyers_by_developer"]},
 }
 
