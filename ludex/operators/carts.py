@@ -8,11 +8,12 @@ Every event gets a cart number: the count of the user's closing events (checkout
 strictly before it. An add with cart number n is in cart n; closing event number n closes
 cart n. That turns the sequential state machine into one grouping on (user_id, cart_no).
 
-The running count is per user, and one account may hold a large share of all events, so
-it is not one window per user. It is computed in two levels: a window per (user, time
-bucket) counts closings inside the bucket, a small window per user over the bucket totals
-(one row per bucket the user was active in) gives each bucket's offset, and a join on
-(user, bucket) adds them. No task ever holds more than one user-bucket of events.
+The running count is per user, and one account may hold a large share of all events. Its events
+are therefore cut into segments of time, by the second where even an hour holds too many. A window
+counts closings inside each segment, and a small one over the segments' totals carries them on.
+All other accounts are one segment each.
+
+Open carts need no count: they are what a user added after their last closing event.
 """
 
 from __future__ import annotations
@@ -25,7 +26,8 @@ from ludex.functions.parse import utc_date
 
 CART_KINDS = ("add", "checkout", "logout")
 CLOSING_KINDS = ("checkout", "logout")
-DEFAULT_BUCKET_SECONDS = 3600
+# Accounts and hours with more events than this are cut into segments.
+SEGMENT_EVENTS = 1_000_000
 
 
 def usable_events(events: DataFrame) -> DataFrame:
@@ -45,43 +47,57 @@ def clean_events(events: DataFrame) -> DataFrame:
     return usable_events(events).distinct()
 
 
-def number_carts(events: DataFrame, bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
+def _segmented(events: DataFrame, segment_events: int) -> DataFrame:
+    """The events with _segment, which rises with time, and _cut, whether their user has several.
+
+    The broadcast tables have at most one row for each `segment_events` events of the log.
+    """
+    hour = F.floor(F.unix_micros("ts") / F.lit(3_600_000_000)).alias("_hour")
+    many = F.col("count") > segment_events
+    busy = F.broadcast(events.groupBy("user_id").count().where(many).select("user_id", F.lit(True).alias("_cut")))
+    full = events.select("user_id", hour).join(busy, "user_id", "left_semi").groupBy("user_id", "_hour").count()
+    full = F.broadcast(full.where(many).select("user_id", "_hour", F.lit(True).alias("_full")))
+    second = F.floor(F.unix_micros("ts") / F.lit(1_000_000))
+    segment = F.when(F.col("_cut").isNull(), 0).when(F.col("_full").isNull(), F.col("_hour") * 3600).otherwise(second)
+    marked = events.select("*", hour).join(busy, "user_id", "left").join(full, ["user_id", "_hour"], "left")
+    return marked.withColumn("_segment", segment).drop("_hour", "_full")
+
+
+def number_carts(events: DataFrame, segment_events: int = SEGMENT_EVENTS) -> DataFrame:
     """Add cart_no = number of the user's closing events before each event in (ts, event_id)
     order, and drop redelivered copies.
 
     `events` must be usable (see usable_events). Copies are identical rows, so they sit next
-    to each other in (ts, event_id) order inside their (user, bucket) and are dropped there,
-    without a separate shuffle of the whole log. The per-bucket table lists every bucket a
-    user was active in (folded map-side) with the count of distinct closing events in it.
+    to each other in (ts, event_id) order inside their segment and are dropped there, without a
+    separate shuffle of the whole log.
     """
     closing = F.col("kind").isin(*CLOSING_KINDS)
-    bucket = F.floor(F.unix_micros("ts") / F.lit(bucket_seconds * 1_000_000)).cast("long")
-    e = events.withColumns({"_bucket": bucket, "_closing": closing.cast("long")})
+    cut = _segmented(events, segment_events)
     # Ordering by every column puts identical rows next to each other.
-    in_bucket = Window.partitionBy("user_id", "_bucket").orderBy("ts", "event_id", "kind", "game_id")
+    inside = Window.partitionBy("user_id", "_segment").orderBy("ts", "event_id", "kind", "game_id")
     row = F.struct("ts", "event_id", "kind", "game_id")
-    e = e.withColumn("_copy", F.coalesce(F.lag(row).over(in_bucket).eqNullSafe(row), F.lit(False)))
-    e = e.where(~F.col("_copy")).drop("_copy")
-    before = in_bucket.rowsBetween(Window.unboundedPreceding, -1)
-    e = e.withColumn("_before", F.coalesce(F.sum("_closing").over(before), F.lit(0)))
-    active = events.select("user_id", bucket.alias("_bucket")).distinct()
-    closings = (
-        events.where(closing)
-        .select("user_id", bucket.alias("_bucket"), "event_id")
-        .distinct()
-        .groupBy("user_id", "_bucket")
-        .agg(F.count(F.lit(1)).alias("_n"))
-    )
-    totals = active.join(closings, ["user_id", "_bucket"], "left").withColumn("_n", F.coalesce("_n", F.lit(0)))
-    earlier = Window.partitionBy("user_id").orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.select("user_id", "_bucket", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_offset"))
+    e = cut.withColumn("_copy", F.coalesce(F.lag(row).over(inside).eqNullSafe(row), F.lit(False))).where(~F.col("_copy"))
+    before = F.sum(closing.cast("long")).over(inside.rowsBetween(Window.unboundedPreceding, -1))
+    totals = cut.where("_cut").groupBy("user_id", "_segment").agg(F.count_distinct(F.when(closing, F.col("event_id"))).alias("_n"))
+    earlier = Window.partitionBy("user_id").orderBy("_segment").rowsBetween(Window.unboundedPreceding, -1)
+    carried = totals.select("user_id", "_segment", F.sum("_n").over(earlier).alias("_carried"))
     return (
-        e.join(offsets, ["user_id", "_bucket"], "inner")
-        .withColumn("cart_no", F.col("_offset") + F.col("_before"))
-        .drop("_bucket", "_closing", "_before", "_offset")
+        e.withColumn("_before", before)
+        .join(carried, ["user_id", "_segment"], "left")
+        .withColumn("cart_no", F.coalesce("_before", F.lit(0)) + F.coalesce("_carried", F.lit(0)))
+        .drop("_segment", "_cut", "_copy", "_before", "_carried")
     )
 
 
+def open_items(events: DataFrame) -> DataFrame:
+    """(user_id, game_id) of carts not closed by the end of the log: the distinct games that each
+    user added after their last closing event. `events` must be usable."""
+    moment = F.struct("ts", "event_id")
+    last = events.where(F.col("kind").isin(*CLOSING_KINDS)).groupBy("user_id").agg(F.max(moment).alias("_last"))
+    added = events.where("kind = 'add'").join(last, "user_id", "left")
+    return added.where(F.col("_last").isNull() | (moment > F.col("_last"))).select("user_id", "game_id").distinct()
+
+
 class Carts:
     """The carts of a click log: one row per (user, cart number) with the cart's distinct
     games and the event that closed it (null while it is open).
@@ -92,7 +108,7 @@ class Carts:
     """
 
     def __init__(
-        self, events: DataFrame, bucket_seconds: int = DEFAULT_BUCKET_SECONDS, clean: bool = True, persist: bool = False
+        self, events: DataFrame, segment_events: int = SEGMENT_EVENTS, clean: bool = True, persist: bool = False
     ):
         """`events` is the raw click log; pass clean=False when it is already clean.
 
@@ -100,7 +116,8 @@ class Carts:
         several outputs from them; call release() afterwards. A lost block is recomputed
         from the same inputs, so this only saves work.
         """
-        numbered = number_carts(usable_events(events) if clean else events, bucket_seconds)
+        self._events = usable_events(events) if clean else events
+        numbered = number_carts(self._events, segment_events)
         closing = F.when(F.col("kind").isin(*CLOSING_KINDS), F.struct("event_id", "kind", "ts"))
         carts = numbered.groupBy("user_id", "cart_no").agg(
             F.collect_set("game_id").alias("games"), F.max(closing).alias("closing")
@@ -124,7 +141,7 @@ class Carts:
 
     def open_items(self) -> DataFrame:
         """(user_id, game_id) of carts not closed by the end of the log."""
-        return self.carts.where(F.col("closing").isNull()).select("user_id", F.explode("games").alias("game_id"))
+        return open_items(self._events)
 
     def checkout_items(self) -> DataFrame:
         """One row per (checkout, game in its cart), with the checkout's time and UTC date."""
@@ -140,10 +157,6 @@ class Carts:
         )
 
 
-def open_carts(events: DataFrame) -> DataFrame:
-    return Carts(events).open_items()
-
-
 def cart_lines(open_items: DataFrame, games: DataFrame) -> DataFrame:
     """Price each open-cart item of a known game, truncating each line to whole units."""
     return open_items.join(games.select("game_id", "name", "price", "discount"), "game_id", "inner").select(

@@ -64,9 +64,9 @@ def model(events):
     return open_items, checkouts, abandoned, bought_rows, rejected
 
 
-def run(spark, events, bucket_seconds):
+def run(spark, events, segment_events):
     df = spark.createDataFrame(events, schemas.CART_EVENTS)
-    structure = carts.Carts(df, bucket_seconds=bucket_seconds)
+    structure = carts.Carts(df, segment_events=segment_events)
     games = spark.createDataFrame(GAMES, schemas.GAMES)
     purchases = spark.createDataFrame(PURCHASES, schemas.PURCHASES)
     items = structure.checkout_items()
@@ -95,7 +95,7 @@ def test_carts_match_sequential_model(spark, events, data):
     # Redeliver a few events as identical copies.
     copies = data.draw(st.lists(st.sampled_from(events), max_size=5))
     log = events + copies
-    assert run(spark, log, bucket_seconds=1800) == model(log)
+    assert run(spark, log, segment_events=data.draw(st.sampled_from([0, 2, 1000]))) == model(log)
 
 
 def test_hand_made_log(spark):
@@ -120,7 +120,7 @@ def test_hand_made_log(spark):
         (14, t(99), 2, "checkout", None),  # earlier in time than event 13 though later in the log
         (15, t(200), 3, "add", 4),       # stays open
     ]
-    got = run(spark, log, bucket_seconds=3600)
+    got = run(spark, log, segment_events=2)
     assert got == model(log)
     open_items, checkouts, abandoned, bought, rejected = got
     assert open_items == {(2, 4), (3, 4)}
@@ -129,6 +129,13 @@ def test_hand_made_log(spark):
     assert rejected == {(4, 1, 2, "owned"), (9, 1, 1, "bought_earlier"), (14, 2, 9, "unknown_game")}
 
 
+def test_a_busy_hour_of_one_user_is_cut_into_many_segments(spark):
+    log = [(k, T0 + dt.timedelta(seconds=k // 3), 7 if k % 10 else 8, "checkout" if k % 17 == 0 else "add", k % 50) for k in range(3000)]
+    segments = carts._segmented(spark.createDataFrame(log, schemas.CART_EVENTS), segment_events=500)
+    sizes = {(r.user_id, r._segment): r["count"] for r in segments.groupBy("user_id", "_segment").count().collect()}
+    assert sizes[8, 0] == 300 and len(sizes) > 900 and max(n for (user, _), n in sizes.items() if user == 7) <= 3
+
+
 def test_event_quality_reasons(spark):
     log = [
         (1, T0, 1, "add", 1), (1, T0, 1, "add", 1),

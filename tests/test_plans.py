@@ -62,10 +62,10 @@ def test_one_users_purchases_are_filtered_at_the_scan(spark):
 def test_cart_numbering_has_no_window_over_a_whole_user(spark):
     s = load_store(spark, store_root("sf0.001"))
     physical = plan_text(carts.number_carts(carts.clean_events(s.cart_events))).split("== Physical Plan ==")[1]
-    # Events are windowed per (user, bucket); only bucket totals are windowed per user.
+    # Events are windowed per (user, segment); only the segments' totals are windowed per user.
     assert "windowspecdefinition(user_id#" in physical
-    event_windows = [line for line in physical.splitlines() if "Window [" in line and "_closing" in line and "ts#" in line]
-    assert event_windows and all("_bucket" in line.split("windowspecdefinition(")[1].split(",")[1] for line in event_windows)
+    event_windows = [line for line in physical.splitlines() if "Window [" in line and "windowspecdefinition(" in line and "ts#" in line]
+    assert event_windows and all("_segment" in line.split("windowspecdefinition(")[1].split(",")[1] for line in event_windows)
 
 
 def test_reporting_jobs_rank_every_row(spark):
