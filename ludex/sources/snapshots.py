@@ -65,16 +65,30 @@ def write_snapshot(
     df: DataFrame, warehouse: str, table: str, cluster_by: list[str] | None = None
 ) -> tuple[int, str]:
     """Write df as the table's next version and publish it; returns (version, folder)."""
-    spark = df.sparkSession
     columns = cluster_by if cluster_by is not None else CLUSTER_BY.get(table, [])
     if columns:
         df = df.repartitionByRange(*columns).sortWithinPartitions(*columns)
+    return _publish({"": df}, warehouse, table)
+
+
+def write_snapshots_together(tables: dict[str, DataFrame], warehouse: str, name: str) -> dict[str, DataFrame]:
+    """Write several tables as the next version of one snapshot; returns them as written.
+
+    They become current all at once, so readers never see some of them new and others old.
+    """
+    _, folder = _publish(tables, warehouse, name)
+    return {table: df.sparkSession.read.schema(df.schema).parquet(f"{folder}/{table}") for table, df in tables.items()}
+
+
+def _publish(parts: dict[str, DataFrame], warehouse: str, table: str) -> tuple[int, str]:
+    spark = next(iter(parts.values())).sparkSession
     table_dir = f"{warehouse.rstrip('/')}/{table}"
     versions = _published(spark, table_dir)
     version = versions[-1][0] + 1 if versions else 1
     token = uuid.uuid4().hex[:12]
     folder = f"{table_dir}/snapshot-{version:06d}-{token}"
-    df.write.mode("errorifexists").parquet(folder)
+    for part, df in parts.items():
+        df.write.mode("errorifexists").parquet(f"{folder}/{part}".rstrip("/"))
     fs, marker = _fs(spark, f"{table_dir}/{MARKER_PREFIX}{version:06d}-{token}")
     fs.create(marker, False).close()
     return version, folder

@@ -8,6 +8,7 @@ from pathlib import Path
 import pytest
 
 from ludex.plans import checkout, insights, maintenance, quality, recommendations, reporting, storefront
+from ludex.streaming.charts import stream_daily_charts
 from tests.conftest import duck, rows_of_duck, rows_of_spark, store_root
 
 SQL_DIR = Path(__file__).resolve().parent.parent / "ludex" / "plans" / "sql"
@@ -35,6 +36,7 @@ JOBS = {
     ]},
     "write_store_snapshot": maintenance.write_store_snapshot,
     **{name: getattr(recommendations, name) for name in ["recommended_games", "genre_affinity", "buyer_retention"]},
+    "stream_daily_charts": stream_daily_charts,
     **{name: getattr(insights, name) for name in ["sales_by_month", "cart_funnel_by_game", "developer_payouts", "review_quality_by_game", "repeat_buyers_by_developer"]},
 }
 
