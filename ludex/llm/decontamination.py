@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from ludex.llm.tables import saved
 
 WINDOW_WORDS = 10
-# Up to this many distinct windows travel with the scan as a hash set; more are joined instead.
-SET_LIMIT = 200_000
+# Hashes of so many distinct windows travel with a scan as one set. Larger benchmarks are searched
+# for in blocks of this size.
+BLOCK_WINDOWS = 200_000
 
 # Words are runs of ASCII letters and digits and of all characters beyond ASCII.
 _WORDS = r"filter(split(coalesce({text}, ''), r'[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+'), w -> w <> '')"
@@ -38,6 +39,7 @@ def find_benchmark_passages(
     item_col: str = "item_id",
     item_text_col: str = "text",
     min_item_words: int = 1,
+    block_windows: int = BLOCK_WINDOWS,
 ) -> DataFrame:
     """One row for each document: its id, n_words, n_hit (words inside passages that are also in
     a benchmark item), items (the sorted ids of those items, as strings) and hits (position and
@@ -58,13 +60,18 @@ def find_benchmark_passages(
         part = part.selectExpr("item", f"explode({_windows(n)}) AS w").select("item", "w.length", "w.hash", "w.words")
         windows = part if windows is None else windows.union(part)
     windows = saved(windows.distinct())
-    hashes = windows.select("length", "hash").distinct().limit(SET_LIMIT + 1).collect()
+    n_blocks = -(-windows.select("length", "hash").distinct().count() // block_windows) or 1
 
-    few = len(hashes) <= SET_LIMIT
-    found = ", ".join(_windows(n, [r.hash for r in hashes if r.length == n] if few else None) for n in lengths)
-    scan = f"transform(array({_WORDS.format(text='text')}), ws -> struct(size(ws) AS n_words, concat({found}) AS windows))[0]"
-    scanned = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text")).selectExpr("id", f"{scan} AS s")
-    scanned = saved(scanned.select("id", "s.n_words", "s.windows"))
+    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"))
+    sizes, scanned = None, None
+    for block in range(n_blocks):
+        hashes = windows.where(F.pmod("hash", F.lit(n_blocks)) == block).select("length", "hash").distinct().collect()
+        found = ", ".join(_windows(n, [r.hash for r in hashes if r.length == n]) for n in lengths)
+        scan = f"transform(array({_WORDS.format(text='text')}), ws -> struct(size(ws) AS n_words, concat({found}) AS windows))[0]"
+        part = saved(texts.selectExpr("id", f"{scan} AS s").select("id", "s.n_words", "s.windows"))
+        sizes = part.select("id", "n_words") if sizes is None else sizes
+        part = part.where(F.size("windows") > 0).select("id", "windows")
+        scanned = part if scanned is None else scanned.union(part)
     hits = (
         scanned.select("id", F.explode("windows").alias("w"))
         .select("id", "w.*")
@@ -74,8 +81,7 @@ def find_benchmark_passages(
     )
     inside = F.array_distinct(F.flatten(F.transform("hits", lambda h: F.sequence(h["position"], h["position"] + h["length"] - 1))))
     return (
-        scanned.select("id", "n_words")
-        .join(hits, "id", "left")
+        sizes.join(hits, "id", "left")
         .select(
             F.col("id").alias(id_col),
             F.col("n_words").cast("long").alias("n_words"),

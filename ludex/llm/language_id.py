@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -14,14 +13,18 @@ from pyspark.sql import functions as F
 from ludex.llm.words import as_strings, blocks, byte_ranges
 
 UNDETERMINED = "und"
-# About so many labelled documents, of at most so many characters, are collected for training.
+# About so many labelled texts, of at most so many characters, are collected for training: equal
+# numbers of different texts for each language, or all that a rare one has.
 SAMPLE_DOCUMENTS = 4000
 SAMPLE_CHARACTERS = 50_000
 
 _BUCKETS = 1 << 15
 _WIDTH = 12
 _ORDERS = (2, 3, 4)
-_LETTER = re.compile(r"[^\W\d_]")
+
+
+def has_letter(text: str) -> bool:
+    return any(map(str.isalpha, text))
 
 
 def _subwords(raw: np.ndarray) -> list[np.ndarray]:
@@ -61,10 +64,12 @@ def train(docs: DataFrame, text_col: str = "text", label_col: str = "lang", epoc
     what all but one in a thousand of its right answers reach, so texts in two languages stay.
     """
     labelled = docs.where(F.col(text_col).isNotNull() & F.col(label_col).isNotNull() & (F.length(text_col) <= SAMPLE_CHARACTERS))
-    total = docs.where(F.col(label_col).isNotNull()).count()
-    share = int(1_000_000 * min(1.0, sample_documents / max(total, 1)))
-    rows = labelled.where(F.pmod(F.xxhash64(text_col), F.lit(1_000_000)) < share).select(text_col, label_col).collect()
-    rows = sorted((t, n) for t, n in rows if _LETTER.search(t))
+    labelled = labelled.select(F.col(text_col).alias("text"), F.col(label_col).cast("string").alias("label"))
+    texts = {r.label: r.n for r in labelled.groupBy("label").agg(F.approx_count_distinct(F.xxhash64("text")).alias("n")).collect()}
+    share = F.create_map(*(F.lit(x) for label, n in texts.items() for x in (label, min(1.0, sample_documents / len(texts) / max(n, 1)))))
+    chosen = F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < 1_000_000 * F.coalesce(share[F.col("label")], F.lit(0.0)) if texts else F.lit(False)
+    # Copies of a chosen text are all chosen, so they are dropped before they are collected.
+    rows = sorted((t, n) for t, n in labelled.where(chosen).distinct().collect() if has_letter(t))
     languages = sorted({n for _, n in rows})
     if not languages:
         return LanguageModel([], np.zeros((_BUCKETS, 0), np.float32), 1.0, 0.0)
@@ -121,7 +126,7 @@ def _predictor(model: LanguageModel):
                 found = _softmax(sums / sizes * model.sharpness) if model.languages else np.zeros((last - first, 1))
                 names = [*model.languages, UNDETERMINED]
                 best = found.argmax(1)
-                letters = np.array([bool(_LETTER.search(t.as_py())) for t in texts.slice(first, last - first)], bool)
+                letters = np.array([has_letter(t.as_py()) for t in texts.slice(first, last - first)], bool)
                 best[~letters] = len(names) - 1
                 score = np.where(letters, found.max(1), 0.0)
                 yield pa.record_batch(
