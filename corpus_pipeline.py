@@ -10,12 +10,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ludex.llm import language_id
-from ludex.llm.decontamination import WINDOW_WORDS, find_benchmark_passages
+from ludex.llm.decontamination import find_benchmark_passages
 from ludex.llm.line_dedup import drop_common_lines
 from ludex.llm.near_duplicates import near_duplicates
 from ludex.llm.pieces import encode_pieces, read_model
 from ludex.llm.tables import saved
 
+# The shortest benchmark items for which documents are dropped.
+MIN_ITEM_WORDS = 5
+
 
 def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
     """The documents whose ids are not in `dropped`. Rows without an id stay."""
@@ -41,12 +44,12 @@ def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, root: str) ->
 
 
 def remove_benchmark_documents(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Drop documents that hold ten consecutive words of a benchmark item.
+    """Drop documents that hold ten consecutive words of a benchmark item, or a whole shorter one.
 
-    Shorter items are left out: their few words occur in clean documents as well.
+    Items of fewer than MIN_ITEM_WORDS words are left out: clean documents hold them as well.
     """
     benchmark = spark.read.parquet(f"{root.rstrip('/')}/benchmark.parquet")
-    found = find_benchmark_passages(docs, benchmark, min_item_words=WINDOW_WORDS)
+    found = find_benchmark_passages(docs, benchmark, min_item_words=MIN_ITEM_WORDS)
     return _without(docs, found.where("n_hit > 0"))
 
 
