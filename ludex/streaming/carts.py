@@ -2,9 +2,10 @@
 
 Events may arrive out of order, late by any time and twice, but carts must apply them per user
 in (ts, event_id) order. The sink therefore keeps every event and derives the carts of the
-users that a micro-batch touches again from all their events. Per committed step it writes:
+users that a micro-batch touches again from all their events. Events are kept in buckets of
+users, and a micro-batch reads only the buckets of its own users. Per committed step it writes:
 
-  events    events seen for the first time
+  events    events seen for the first time, by bucket
   updates   the users this step touched, with their open cart's items and amount now
   bought    everything these users bought from their carts
 
@@ -16,7 +17,7 @@ replayed batch whose step is committed is skipped.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -33,6 +34,13 @@ UPDATES = T.StructType(
 )
 BOUGHT = T.StructType([STEP, *schemas.PURCHASES.fields])
 EVENT_COLUMNS = schemas.CART_EVENTS.fieldNames()
+EVENTS = T.StructType([*schemas.CART_EVENTS.fields, T.StructField("bucket", T.IntegerType())])
+# Kept state stays in the buckets it was written to, so this must not change for existing state.
+BUCKETS = 64
+
+
+def bucket_of(user_id: Column) -> Column:
+    return F.pmod(F.xxhash64(user_id), F.lit(BUCKETS)).cast("int")
 
 
 def _latest(rows: DataFrame, updates: DataFrame) -> DataFrame:
@@ -54,14 +62,17 @@ class CartStreamProcessor:
         if store.consumed(batch_id):
             return
         number, token = store.begin()
-        seen, updates, bought = self._events(), self.updates(), self._bought()
+        updates, bought = self.updates(), self._bought()
 
-        def written(df: DataFrame, table: str, schema: T.StructType) -> DataFrame:
-            store.write(df, table, number, token)
+        def written(df: DataFrame, table: str, schema: T.StructType, *folders_by: str) -> DataFrame:
+            store.write(df, table, number, token, *folders_by)
             return store.read_uncommitted(table, schema, number, token)
 
-        new = batch.select(*EVENT_COLUMNS).dropDuplicates(["event_id"]).join(seen.select("event_id"), "event_id", "left_anti")
-        arrived = written(new.select(*EVENT_COLUMNS), "events", schemas.CART_EVENTS)
+        batch = batch.select(*EVENT_COLUMNS, bucket_of(F.col("user_id")).alias("bucket"))
+        touched = [r.bucket for r in batch.select("bucket").distinct().collect()]
+        seen = self._events().where(F.col("bucket").isin(touched))
+        new = batch.dropDuplicates(["event_id"]).join(seen.select("event_id"), "event_id", "left_anti")
+        arrived = written(new.select(*EVENTS.fieldNames()), "events", EVENTS, "bucket")
         users = arrived.select("user_id").distinct()
         own = seen.join(users, "user_id", "left_semi").unionByName(arrived)
         derived = carts.Carts(own, persist=True)
@@ -77,13 +88,13 @@ class CartStreamProcessor:
         derived.release()
         if number % self.compact_every == 0:
             every = updates.unionByName(changes)
-            store.write(seen.unionByName(arrived), "events_upto", number, token)
+            store.write(self._events().unionByName(arrived), "events_upto", number, token, "bucket")
             store.write(_latest(bought.unionByName(bought_now), every).select(*BOUGHT.fieldNames()), "bought_upto", number, token)
             store.write(every, "updates_upto", number, token)
         store.commit(number, f"b{batch_id}", token)
 
     def _events(self) -> DataFrame:
-        return self.store.read_log("events", "events_upto", schemas.CART_EVENTS)
+        return self.store.read_log("events", "events_upto", EVENTS, in_folders=True)
 
     def _bought(self) -> DataFrame:
         return self.store.read_log("bought", "bought_upto", BOUGHT)

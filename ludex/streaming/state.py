@@ -17,6 +17,7 @@ from __future__ import annotations
 import re
 import uuid
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -75,11 +76,12 @@ class StateStore:
             return self.spark.createDataFrame([], schema)
         return self.spark.read.schema(schema).parquet(self.folder(table, step.number, step.token))
 
-    def read_log(self, table: str, compacted: str, schema: T.StructType) -> DataFrame:
+    def read_log(self, table: str, compacted: str, schema: T.StructType, in_folders: bool = False) -> DataFrame:
         """An append-only table kept as one folder per step plus periodic compactions.
 
         Reads the newest committed `compacted` folder (the whole table up to its step) and
         the `table` folders of the steps after it, so reads do not grow with the step count.
+        `in_folders` is for tables written with a folder for each value of a column.
         """
         steps = self.steps()
         base_step = None
@@ -96,6 +98,8 @@ class StateStore:
                 folders.append(folder)
         if not folders:
             return self.spark.createDataFrame([], schema)
+        if in_folders:
+            return reduce(DataFrame.unionByName, [self.spark.read.schema(schema).parquet(folder) for folder in folders])
         return self.spark.read.schema(schema).parquet(*folders)
 
     def read_uncommitted(self, table: str, schema: T.StructType, number: int, token: str) -> DataFrame:
@@ -106,8 +110,10 @@ class StateStore:
         last = self.last()
         return (last.number + 1 if last else 1), uuid.uuid4().hex[:12]
 
-    def write(self, df: DataFrame, table: str, number: int, token: str) -> None:
-        df.write.mode("errorifexists").parquet(self.folder(table, number, token))
+    def write(self, df: DataFrame, table: str, number: int, token: str, *folders_by: str) -> None:
+        """Write a step's table; with a folder for each value of `folders_by`, filters on these read
+        only the folders that they name."""
+        df.write.mode("errorifexists").partitionBy(*folders_by).parquet(self.folder(table, number, token))
 
     def commit(self, number: int, batch: str, token: str) -> None:
         fs, marker = _fs(self.spark, f"{self.root}/_commit-{number:09d}-{batch}-{token}")

@@ -3,17 +3,19 @@
 from __future__ import annotations
 
 import datetime as dt
+import glob
 import os
 import tempfile
 import time
 
 import pyarrow.parquet as pq
+from pyspark.sql import functions as F
 
 from ludex.operators import carts
 from ludex.sources import schemas
 from ludex.sources.store import load_store, table_path
 from ludex.sources.feeds import stream_table
-from ludex.streaming.carts import CartStreamProcessor, run_cart_stream
+from ludex.streaming.carts import CartStreamProcessor, bucket_of, run_cart_stream
 from ludex.streaming.forms import ingest_form_posts, run_form_stream
 from ludex.streaming.state import StateStore
 from tests.conftest import store_root
@@ -47,6 +49,21 @@ def arrive(root: str, feed: str, files: list[str]) -> None:
         time.sleep(0.01)
 
 
+def test_a_micro_batch_reads_only_the_buckets_of_its_users(spark):
+    root, state = store_root("sf0.001"), tempfile.mkdtemp(prefix="ludex-buckets-")
+    start = dt.datetime(2025, 1, 1)
+    processor = CartStreamProcessor(spark, root, f"{state}/state")
+    processor(spark.createDataFrame([(u, start, u, "add", 1) for u in range(100, 140)], schemas.CART_EVENTS), 0)
+    users = spark.range(100, 140).select("id", bucket_of(F.col("id")).alias("bucket")).collect()
+    own = next(r.bucket for r in users if r.id == 100)
+    for path in glob.glob(f"{state}/state/events/*/bucket=*/*.parquet"):
+        if f"bucket={own}/" not in path:
+            with open(path, "wb") as broken:
+                broken.write(b"unreadable on purpose")
+    processor(spark.createDataFrame([(900, start + dt.timedelta(1), 100, "add", 2)], schemas.CART_EVENTS), 1)
+    assert {r.user_id: r["items"] for r in processor.totals().where("user_id <= 101").collect()} == {100: 2, 101: 1}
+
+
 def batch_settlement(spark, root):
     s = load_store(spark, root)
     structure = carts.Carts(s.cart_events)
