@@ -106,8 +106,8 @@ def game_detail(spark: SparkSession, root: str, game_id: int | None = None) -> D
     return views.game_detail(open_store(spark, root), game_id)
 
 
-def game_reviews(spark: SparkSession, root: str) -> DataFrame:
-    return views.game_reviews(open_store(spark, root))
+def game_reviews(spark: SparkSession, root: str, game_id: int | None = None) -> DataFrame:
+    return views.game_reviews(open_store(spark, root), game_id)
 
 
 def gamer_library(spark: SparkSession, root: str, user_id: int | None = None) -> DataFrame:
@@ -122,12 +122,12 @@ def developer_dashboard_compat(spark: SparkSession, root: str, developer_id: int
     return views.developer_dashboard(open_store(spark, root), compat=True, developer_id=developer_id)
 
 
-def masked_cards(spark: SparkSession, root: str) -> DataFrame:
-    return views.masked_cards(open_store(spark, root))
+def masked_cards(spark: SparkSession, root: str, user_id: int | None = None) -> DataFrame:
+    return views.masked_cards(open_store(spark, root), user_id)
 
 
-def bank_accounts_by_user(spark: SparkSession, root: str) -> DataFrame:
-    return views.bank_accounts(open_store(spark, root))
+def bank_accounts_by_user(spark: SparkSession, root: str, user_id: int | None = None) -> DataFrame:
+    return views.bank_accounts(open_store(spark, root), user_id)
 
 
 def user_roles(spark: SparkSession, root: str) -> DataFrame:

@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ludex.operators import catalog, views
+from ludex.plans import storefront
 from ludex.sources.store import load_store
 from tests.conftest import rows_of_spark, store_root
 
@@ -53,3 +54,11 @@ def test_browse_views(store):
     assert ranked.where("rank > 100").count() == 0
     with pytest.raises(ValueError):
         catalog.browse(store, "wishlist", 3)
+
+
+@pytest.mark.parametrize(("job", "key"), [("masked_cards", "user_id"), ("bank_accounts_by_user", "user_id"), ("game_reviews", "game_id")])
+def test_one_keys_page_is_its_part_of_the_whole(spark, job, key):
+    root = store_root("sf0.001")
+    whole = getattr(storefront, job)(spark, root)
+    one = whole.select(key).first()[0]
+    assert rows_of_spark(getattr(storefront, job)(spark, root, one)) == rows_of_spark(whole.where(f"{key} = {one}"))
