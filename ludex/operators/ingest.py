@@ -16,14 +16,18 @@ a distributed ordinal.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import reduce
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ludex.functions.parse import parse_integer, parse_iso_date
+from ludex.operators.components import connected_components
 from ludex.operators.ordering import ordinal
+from ludex.sources.intermediate import saved
 
 # Per route: whether a signed-in user and a game in the address are required, then the form
 # fields it requires, in the order they are checked.
@@ -38,6 +42,8 @@ ROUTES: dict[str, tuple[bool, bool, list[str]]] = {
     "update_discount": (True, True, ["new_discount"]),
 }
 INTEGER_FIELDS = ("price", "discount", "rating", "card_id", "new_discount")
+# The most posts in conflict with each other that one task settles.
+GROUP_POSTS = 1_000_000
 
 
 def _field(name: str) -> Column:
@@ -198,31 +204,56 @@ def add_cards(cards: DataFrame, posts: DataFrame) -> Applied:
     return Applied(results, cards.unionByName(new_rows), new_rows)
 
 
-def _accept_two_keys(candidates: DataFrame) -> DataFrame:
-    """Posts accepted in seq order when each of two keys may be taken once.
-
-    A post that is the earliest remaining one on both of its keys has no earlier accepted
-    rival, so it is accepted; remaining posts sharing a key with it come later and are
-    refused. Repeat on the rest. Each round accepts at least the earliest remaining post;
-    rounds are checkpointed so the plan does not grow.
+def _sweep(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """The posts that one after another find both of their keys free; groups arrive one by one."""
+    group, accounts, routings = None, set(), set()
+    for batch in batches:
+        free = []
+        for of, account, routing in zip(batch["group"], batch["account_id"], batch["routing_id"]):
+            if of != group:
+                group, accounts, routings = of, set(), set()
+            free.append(account not in accounts and routing not in routings)
+            if free[-1]:
+                accounts.add(account)
+                routings.add(routing)
+        yield batch.loc[free, ["seq"]]
+
+
+def _accept_two_keys(candidates: DataFrame, group_posts: int = GROUP_POSTS) -> DataFrame:
+    """The seq of the posts accepted in seq order when each of two keys may be taken once.
+
+    A post that is the earliest on both of its keys has no earlier rival, so it is accepted and
+    later posts with one of its keys are refused. That settles all but chains of conflicts, where a
+    refused post frees a later one. Posts of different groups, linked by the keys they share,
+    can't conflict, so each group of up to `group_posts` is then settled in one pass. Larger groups
+    start again, without what is settled.
     """
-    remaining = candidates.select("seq", "account_id", "routing_id").checkpoint()
-    accepted_parts = []
-    while not remaining.isEmpty():
+    remaining, parts = saved(candidates.select("seq", "account_id", "routing_id")), []
+    while True:
         by_account = remaining.groupBy("account_id").agg(F.min("seq").alias("seq"))
         by_routing = remaining.groupBy("routing_id").agg(F.min("seq").alias("seq"))
-        now = (
-            remaining.join(by_account, ["account_id", "seq"], "left_semi")
-            .join(by_routing, ["routing_id", "seq"], "left_semi")
-            .checkpoint()
+        now = saved(
+            remaining.join(by_account, ["account_id", "seq"], "left_semi").join(by_routing, ["routing_id", "seq"], "left_semi")
         )
-        accepted_parts.append(now)
-        remaining = (
+        parts.append(now.select("seq"))
+        remaining = saved(
             remaining.join(now.select("account_id"), "account_id", "left_anti")
             .join(now.select("routing_id"), "routing_id", "left_anti")
-            .checkpoint()
         )
-    return reduce(DataFrame.unionByName, accepted_parts) if accepted_parts else candidates.select("seq", "account_id", "routing_id").limit(0)
+        if remaining.isEmpty():
+            return reduce(DataFrame.union, parts)
+        links = [
+            remaining.join(remaining.groupBy(key).agg(F.min("seq").alias("b")), key).select(F.col("seq").alias("a"), "b")
+            for key in ("account_id", "routing_id")
+        ]
+        groups = connected_components(links[0].union(links[1])).withColumnRenamed("node", "seq")
+        grouped = saved(remaining.join(groups, "seq", "left").withColumn("group", F.coalesce("component", "seq")).drop("component"))
+        large = saved(grouped.groupBy("group").count().where(F.col("count") > group_posts).select("group"))
+        small = grouped.join(large, "group", "left_anti").repartition("group").sortWithinPartitions("group", "seq")
+        parts.append(saved(small.mapInPandas(_sweep, "seq long")))
+        remaining = grouped.join(large, "group", "left_semi").drop("group")
+        if large.isEmpty():
+            return reduce(DataFrame.union, parts)
 
 
 def add_bank_accounts(accounts: DataFrame, posts: DataFrame) -> Applied:
@@ -239,8 +270,7 @@ def add_bank_accounts(accounts: DataFrame, posts: DataFrame) -> Applied:
     free = ok.join(accounts.select("account_id"), "account_id", "left_anti").join(
         accounts.select("routing_id"), "routing_id", "left_anti"
     )
-    accepted_keys = _accept_two_keys(free)
-    accepted = ok.join(accepted_keys.select("seq"), "seq", "left_semi")
+    accepted = ok.join(_accept_two_keys(free), "seq", "left_semi")
 
     table_accounts = accounts.select("account_id").distinct().withColumn("_in_table", F.lit(True))
     accepted_accounts = accepted.select("account_id", F.col("seq").alias("_acc_seq"))

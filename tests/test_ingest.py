@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import datetime as dt
+import random
 
+import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
@@ -126,6 +128,38 @@ def test_bank_accounts_match_sequential_model(spark, batch):
     assert got_table == expected_table
 
 
+def accepted_by_model(candidates):
+    accounts, routings, accepted = set(), set(), []
+    for seq, account, routing in sorted(candidates):
+        if account not in accounts and routing not in routings:
+            accounts.add(account)
+            routings.add(routing)
+            accepted.append(seq)
+    return accepted
+
+
+def test_a_chain_of_conflicts_is_settled_without_a_round_for_each_link(spark):
+    # Every post takes one key of the post before it, so each is decided by all earlier ones.
+    chain = [(seq, f"A{(seq + 1) // 2}", f"R{seq // 2}") for seq in range(1000)]
+    table = spark.createDataFrame(chain, "seq long, account_id string, routing_id string")
+    context = spark.sparkContext
+    context.setJobGroup("conflict chain", "")
+    got = sorted(r.seq for r in ingest._accept_two_keys(table).collect())
+    jobs = len(context.statusTracker().getJobIdsForGroup("conflict chain"))
+    context.setLocalProperty("spark.jobGroup.id", None)
+    assert got == accepted_by_model(chain) == list(range(0, 1000, 2))
+    assert jobs < 150
+
+
+@pytest.mark.parametrize("group_posts", [3, 1000])
+def test_conflict_groups_of_any_size_match_the_sequential_model(spark, group_posts):
+    draw = random.Random(4)
+    candidates = [(seq, f"A{draw.randrange(60)}", f"R{draw.randrange(60)}") for seq in range(90)]
+    table = spark.createDataFrame(candidates, "seq long, account_id string, routing_id string")
+    got = ingest._accept_two_keys(table, group_posts)
+    assert sorted(r.seq for r in got.collect()) == accepted_by_model(candidates)
+
+
 def test_update_emails_last_post_counts(spark):
     users = spark.createDataFrame(
         [(1, "a", "a@x", True, False, False), (2, "b", "b@x", True, False, False), (3, "c", "c@x", True, False, False)],
