@@ -18,8 +18,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ludex.llm.tables import connected_components, saved, whole_groups
+from ludex.llm.tables import whole_groups
+from ludex.operators.components import connected_components
 from ludex.operators.ordering import ordinal
+from ludex.sources.intermediate import saved
 
 MIN_COSINE = 0.98
 PASSES = 12

@@ -18,7 +18,9 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ludex.llm.tables import connected_components, saved, whole_groups
+from ludex.llm.tables import whole_groups
+from ludex.operators.components import connected_components
+from ludex.sources.intermediate import saved
 from ludex.llm.words import as_strings, blocks, mix, shingle_sets
 
 SHINGLE_WORDS = 5

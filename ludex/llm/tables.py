@@ -1,26 +1,11 @@
-"""Steps that the corpus operators share: written intermediate tables, sorted groups, components."""
+"""Steps that the corpus operators share."""
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-
-from ludex.session import checkpoint_dir
-
-
-def saved(df: DataFrame, *folders_by: str) -> DataFrame:
-    """The same rows read back from a table in the shared checkpoint folder, without their lineage.
-
-    A table with a folder for each value of its last columns is read in part by filters on them.
-    """
-    path = f"{checkpoint_dir(df.sparkSession)}/table-{uuid.uuid4().hex}"
-    df.write.partitionBy(*folders_by).parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def whole_groups(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[pa.Table]:
@@ -41,25 +26,3 @@ def whole_groups(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[pa.Tab
         held.append(batch)
     if held:
         yield pa.Table.from_batches(held)
-
-
-def connected_components(links: DataFrame) -> DataFrame:
-    """Columns node and component for the links (a, b): the smallest id that each node reaches.
-
-    Nodes without links have no row. Every round points each node's neighbours at the smallest
-    of them, first the larger neighbours and then the smaller ones, until nothing changes; a
-    round moves two columns of ids and never gathers a component in one place.
-    """
-    ends = links.where("a <> b").select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("component"))
-    stars, before = saved(ends.distinct()), None
-    while True:
-        now = stars.agg(F.count("*"), F.bit_xor(F.xxhash64("node", "component"))).first()
-        if now == before:
-            return stars
-        before = now
-        both = stars.select(F.col("node").alias("u"), F.col("component").alias("v")).union(stars.select("component", "node"))
-        lowest = both.groupBy("u").agg(F.least(F.min("v"), F.first("u")).alias("low"))
-        large = both.where("v > u").join(lowest, "u").select(F.col("v").alias("node"), "low")
-        least = large.groupBy("node").agg(F.min("low").alias("component"))
-        small = large.join(least, "node").where("low > component").select(F.col("low").alias("node"), "component")
-        stars = saved(least.union(small).distinct())
