@@ -6,13 +6,15 @@ import os
 import tempfile
 
 import pytest
+from pyspark.sql import functions as F
 
 from ludex.__main__ import settings
 from ludex.operators.ingest import add_bank_accounts
 from ludex.plans import checkout, forms, storefront
-from ludex.plans.common import given_store, open_store
+from ludex.plans.common import given_store, open_store, store_warehouse
 from ludex.session import PUBLISHED_CONF
 from ludex.sources import schemas
+from ludex.sources.published import publish_rows
 from ludex.sources.store import table_path
 from ludex.streaming.forms import ingest_form_posts
 from ludex.streaming.state import StateStore
@@ -21,11 +23,11 @@ from tests.conftest import store_root
 
 @pytest.fixture
 def root(spark):
-    """A copy of the small store whose purchases and form log can grow."""
+    """A copy of the small store whose users, purchases and form log can grow."""
     folder = tempfile.mkdtemp(prefix="ludex-published-")
     for name in schemas.ALL_TABLES:
         source = table_path(store_root("sf0.001"), name)
-        if name in ("purchases", "form_posts"):
+        if name in ("users", "purchases", "form_posts"):
             spark.read.parquet(source).write.parquet(table_path(folder, name))
         else:
             os.symlink(source, table_path(folder, name))
@@ -49,6 +51,25 @@ def test_signups_and_email_changes_are_both_published(spark, root):
     assert asked.count() and set(rows(asked)) <= set(rows(users.select("user_id", "email")))
 
 
+def test_a_user_given_later_with_the_id_of_a_signup_hides_nobody(spark, root):
+    forms.register_users(spark, root)
+    before = rows(open_store(spark, root).users)
+    given = given_store(spark, root).users
+    signup = next(r for r in before if r not in set(rows(given)))
+    # An account made up for the test, which takes the next free number.
+    later = spark.createDataFrame([(signup[0], "late", "late@x.example", True, False, False)], schemas.USERS)
+    later.write.mode("append").parquet(table_path(root, "users"))
+    assert rows(open_store(spark, root).users) == sorted([*before, *map(tuple, later.collect())], key=repr)
+
+
+def test_only_the_changed_column_of_a_row_is_laid_over_the_given_one(spark, root):
+    given = given_store(spark, root).games
+    changed = given.withColumns({"discount": given.discount + 1, "name": F.lit("an old name")}).where("game_id % 2 = 0")
+    publish_rows(changed, store_warehouse(spark, root), "games", "changed")
+    expected = given.withColumn("discount", F.when(given.game_id % 2 == 0, given.discount + 1).otherwise(given.discount))
+    assert rows(open_store(spark, root).games) == rows(expected)
+
+
 def test_uploads_and_discounts_are_both_published(spark, root):
     given = given_store(spark, root).games.count()
     uploads = forms.publish_games(spark, root).where("status = 'accepted'").count()
