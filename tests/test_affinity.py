@@ -4,6 +4,7 @@ import random
 from collections import Counter
 from itertools import combinations
 
+import pyarrow as pa
 import pytest
 
 from ludex.operators import affinity
@@ -43,3 +44,20 @@ def test_recommendations_equal_a_plain_model(spark):
         best = sorted((-score, h) for h, score in scores.items() if h not in games)[:3]
         expected |= {(user, h, -score, rank) for rank, (score, h) in enumerate(best, 1)}
     assert {tuple(r) for r in affinity.recommended_games(purchases, catalog, neighbours=4, k=3).collect()} == expected
+
+
+def test_recommendations_do_not_depend_on_how_games_and_users_are_dealt(spark):
+    # An unknown buyer counts as a buyer, but links no games.
+    purchases = spark.createDataFrame([*invented_purchases(), (None, 3), (None, 8)], "user_id long, game_id long")
+    catalog = spark.createDataFrame([(g,) for g in range(80)], "game_id long")
+    together, apart = (affinity.recommended_games(purchases, catalog, 4, 3, *rows).collect() for rows in [(1_000_000, 1_000_000), (150, 100)])
+    assert sorted(together, key=str) == sorted(apart, key=str)
+    assert None in {r.user_id for r in together}
+
+
+def test_a_task_passes_on_only_the_closest_games():
+    # One buyer of 300 games shares out 44,850 pairs.
+    rows = pa.RecordBatch.from_pydict({"user_id": [1] * 300, "game_id": list(range(300)), "block": pa.array([g % 2 for g in range(300)], pa.int32())})
+    found = pa.Table.from_batches(affinity._closest(0, 1, 4)(iter([rows]))).to_pylist()
+    near = {g: [r["neighbour"] for r in found if r["game_id"] == g] for g in range(300)}
+    assert near == {g: [1, 3, 5, 7] if g % 2 == 0 else [0, 2, 4, 6] for g in range(300)}
