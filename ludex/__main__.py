@@ -15,13 +15,13 @@ import ast
 import inspect
 import sys
 
-from ludex.plans import checkout, forms, insights, maintenance, pricing, quality, recommendations, refresh, reporting, storefront
+from ludex.plans import accounts, checkout, forms, insights, maintenance, pricing, quality, recommendations, refresh, reporting, storefront
 from ludex.session import PUBLISHED_CONF, build_session
 from ludex.streaming import carts as stream_carts
 from ludex.streaming import charts as stream_charts
 from ludex.streaming import forms as stream_forms
 
-MODULES = [storefront, reporting, checkout, quality, forms, maintenance, insights, recommendations, pricing, refresh, stream_carts, stream_charts, stream_forms]
+MODULES = [storefront, reporting, checkout, quality, forms, accounts, maintenance, insights, recommendations, pricing, refresh, stream_carts, stream_charts, stream_forms]
 
 
 def jobs() -> dict[str, object]:

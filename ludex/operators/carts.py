@@ -141,6 +141,8 @@ class Carts:
 
     def open_items(self) -> DataFrame:
         """(user_id, game_id) of carts not closed by the end of the log."""
+        if self._persisted:  # Kept carts are read again sooner than the events.
+            return self.carts.where(F.col("closing").isNull()).select("user_id", F.explode("games").alias("game_id"))
         return open_items(self._events)
 
     def checkout_items(self) -> DataFrame:

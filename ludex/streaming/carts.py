@@ -69,8 +69,9 @@ class CartStreamProcessor:
             return store.read_uncommitted(table, schema, number, token)
 
         batch = batch.select(*EVENT_COLUMNS, bucket_of(F.col("user_id")).alias("bucket"))
-        touched = [r.bucket for r in batch.select("bucket").distinct().collect()]
-        seen = self._events().where(F.col("bucket").isin(touched))
+        seen = self._events()
+        if number > 1:  # The first step has nothing to read again.
+            seen = seen.where(F.col("bucket").isin([r.bucket for r in batch.select("bucket").distinct().collect()]))
         new = batch.dropDuplicates(["event_id"]).join(seen.select("event_id"), "event_id", "left_anti")
         arrived = written(new.select(*EVENTS.fieldNames()), "events", EVENTS, "bucket")
         users = arrived.select("user_id").distinct()

@@ -162,3 +162,12 @@ def test_line_prices_truncate_per_line(spark):
     lines = carts.cart_lines(open_items, games)
     assert sorted(r.line_price for r in lines.collect()) == [9, 14]
     assert [tuple(r) for r in carts.cart_totals(lines).collect()] == [(1, 2, 23)]
+
+
+def test_kept_carts_give_the_open_ones_without_reading_the_log_again(spark):
+    log = [(1, T0, 1, "add", 1), (2, T0, 1, "checkout", None), (3, T0, 1, "add", 2), (3, T0, 1, "add", 2), (4, T0, 1, "add", 3), (5, T0, 2, "add", 1), (6, T0, 2, "logout", None)]
+    kept = carts.Carts(spark.createDataFrame(log, schemas.CART_EVENTS), persist=True)
+    found = kept.open_items()
+    assert "InMemoryTableScan" in found._jdf.queryExecution().executedPlan().toString()
+    assert sorted(map(tuple, found.collect())) == [(1, 2), (1, 3)]
+    kept.release()
